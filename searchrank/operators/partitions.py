@@ -19,7 +19,7 @@ from searchrank.cluster import ship_package
 
 Summary = TypeVar("Summary")
 
-_MERGED_PER_TASK = 64
+MERGED_PER_TASK = 64
 
 
 def summarize_partitions(
@@ -44,7 +44,7 @@ def merge_summaries(
     def merge_present(left: Summary | None, right: Summary | None) -> Summary | None:
         return right if left is None else left if right is None else merge(left, right)
 
-    depth = math.ceil(math.log(max(summaries.getNumPartitions(), 2), _MERGED_PER_TASK))
+    depth = math.ceil(math.log(max(summaries.getNumPartitions(), 2), MERGED_PER_TASK))
     return summaries.treeAggregate(None, merge_present, merge_present, depth)
 
 

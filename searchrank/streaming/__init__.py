@@ -4,3 +4,18 @@ Each job works through whatever has arrived since its last run with the same ``o
 returns its table. Every row counts exactly once, wherever a run was stopped. There are no watermarks:
 rows arrive up to a year late and must still count.
 """
+
+from searchrank.streaming.counts import stream_daily_positions, stream_hotel_rates
+from searchrank.streaming.ingest import stream_log_ingest
+from searchrank.streaming.scoring import stream_scoring_features, stream_top5_ranking
+from searchrank.streaming.searches import stream_search_outcomes, stream_trial_ndcg
+
+__all__ = [
+    "stream_daily_positions",
+    "stream_hotel_rates",
+    "stream_log_ingest",
+    "stream_scoring_features",
+    "stream_search_outcomes",
+    "stream_top5_ranking",
+    "stream_trial_ndcg",
+]
