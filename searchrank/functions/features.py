@@ -54,7 +54,7 @@ def ad_vs_real(stars: str = "prop_starrating", review: str = "prop_review_score"
 def competitor_mean(columns: Sequence[str] = COMPETITOR_RATES, default: float = 0.0) -> Column:
     """Mean of the values that are present among ``columns``, or ``default`` if none is."""
     total = " + ".join(f"coalesce({quoted(name)}, 0)" for name in columns)
-    present = " + ".join(f"int({quoted(name)} IS NOT NULL)" for name in columns)
+    present = " + ".join(f"double({quoted(name)} IS NOT NULL)" for name in columns)
     return F.expr(f"coalesce(try_divide({total}, {present}), {double(default)})")
 
 

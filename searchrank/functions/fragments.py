@@ -28,3 +28,8 @@ def is_finite(value: str) -> str:
 
 def finite_or_null(value: str) -> str:
     return f"if({is_finite(value)}, {value}, NULL)"
+
+
+def once(value: str) -> str:
+    """A costly ``value`` as a generator, which Spark will not copy into the filters that use it."""
+    return f"explode(array({value}))"

@@ -55,7 +55,8 @@ class Tree(NamedTuple):
         for place, node in enumerate(self.nodes):
             if not node.is_leaf:
                 goes_right = columns[node.feature_index - 1] > node.threshold
-                reached += (reached == place) * (goes_right + kind(node.left - place))
+                step = goes_right.view(np.uint8) + kind(node.left - place)
+                reached += (reached == place).view(np.uint8) * step
         return reached
 
     def predict(self, columns: np.ndarray) -> np.ndarray:

@@ -25,7 +25,7 @@ def _rewrite(rows: DataFrame, columns: Sequence[str], change: Callable[[str], st
 
 def nan_to_null(rows: DataFrame) -> DataFrame:
     """Make null the only missing value: to Spark, NaN is a number larger than all others."""
-    return _rewrite(rows, floating_columns(rows), lambda name: f"nanvl({quoted(name)}, NULL)")
+    return fill_constant(rows, dict.fromkeys(floating_columns(rows)))
 
 
 def replace_non_finite(rows: DataFrame, fills: Mapping[str, float] | None = None) -> DataFrame:
@@ -35,12 +35,13 @@ def replace_non_finite(rows: DataFrame, fills: Mapping[str, float] | None = None
 
 
 def fill_constant(rows: DataFrame, values: Mapping[str, float | None]) -> DataFrame:
-    """Replace null and NaN by each column's value, as a double. A value of None fills nothing."""
-    return _rewrite(
-        rows,
-        [name for name, value in values.items() if value is not None],
-        lambda name: f"coalesce(nanvl(double({quoted(name)}), NULL), {double(values[name])})",
-    )
+    """Replace null and NaN by each column's value, or by null for None. The columns become doubles."""
+
+    def filled(name: str) -> str:
+        present = f"nanvl(double({quoted(name)}), NULL)"
+        return present if values[name] is None else f"coalesce({present}, {double(values[name])})"
+
+    return _rewrite(rows, list(values), filled)
 
 
 def impute_quantile(rows: DataFrame, probabilities: Mapping[str, float]) -> DataFrame:

@@ -24,6 +24,7 @@ from searchrank.operators.sampling import group_holdout_split
 from searchrank.schema import (
     BIGINT,
     COMPETITOR_COLUMNS,
+    COMPETITOR_RATES,
     DOUBLE,
     FEATURES,
     INT,
@@ -104,7 +105,8 @@ def cleaned_log(log: DataFrame) -> DataFrame:
 
 def _derive(rated: DataFrame, statistics: LogStatistics, columns: Sequence[str]) -> DataFrame:
     """The row-by-row part of the main recipe, for log rows that already carry hotel rates."""
-    filled = fill_constant(nan_to_null(rated), WORST_CASE_FILLS | statistics.fills)
+    absent_competitors = dict.fromkeys(COMPETITOR_RATES)
+    filled = fill_constant(rated, WORST_CASE_FILLS | statistics.fills | absent_competitors)
     derived = filled.withColumns(
         {
             "starrating_diff": features.starrating_diff(),

@@ -1,51 +1,55 @@
-"""Dense NumPy summaries of a table's partitions, and merging them across the cluster.
-
-Moment matrices and gradient histograms are summed as whole arrays. As in MLlib this goes through an
-RDD, because only RDDs merge partial results in a tree; a DataFrame would shuffle them cell by cell.
-"""
+"""Dense NumPy summaries of a table's partitions, and merging them across the cluster."""
 
 import math
 import pickle
 from collections.abc import Callable, Iterator
+from functools import reduce
 from itertools import chain
-from typing import TypeVar
+from typing import Any, TypeVar
 
 import numpy as np
 import pyarrow as pa
-from pyspark import RDD
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row
 
-from searchrank.cluster import ship_package
+from searchrank.cluster import ship_package, shuffle_partitions
 
 Summary = TypeVar("Summary")
-
-MERGED_PER_TASK = 64
+Batches = Iterator[pa.RecordBatch]
 
 
-def summarize_partitions(
-    rows: DataFrame, summarize: Callable[[Iterator[pa.RecordBatch]], Summary]
-) -> RDD[Summary]:
-    """One summary for each partition that has rows, made from its Arrow batches."""
+def pack_partitions(rows: DataFrame, build: Callable[[Batches], object]) -> DataFrame:
+    """One row for each partition that has rows, holding the object built from its Arrow batches."""
 
-    def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def pack(batches: Batches) -> Batches:
         batches = filter(len, batches)
         if (first := next(batches, None)) is not None:
-            yield pa.record_batch({"packed": [pickle.dumps(summarize(chain([first], batches)))]})
+            yield pa.record_batch({"packed": [pickle.dumps(build(chain([first], batches)))]})
 
     ship_package(rows.sparkSession)
-    return rows.mapInArrow(pack, "packed binary").rdd.map(lambda row: pickle.loads(row.packed))
+    return rows.mapInArrow(pack, "packed binary")
+
 
+def unpack(row: Row | dict) -> Any:
+    return pickle.loads(row["packed"])
 
-def merge_summaries(
-    summaries: RDD[Summary], merge: Callable[[Summary, Summary], Summary]
+
+def summarize(
+    rows: DataFrame,
+    measure: Callable[[pa.RecordBatch], Summary],
+    merge: Callable[[Summary, Summary], Summary],
 ) -> Summary | None:
-    """Merge in a tree, so that no process receives more than a few dozen; None if there are none."""
+    """Measure each batch of ``rows`` and merge the fixed-size results; None if there are no rows.
+
+    They are merged within partitions and then once more, so that only a few leave the executors.
+    """
 
-    def merge_present(left: Summary | None, right: Summary | None) -> Summary | None:
-        return right if left is None else left if right is None else merge(left, right)
+    def merge_packed(batches: Batches) -> Summary:
+        return reduce(merge, (unpack(row) for batch in batches for row in batch.to_pylist()))
 
-    depth = math.ceil(math.log(max(summaries.getNumPartitions(), 2), MERGED_PER_TASK))
-    return summaries.treeAggregate(None, merge_present, merge_present, depth)
+    many = pack_partitions(rows, lambda batches: reduce(merge, map(measure, batches)))
+    mergers = math.isqrt(shuffle_partitions(rows.sparkSession))
+    few = pack_partitions(many.repartition(mergers), merge_packed).collect()
+    return reduce(merge, map(unpack, few)) if few else None
 
 
 def as_columns(arrays: pa.ListArray) -> np.ndarray:

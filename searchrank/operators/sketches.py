@@ -12,20 +12,24 @@ from searchrank.operators.quantiles import Quantiles
 # A theta sketch of 2**15 entries is exact up to that many values and then off by about 0.55%.
 _THETA_LOG_ENTRIES = 15
 
+# A KLL sketch of size k is within about 3 / k in rank 99 times in 100; this leaves a wide margin.
+_KLL_SIZE_PER_ACCURACY = 10
+
 
 def approx_quantiles(
     rows: DataFrame, probabilities: Mapping[str, Sequence[float]], rank_error: float = 0.001
 ) -> dict[str, Quantiles]:
-    """Quantiles of each column's ``n`` finite values, at most ``rank_error * n`` places off."""
-    # Merging the summaries of many partitions can use up more than the error that they were built for.
-    accuracy = math.ceil(3 / rank_error)
+    """Quantiles of each column's ``n`` finite values, at most ``rank_error * n`` places off.
+
+    They come from KLL sketches, which are randomized: two runs may differ within that error.
+    """
+    size = math.ceil(_KLL_SIZE_PER_ACCURACY / rank_error)
     summaries = []
     for name, wanted in probabilities.items():
         value = finite_or_null(f"double({quoted(name)})")
-        listed = ", ".join(map(double, wanted))
-        summaries.append(
-            f"struct(count({value}), percentile_approx({value}, array({listed}), {accuracy}))"
-        )
+        sketch = f"kll_sketch_agg_double({value}, {size})"
+        found = f"kll_sketch_get_quantile_double({sketch}, array({', '.join(map(double, wanted))}))"
+        summaries.append(f"struct(count({value}), if(count({value}) > 0, {found}, NULL))")
     [fitted] = rows.selectExpr(*summaries).collect()
     return {
         name: Quantiles(count, values or [None] * len(wanted))

@@ -66,13 +66,13 @@ def feature_finite_audit(spark: SparkSession, input_dir: str) -> DataFrame:
 
 def feature_column_stats(spark: SparkSession, input_dir: str) -> DataFrame:
     """Give the exact quartiles and extremes of every feature in the training table."""
-    features = materialize(inputs.training_rows(spark, input_dir, spread=True).select(*FEATURES))
+    features = materialize(inputs.training_rows(spark, input_dir, spread_out=True).select(*FEATURES))
     return profiling.column_stats(features, FEATURES).withColumnRenamed("column_name", "feature_name")
 
 
 def feature_label_correlation(spark: SparkSession, input_dir: str) -> DataFrame:
     """Find the most prominent predictors by correlating each feature with the relevance label."""
-    table = inputs.training_rows(spark, input_dir, spread=True)
+    table = inputs.training_rows(spark, input_dir)
     with_label = profiling.correlations(table, [*FEATURES, "score"]).where("col_a = 'score'")
     return with_label.selectExpr("col_b AS feature_name", "pair_count", "correlation")
 

@@ -1,6 +1,6 @@
 """DuckDB SQL for the audits of logs and feature tables."""
 
-from searchrank.plans.common_sql import long_values, without_nan
+from searchrank.plans.common_sql import FIVE_NUMBERS, long_values, without_nan
 from searchrank.plans.features_sql import SCORING_TABLE, TRAINING_TABLE
 from searchrank.schema import DOUBLE, FEATURES, SEARCH_LOG, TABLES
 
@@ -65,9 +65,7 @@ NON_FINITE_FEATURES = _FEATURE_TABLES + " UNION ALL ".join(
 
 FEATURE_QUARTILES = f"""
 {_FEATURE_TABLES}
-SELECT column_name AS feature_name, count(value) AS value_count, min(value) AS min_value,
-    quantile_cont(value, 0.25) AS q1, quantile_cont(value, 0.5) AS q2,
-    quantile_cont(value, 0.75) AS q3, max(value) AS max_value
+SELECT column_name AS feature_name, {FIVE_NUMBERS}
 FROM {long_values("train", FEATURES)} GROUP BY column_name
 """
 

@@ -15,6 +15,9 @@ CLICKS = "count(*) FILTER (click_bool = 1)"
 EVENT_COUNTS = f"{BOOKINGS} AS bookings, {CLICKS} AS click_count"
 PERCENTAGES = f"""100e0 * {BOOKINGS} / count(*) AS booked_percentage,
     100e0 * {CLICKS} / count(*) AS clicked_percentage"""
+FIVE_NUMBERS = """count(value) AS value_count, min(value) AS min_value,
+    quantile_cont(value, 0.25) AS q1, quantile_cont(value, 0.5) AS q2,
+    quantile_cont(value, 0.75) AS q3, max(value) AS max_value"""
 
 STAR_GAP = "coalesce(abs(visitor_hist_starrating - prop_starrating), 6)"
 UNBOUNDED_PRICE_GAP = """CASE

@@ -9,7 +9,8 @@ from searchrank.functions.labels import OUTCOMES, has_outcome
 from searchrank.operators import profiling
 from searchrank.operators.feature_tables import with_history_gaps
 from searchrank.operators.quantiles import quantiles
-from searchrank.operators.rates import outcome_counts, with_percentages
+from searchrank.operators.rates import AVERAGE_RATES, outcome_counts, with_percentages
+from searchrank.plans import inputs
 from searchrank.sources.tables import read_table
 
 BOX_PLOT_COLUMNS = (
@@ -102,7 +103,7 @@ def boxplot_stats(spark: SparkSession, input_dir: str) -> DataFrame:
 
 def correlation_matrix(spark: SparkSession, input_dir: str) -> DataFrame:
     """Correlate every pair of numeric log columns on the rows where both have a value."""
-    log = read_table(spark, input_dir, "search_log", spread=True)
+    log = read_table(spark, input_dir, "search_log")
     return profiling.correlations(log, log.drop("row_id", "srch_id", "date_time").columns)
 
 
@@ -112,6 +113,13 @@ def price_histogram(spark: SparkSession, input_dir: str) -> DataFrame:
     return profiling.histogram(log, "price_usd", profiling.even_edges(0, 500)).drop("cohort")
 
 
+def click_histogram(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Give the bars of a plot of clicked against unclicked rows, with a gap between the two."""
+    cohorts = {name: OUTCOMES[name] for name in ("clicked", "unclicked")}
+    log = read_table(spark, input_dir, "search_log")
+    return profiling.histogram(log, "click_bool", (0, 0.45, 0.55, 1), cohorts)
+
+
 def gap_histograms(spark: SparkSession, input_dir: str) -> DataFrame:
     """Compare booked and merely clicked hotels by their distance from the visitor's usual choice."""
     cohorts = {name: OUTCOMES[name] for name in ("booked", "clicked_only")}
@@ -128,6 +136,11 @@ def gap_histograms(spark: SparkSession, input_dir: str) -> DataFrame:
     return reduce(DataFrame.unionByName, histograms)
 
 
+def hotel_rate_stats(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Give the quartiles and extremes of the hotels' booked and clicked percentages."""
+    return profiling.column_stats(inputs.hotel_rates(spark, input_dir), list(AVERAGE_RATES))
+
+
 def hotel_overlap(spark: SparkSession, input_dir: str) -> DataFrame:
     """Tell which hotels of the unlabelled log were seen in training and which are new."""
     scored = read_table(spark, input_dir, "scoring_log").groupBy("prop_id").count()

@@ -2,6 +2,7 @@
 
 from searchrank.plans.common_sql import (
     EVENT_COUNTS,
+    FIVE_NUMBERS,
     PERCENTAGES,
     STAR_GAP,
     UNBOUNDED_PRICE_GAP,
@@ -10,6 +11,7 @@ from searchrank.plans.common_sql import (
     without_nan,
 )
 from searchrank.plans.exploration import BOX_PLOT_COLUMNS
+from searchrank.plans.features_sql import HOTEL_RATES
 from searchrank.schema import SEARCH_LOG
 
 FIRST_LOG_ROWS = "SELECT * FROM search_log ORDER BY row_id LIMIT 5"
@@ -81,6 +83,15 @@ FROM range(10) AS bins(bin_no) LEFT JOIN search_log
 GROUP BY bins.bin_no
 """
 
+CLICK_HISTOGRAM = " UNION ALL ".join(
+    f"""
+    SELECT '{cohort}' AS cohort, {bin_no} AS bin_no, {low}::DOUBLE AS low_edge,
+        {high}::DOUBLE AS high_edge, count(*) AS row_count
+    FROM search_log WHERE click_bool = {flag} AND click_bool BETWEEN {low} AND {high}"""
+    for cohort, flag in (("clicked", 1), ("unclicked", 0))
+    for bin_no, (low, high) in enumerate(((0, 0.45), (0.45, 0.55), (0.55, 1)))
+)
+
 GAP_HISTOGRAMS = " UNION ALL ".join(
     f"""
     SELECT '{cohort}' AS cohort, '{measure}' AS measure, bin_no::INTEGER AS bin_no,
@@ -100,6 +111,12 @@ GAP_HISTOGRAMS = " UNION ALL ".join(
     )
 )
 
+HOTEL_RATE_QUARTILES = f"""
+WITH rates AS ({HOTEL_RATES})
+SELECT column_name, {FIVE_NUMBERS}
+FROM {long_values("rates", ("booked_percentage", "clicked_percentage"))} GROUP BY column_name
+"""
+
 HOTEL_OVERLAP = """
 SELECT prop_id, count(*) AS scoring_rows, prop_id IN (SELECT prop_id FROM search_log) AS in_training
 FROM scoring_log GROUP BY prop_id

@@ -5,7 +5,7 @@ from typing import Literal
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from searchrank.cluster import run_together
+from searchrank.cluster import run_together, spread
 from searchrank.operators import feature_tables
 from searchrank.operators.feature_tables import STATISTICS_SCHEMA, LogStatistics, fit_statistics
 from searchrank.operators.rates import item_rates
@@ -49,14 +49,15 @@ def build_features(
     """Write the feature table of the labelled or the unlabelled log as CSV, and return it as stored."""
     output = Output(spark, output_dir)
     if mode == "train":
-        table = feature_tables.training_table(read_table(spark, input_dir, "search_log", spread=True))
+        log = read_table(spark, input_dir, "search_log")
+        table = feature_tables.training_table(log)
     elif mode == "scoring":
-        log = read_table(spark, input_dir, "scoring_log", spread=True)
+        log = read_table(spark, input_dir, "scoring_log")
         table = feature_tables.scoring_table(log, hotel_rate_lookup(spark, input_dir, output.folder))
     else:
         raise ValueError(f"unknown mode {mode!r}; choose train or scoring")
     feature_tables.check_feature_columns(table)
-    return csv_sink(table, output.path(f"{mode}_features.csv"))
+    return csv_sink(spread(table, log), output.path(f"{mode}_features.csv"))
 
 
 def train_features(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -113,7 +114,8 @@ def balanced_features(
 ) -> DataFrame:
     """Build a small training table from equally many booked and unbooked searches."""
     output = Output(spark, output_dir)
-    balanced = balance_groups(read_table(spark, input_dir, "search_log", spread=True))
+    log = read_table(spark, input_dir, "search_log")
+    balanced = spread(balance_groups(log), log)
     filled = csv_sink(
         feature_tables.constant_filled_log(balanced), output.path("balanced_filled_log.csv")
     )

@@ -2,10 +2,10 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from searchrank.cluster import materialize
+from searchrank.cluster import materialize, spread
 from searchrank.functions.labels import relevance_label
 from searchrank.models.trees import TreeEnsemble
-from searchrank.operators.feature_tables import scoring_table, training_table
+from searchrank.operators.feature_tables import holdout_table, scoring_table, training_table
 from searchrank.operators.rates import item_rates
 from searchrank.operators.sampling import group_holdout_split
 from searchrank.schema import ROW_KEYS
@@ -23,17 +23,23 @@ def hotel_rates(spark: SparkSession, input_dir: str) -> DataFrame:
     return materialize(item_rates(read_table(spark, input_dir, "search_log")))
 
 
-def training_rows(spark: SparkSession, input_dir: str, spread: bool = False) -> DataFrame:
-    return training_table(read_table(spark, input_dir, "search_log", spread))
+def training_rows(spark: SparkSession, input_dir: str, spread_out: bool = False) -> DataFrame:
+    log = read_table(spark, input_dir, "search_log")
+    table = training_table(log)
+    return spread(table, log) if spread_out else table
+
+
+def holdout_rows(spark: SparkSession, input_dir: str) -> DataFrame:
+    log = read_table(spark, input_dir, "search_log")
+    return materialize(spread(holdout_table(log), log))
 
 
-def scoring_rows(spark: SparkSession, input_dir: str, spread: bool = False) -> DataFrame:
-    log = read_table(spark, input_dir, "scoring_log", spread)
-    return scoring_table(log, hotel_rates(spark, input_dir))
+def scoring_rows(spark: SparkSession, input_dir: str) -> DataFrame:
+    return scoring_table(read_table(spark, input_dir, "scoring_log"), hotel_rates(spark, input_dir))
 
 
 def ranking_records(spark: SparkSession, input_dir: str) -> DataFrame:
-    return read_records(read_table(spark, input_dir, "ranking_lines", spread=True))
+    return read_records(spread(read_table(spark, input_dir, "ranking_lines")))
 
 
 def as_ranker_rows(records: DataFrame) -> DataFrame:

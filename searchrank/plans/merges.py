@@ -4,60 +4,78 @@ Run a job again with the same ``output_dir`` whenever files have been added to `
 names of merged files are committed together with their rows, so no file ever counts twice.
 """
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-from searchrank.cluster import materialize
+from searchrank.cluster import materialize, spread
 from searchrank.operators.cleaning import nan_to_null
-from searchrank.operators.rates import COUNTS, outcome_counts, with_percentages
+from searchrank.operators.rates import AVERAGE_RATES, COUNTS, outcome_counts, with_percentages
 from searchrank.operators.reshape import small_table
 from searchrank.operators.skew import lookup_join
-from searchrank.schema import STRING, struct
+from searchrank.schema import BIGINT, DOUBLE, STRING, struct
 from searchrank.sources import log_text
 from searchrank.sources.output import Output
 from searchrank.sources.tables import read_table
 from searchrank.sources.versioned import KeyedTable
 
-Step = Callable[[DataFrame], DataFrame]
-
 _FILE_NAMES = struct(file_name=STRING)
+_HOTEL_RATES = struct(
+    prop_id=BIGINT,
+    **dict.fromkeys(COUNTS, BIGINT),
+    **dict.fromkeys(AVERAGE_RATES, DOUBLE),
+    merge_action=STRING,
+)
 _LOG_KEY = ("srch_id", "prop_id")
+_KEYED_LOG = StructType(
+    [*log_text.DELIVERED, *struct(origin=STRING, sequence_no=BIGINT, version_count=BIGINT)]
+)
 
 
 def merge_deliveries(
-    path: str, keys: Sequence[str], initial: DataFrame, lines: DataFrame, prepare: Step, combine: Step
+    input_dir: str,
+    table: KeyedTable,
+    prepare: Callable[[DataFrame, str], DataFrame],
+    combine: Callable[[DataFrame], DataFrame],
 ) -> DataFrame:
-    """Merge the files among ``lines`` that the table at ``path`` has not seen, and return the table.
+    """Merge the delivered files that ``table`` has not seen, and return it.
 
-    A new table starts as ``initial``. ``prepare`` gives delivered rows the table's columns, and
-    ``combine`` folds stored and delivered rows into one per key.
+    A new table starts from the old log. ``prepare`` gives rows from the named input table the
+    columns of ``table``, and ``combine`` folds such rows into one per key.
     """
-    spark = lines.sparkSession
-    table = KeyedTable(spark, path, initial.schema, keys)
-    table.upsert(0, initial, merged_files=small_table(spark, [], _FILE_NAMES))
+    spark = table.batches.spark
+    if table.next_number() == 0:
+        old = prepare(read_table(spark, input_dir, "search_log"), "search_log")
+        table.upsert(0, combine(old), merged_files=small_table(spark, [], _FILE_NAMES))
 
+    lines = read_table(spark, input_dir, "log_lines")
     merged = table.batches.read("merged_files", _FILE_NAMES)
-    pending = materialize(lines.select("file_name").distinct().join(merged, "file_name", "left_anti"))
-    if not pending.isEmpty():
-        new_lines = lookup_join(lines, pending, ["file_name"], "left_semi", spread_by=["line_no"])
-        arrived = materialize(prepare(log_text.good_rows(log_text.judge_lines(new_lines))))
-        affected = lookup_join(table.read(), arrived.select(*keys).distinct(), keys, "left_semi", keys)
-        table.upsert(table.next_number(), combine(affected.unionByName(arrived)), merged_files=pending)
+    files = lines.select("file_name").distinct()
+    pending = materialize(files.join(merged, "file_name", "left_anti"))
+    if pending.isEmpty():
+        return table.read()
+
+    new_lines = lookup_join(lines, pending, ["file_name"], "left_semi", spread_by=["line_no"])
+    judged = log_text.judge_lines(spread(new_lines.select(lines.columns), lines))
+    arrived = materialize(prepare(log_text.good_rows(judged), "log_lines"))
+    touched = arrived.select(table.keys).distinct()
+    stored = lookup_join(table.read(), touched, table.keys, "left_semi", spread_by=table.keys)
+    table.upsert(table.next_number(), combine(stored.unionByName(arrived)), merged_files=pending)
     return table.read()
 
 
-def _hotel_counts(log: DataFrame, action: str) -> DataFrame:
-    return with_percentages(outcome_counts(log, ["prop_id"])).withColumn("merge_action", F.lit(action))
+def _hotel_counts(rows: DataFrame, origin: str) -> DataFrame:
+    action = F.lit("inserted" if origin == "log_lines" else "unchanged")
+    return with_percentages(outcome_counts(rows, ["prop_id"])).withColumn("merge_action", action)
 
 
 def _add_up_hotels(counts: DataFrame) -> DataFrame:
-    totals = counts.groupBy("prop_id").agg(
-        *(F.sum(name).alias(name) for name in COUNTS),
-        F.expr("if(every(merge_action = 'inserted'), 'inserted', 'updated') AS merge_action"),
-    )
-    return with_percentages(totals)
+    action = """CASE WHEN every(merge_action = 'unchanged') THEN 'unchanged'
+        WHEN every(merge_action = 'inserted') THEN 'inserted' ELSE 'updated' END AS merge_action"""
+    totals = (F.sum(name).alias(name) for name in COUNTS)
+    return with_percentages(counts.groupBy("prop_id").agg(*totals, F.expr(action)))
 
 
 def hotel_rates_merge(
@@ -65,34 +83,42 @@ def hotel_rates_merge(
 ) -> DataFrame:
     """Add the delivered rows to each hotel's stored counts and rates.
 
-    ``merge_action`` tells whether deliveries 'inserted' a hotel, 'updated' it or left it 'unchanged'.
+    ``merge_action`` is what deliveries have done to a hotel: 'inserted', 'updated' or 'unchanged'.
     """
-    return merge_deliveries(
-        Output(spark, output_dir).path("merged_hotel_rates"),
-        keys=["prop_id"],
-        initial=_hotel_counts(read_table(spark, input_dir, "search_log"), "unchanged"),
-        lines=read_table(spark, input_dir, "log_lines", spread=True),
-        prepare=lambda rows: _hotel_counts(rows, "inserted"),
-        combine=_add_up_hotels,
-    )
+    path = Output(spark, output_dir).path("merged_hotel_rates")
+    table = KeyedTable(spark, path, _HOTEL_RATES, ["prop_id"])
+    return merge_deliveries(input_dir, table, _hotel_counts, _add_up_hotels)
 
 
-def _versions(rows: DataFrame, origin: str, sequence: str) -> DataFrame:
-    return rows.selectExpr(
+def _versions(rows: DataFrame, origin: str) -> DataFrame:
+    return nan_to_null(rows).selectExpr(
         *log_text.DELIVERED.names,
         f"'{origin}' AS origin",
-        f"{sequence} AS sequence_no",
+        f"{'line_no' if origin == 'log_lines' else 'row_id'} AS sequence_no",
         "1L AS version_count",
     )
 
 
 def _latest_versions(versions: DataFrame) -> DataFrame:
-    content = ", ".join(versions.drop(*_LOG_KEY, "version_count").columns)
-    latest = versions.groupBy(*_LOG_KEY).agg(
-        F.expr(f"max_by(struct({content}), (origin = 'log_lines', sequence_no)) AS winner"),
-        F.sum("version_count").alias("version_count"),
+    """Few keys have rival versions, so winners are picked on the keys alone and not on wide rows."""
+    contested = (
+        versions.groupBy(*_LOG_KEY)
+        .agg(
+            F.count("*").alias("rivals"),
+            F.sum("version_count").alias("all_versions"),
+            F.expr("max(if(origin = 'log_lines', sequence_no, NULL)) AS last_line"),
+            F.max("sequence_no").alias("last_of_all"),
+        )
+        .where("rivals > 1")
+    )
+    wins = """CASE WHEN rivals IS NULL THEN true
+        WHEN last_line IS NULL THEN sequence_no = last_of_all
+        ELSE sequence_no = last_line AND origin = 'log_lines' END"""
+    return (
+        lookup_join(versions, materialize(contested), _LOG_KEY, spread_by=["sequence_no"])
+        .where(wins)
+        .withColumn("version_count", F.coalesce("all_versions", "version_count"))
     )
-    return latest.select(*_LOG_KEY, "winner.*", "version_count").selectExpr(*versions.columns)
 
 
 def log_upsert(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -100,12 +126,5 @@ def log_upsert(spark: SparkSession, input_dir: str, output_dir: str | None = Non
 
     The last delivered line of a key wins, or without one the last row of the old log.
     """
-    old_log = nan_to_null(read_table(spark, input_dir, "search_log", spread=True))
-    return merge_deliveries(
-        Output(spark, output_dir).path("keyed_log"),
-        keys=_LOG_KEY,
-        initial=_latest_versions(_versions(old_log, "search_log", "row_id")),
-        lines=read_table(spark, input_dir, "log_lines", spread=True),
-        prepare=lambda rows: _versions(rows, "log_lines", "line_no"),
-        combine=_latest_versions,
-    ).drop("sequence_no")
+    table = KeyedTable(spark, Output(spark, output_dir).path("keyed_log"), _KEYED_LOG, _LOG_KEY)
+    return merge_deliveries(input_dir, table, _versions, _latest_versions).drop("sequence_no")

@@ -21,7 +21,7 @@ SWEEP_L1_RATIO = 0.7
 def _split_training_rows(spark: SparkSession, input_dir: str) -> DataFrame:
     table, side = run_together(
         spark,
-        lambda: inputs.training_rows(spark, input_dir, spread=True),
+        lambda: inputs.training_rows(spark, input_dir, spread_out=True),
         lambda: random_row_side(price_outlier_filter(read_table(spark, input_dir, "search_log"))),
     )
     return materialize(table.withColumn("side", side))
@@ -79,6 +79,6 @@ def elastic_net_weights(
     spark: SparkSession, input_dir: str, settings: ElasticNet = ElasticNet()
 ) -> DataFrame:
     """Fit the elastic net on the whole training table and list its weights by feature name."""
-    model = settings.fit(inputs.training_rows(spark, input_dir, spread=True))
+    model = settings.fit(inputs.training_rows(spark, input_dir))
     terms = [*model.weights.items(), ("intercept", model.intercept)]
     return small_table(spark, terms, "term string, weight double")

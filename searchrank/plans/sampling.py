@@ -2,6 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from searchrank.cluster import spread
 from searchrank.operators.cleaning import price_outlier_filter
 from searchrank.operators.sampling import (
     balance_groups,
@@ -18,7 +19,8 @@ from searchrank.sources.tables import read_table
 
 def balanced_log(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
     """Save a smaller log of whole searches, half with exactly one booking and half with none."""
-    balanced = balance_groups(read_table(spark, input_dir, "search_log", spread=True))
+    log = read_table(spark, input_dir, "search_log")
+    balanced = spread(balance_groups(log), log)
     return csv_sink(balanced, Output(spark, output_dir).path("balanced_log.csv"))
 
 

@@ -52,10 +52,11 @@ def saved_ranker_backtest(spark: SparkSession, input_dir: str) -> DataFrame:
 
     A search belongs to the month of its earliest row, or to month 0 if no row has a time.
     """
+    log = read_table(spark, input_dir, "search_log")
     ranker, table = run_together(
         spark,
         lambda: inputs.saved_ranker(spark, input_dir),
-        lambda: training_table(read_table(spark, input_dir, "search_log", spread=True), keep=["date_time"]),
+        lambda: training_table(log, keep=["date_time"]),
     )
     scored = ranker.transform(feature_label_split(table))
     rows = materialize(scored.select(*ROW_KEYS, "date_time", "position", "label", "prediction"))

@@ -1,6 +1,9 @@
 """DuckDB SQL for the rankings that need no training."""
 
-from searchrank.plans.features_sql import HOTEL_RATES
+from searchrank.plans.common_sql import FEATURE_LIST, with_prediction
+from searchrank.plans.evaluation_sql import BEST_FIRST
+from searchrank.plans.exports_sql import PREDICTION_LINES
+from searchrank.plans.features_sql import FROZEN_SCORING_TABLE, HOTEL_RATES
 from searchrank.plans.ingest_sql import SAVED_SCORES
 
 TOP_HOTELS_BY_BOOKING_RATE = f"""
@@ -13,9 +16,22 @@ FROM (
 QUALIFY rank_no <= 5
 """
 
+_RANKED = f"""row_id, srch_id, prop_id, prediction,
+    row_number() OVER (PARTITION BY srch_id ORDER BY {BEST_FIRST})::INTEGER AS rank_no"""
+
 RANKS_BY_SAVED_SCORES = f"""
-SELECT row_id, srch_id, prop_id, prediction, row_number() OVER (
-    PARTITION BY srch_id ORDER BY prediction DESC NULLS LAST, prop_id, row_id)::INTEGER AS rank_no
+SELECT {_RANKED}
 FROM (SELECT *, row_number() OVER (ORDER BY row_id) AS place FROM scoring_log)
-LEFT JOIN (SELECT *, row_number() OVER (ORDER BY line_no) AS place FROM ({SAVED_SCORES})) USING (place)
+LEFT JOIN (SELECT *, row_number() OVER (ORDER BY line_no) AS place FROM ({SAVED_SCORES}))
+    USING (place)
+"""
+
+RANKS_BY_EXPORTED_SCORES = f"""
+SELECT {_RANKED} FROM (SELECT * REPLACE (line_text::DOUBLE AS prediction) FROM ({PREDICTION_LINES}))
+"""
+
+RANKS_BY_SAVED_RANKER = f"""
+WITH vectors AS MATERIALIZED (
+    SELECT row_id, srch_id, prop_id, {FEATURE_LIST} AS features FROM ({FROZEN_SCORING_TABLE}))
+SELECT {_RANKED} FROM {with_prediction("vectors", "row_id")}
 """

@@ -8,6 +8,11 @@ _SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # Room for the rates of a million hotels, which spares the log a shuffle.
+    "spark.sql.autoBroadcastJoinThreshold": "64m",
+    # The JVM never compiles a longer method, and the log is wide enough to produce them.
+    "spark.sql.codegen.hugeMethodLimit": "8000",
+    "spark.sql.codegen.cache.maxEntries": "1000",
     # Recording the Python call site of every Column triples the time it takes to build a plan.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }

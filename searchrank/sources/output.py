@@ -24,6 +24,14 @@ class Output:
     def has(self, name: str) -> bool:
         return files.exists(self.spark, self.path(name))
 
+    def claim(self, **arguments: object) -> None:
+        """Note the arguments of a run that can be resumed, and refuse to resume it with others."""
+        given = {name: str(value) for name, value in arguments.items()}
+        if not self.has("run.json"):
+            files.write_json(self.spark, self.path("run.json"), given)
+        elif (earlier := files.read_json(self.spark, self.path("run.json"))) != given:
+            raise ValueError(f"{self.folder} holds the stages of another run: {earlier}")
+
     def store(self, name: str, rows: DataFrame) -> DataFrame:
         """Write ``rows`` as the table ``<name>.parquet`` and return it as stored."""
         path = self.path(f"{name}.parquet")

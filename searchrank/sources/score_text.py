@@ -4,9 +4,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from searchrank.cluster import run_together
-from searchrank.functions.fragments import finite_or_null, text
+from searchrank.functions.fragments import finite_or_null, once, text
 from searchrank.operators.ordering import number_rows
-from searchrank.sources.spelling import DECIMAL, INFINITE, LINE_CONTENT, whole
+from searchrank.sources.spelling import DECIMAL, INFINITE, whole
 
 
 def read_scores(lines: DataFrame) -> DataFrame:
@@ -18,7 +18,8 @@ def read_scores(lines: DataFrame) -> DataFrame:
         WHEN content RLIKE {text(whole(DECIMAL))} THEN {finite_or_null("double(content)")}
         WHEN content RLIKE {text(whole(INFINITE))} THEN double(content)
     END"""
-    stripped = lines.selectExpr("line_no", f"{LINE_CONTENT} AS content").where("content != ''")
+    content = once(r"btrim(substring_index(line_text, '#', 1), ' \t\r')")
+    stripped = lines.selectExpr("line_no", f"{content} AS content").where("content != ''")
     return stripped.selectExpr("line_no", f"{value} AS prediction")
 
 

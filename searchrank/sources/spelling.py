@@ -8,9 +8,6 @@ DECIMAL = rf"{INTEGER}(?:\.[0-9]++)?(?:[eE][+-]?[0-9]++)?"
 INFINITE = r"-?inf"
 TIME = r"(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}"
 
-# SQL for what a line says once its comment and the blanks around the rest are gone.
-LINE_CONTENT = r"btrim(substring_index(line_text, '#', 1), ' \t\r')"
-
 
 def whole(pattern: str) -> str:
     """``pattern`` anchored at both ends; ``$`` would also match before a final line break."""

@@ -11,18 +11,9 @@ def table_path(folder: str, name: str) -> str:
     return f"{str(folder).rstrip('/')}/{name}.parquet"
 
 
-def read_table(spark: SparkSession, input_dir: str, name: str, spread: bool = False) -> DataFrame:
-    """Read a table with its declared schema.
-
-    Ask to ``spread`` it ahead of costly per-row work: a table with no more splits than the cluster
-    has cores is then dealt out evenly, since some splits may be empty. Larger ones stay as they are.
-    """
-    schema = TABLES[name]
-    table = spark.read.schema(schema).parquet(table_path(input_dir, name))
-    cores = spark.sparkContext.defaultParallelism
-    if spread and table.rdd.getNumPartitions() <= cores:
-        return table.repartition(cores, schema.names[0])
-    return table
+def read_table(spark: SparkSession, input_dir: str, name: str) -> DataFrame:
+    """Read a table with its declared schema."""
+    return spark.read.schema(TABLES[name]).parquet(table_path(input_dir, name))
 
 
 def stream_table(

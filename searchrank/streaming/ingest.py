@@ -19,7 +19,8 @@ _TALLIES = {
 
 
 def _tally(judged: DataFrame) -> DataFrame:
-    return judged.groupBy("file_name").agg(
+    files = log_text.with_typed_fields(judged).groupBy("file_name")
+    return files.agg(
         *(F.expr(f"count_if({condition}) AS {name}") for name, condition in _TALLIES.items()),
         F.expr("max(if(status = 'good', date_time, NULL)) AS latest_time"),
     )

@@ -1,17 +1,9 @@
 """DuckDB SQL for the tables that the streams end with, computed from all rows at once."""
 
-from searchrank.plans.common_sql import (
-    BOOKINGS,
-    EVENT_COUNTS,
-    FEATURE_LIST,
-    LABEL,
-    PERCENTAGES,
-    search_ndcg,
-    with_prediction,
-)
+from searchrank.plans.common_sql import BOOKINGS, EVENT_COUNTS, LABEL, PERCENTAGES, search_ndcg
 from searchrank.plans.evaluation_sql import BEST_FIRST, TRIAL_ROWS
-from searchrank.plans.features_sql import FROZEN_SCORING_TABLE
 from searchrank.plans.ingest_sql import DELIVERED_LOG, JUDGED_LOG_LINES
+from searchrank.plans.submissions_sql import RANKS_BY_SAVED_RANKER
 
 FILE_TALLIES = f"""
 SELECT file_name, count(*) FILTER (status = 'good') AS good_rows,
@@ -39,14 +31,12 @@ FROM search_log GROUP BY srch_id
 """
 
 TOP_HOTELS_BY_RANKER = f"""
-WITH vectors AS MATERIALIZED (
-    SELECT row_id, srch_id, prop_id, {FEATURE_LIST} AS features FROM ({FROZEN_SCORING_TABLE}))
 SELECT srch_id,
     row_number() OVER (PARTITION BY srch_id ORDER BY best DESC, prop_id)::INTEGER AS rank_no,
     prop_id, best AS prediction
 FROM (
     SELECT srch_id, prop_id, max(prediction) AS best
-    FROM {with_prediction("vectors", "row_id")} GROUP BY srch_id, prop_id)
+    FROM ({RANKS_BY_SAVED_RANKER}) GROUP BY srch_id, prop_id)
 QUALIFY rank_no <= 5
 """
 

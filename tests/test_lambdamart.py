@@ -1,18 +1,20 @@
 """The boosted ranker against brute force, and its independence of layout, stops and lost caches."""
 
 import random
+import shutil
 from collections import Counter, defaultdict
 from dataclasses import replace
 
 import pytest
 
-from searchrank.models.lambdamart import LambdaMART, best_so_far, dataset, stopping_point
+from searchrank.models.lambdamart import LambdaMART, best_so_far, dataset, progress, stopping_point
 from searchrank.models.trees import TreeEnsemble
 from searchrank.operators import skew
 from searchrank.operators.reshape import small_table
 from searchrank.plans import saved_ranker, training
 from searchrank.plans.common_sql import search_sides
 from searchrank.plans.ingest_sql import RANKING_RECORDS
+from searchrank.plans.saved_ranker_sql import FEATURE_IMPORTANCES
 from tests import brute_force
 from tests.support import assert_same_rows, run_sql, written_report
 
@@ -66,6 +68,7 @@ def stop_after(monkeypatch, trees: int) -> None:
         add_tree(data, tree)
 
     monkeypatch.setattr(dataset.BoostingData, "add_tree", add_or_stop)
+    monkeypatch.setattr(progress, "SECONDS_BETWEEN_SAVES", 0)
 
 
 def assert_leaf_limits(trees, train, max_leaves: int, min_rows: int) -> None:
@@ -94,6 +97,7 @@ def test_predictions_match_brute_force_and_rank_well(spark, rows, fitted):
 
 def test_splitting_hot_searches_does_not_change_the_model(rows, fitted, as_if_large, monkeypatch):
     monkeypatch.setattr(dataset, "ROWS_PER_BLOCK", 150)
+    monkeypatch.setattr(dataset, "MERGED_PER_TASK", 4)
     assert skew.find_hot_keys(rows, ["side", "srch_id"])
     assert SMALL.fit(rows.repartition(5)) == fitted
 
@@ -234,3 +238,12 @@ def test_ranker_resume_keeps_the_saved_trees_and_survives_a_stop(spark, small_di
         stop_after(patch, trees=7)
         training.ranker_resume(spark, small_dir, str(tmp_path))
     assert_same_rows(training.ranker_resume(spark, small_dir, str(tmp_path)), unbroken)
+
+
+def test_importances_single_out_the_feature_that_drives_clicks(spark, odd_dir, tmp_path):
+    settings = replace(SMALL, min_leaf_rows=30, feature_share=1.0, search_share=1.0)
+    result = training.trained_feature_importances(spark, odd_dir, str(tmp_path), settings)
+    shutil.copy(f"{odd_dir}/feature_names.parquet", tmp_path)
+    assert_same_rows(result, run_sql(tmp_path, FEATURE_IMPORTANCES))
+    leading = {row.feature_name for row in result.where("rank_no <= 5").collect()}
+    assert leading & {"prop_starrating", "ad_vs_real"}

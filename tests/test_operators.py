@@ -12,7 +12,7 @@ from hypothesis import strategies as st
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from searchrank.operators import partitions, profiling
+from searchrank.operators import profiling
 from searchrank.operators.metrics import ndcg_at_k, ndcg_random_baseline, r2_score
 from searchrank.operators.ordering import best_first, number_rows, number_runs, rank_within_group, top_k
 from searchrank.operators.quantiles import quantiles
@@ -115,8 +115,7 @@ def test_quantiles_stay_exact_where_values_crowd(spark):
         assert np.quantile(values, 0.49) <= rough[name].values[0] <= np.quantile(values, 0.51)
 
 
-def test_correlations_use_the_rows_that_each_pair_shares(spark, as_if_large, monkeypatch):
-    monkeypatch.setattr(partitions, "MERGED_PER_TASK", 2)
+def test_correlations_use_the_rows_that_each_pair_shares(spark, as_if_large):
     rng = np.random.default_rng(0)
     frame = pd.DataFrame(rng.integers(0, 50, (900, 3)).astype(float), columns=["a", "b", "c"])
     frame = frame.assign(b=frame.a + frame.b).mask(rng.random(frame.shape) < 0.3)

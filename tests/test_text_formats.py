@@ -3,6 +3,7 @@
 import gzip
 import math
 from datetime import datetime
+from itertools import product
 
 import pytest
 
@@ -57,10 +58,27 @@ def test_log_lines_get_the_first_reason_that_applies(spark):
     assert {line: (status, column) for line, status, column in judged} == verdicts
 
 
+def test_exactly_the_real_calendar_times_are_accepted(spark):
+    days = product((1582, 2023, 2024, 2100), range(14), range(33), [0], [0], [0])
+    clock = product([2025], [1], [1], (19, 23, 24), (59, 60), (59, 60))
+    expected = {}
+    for parts in (*days, *clock):
+        spelled = "{}-{:02}-{:02} {:02}:{:02}:{:02}".format(*parts)
+        try:
+            expected[spelled] = ("good", datetime(*parts))
+        except ValueError:
+            expected[spelled] = ("bad_value", None)
+
+    lines = numbered([csv_line(COMPLETE | {"date_time": spelled}) for spelled in expected])
+    judged = log_text.judge_lines(spark.createDataFrame(as_table("log_lines", lines)))
+    typed = log_text.with_typed_fields(judged).orderBy("line_no").select("status", "date_time")
+    assert [tuple(row) for row in typed.collect()] == list(expected.values())
+
+
 def test_ranking_text_round_trips_awkward_numbers(spark):
     values = [0.5, 0.0, -0.0, 1e-300, -1.7976931348623157e308, 0.1 + 0.2, 2.0**53, 5e-324]
     rows = small_table(spark, [(10**18 - 1, 10, values)], "srch_id bigint, label int, features array<double>")
-    lines = rows.select(ranking_text.record_text(feature_count=8).alias("line_text"))
+    lines = rows.select(ranking_text.record_text().alias("line_text"))
     assert lines.first().line_text.startswith("10 qid:999999999999999999 1:0.5 4:")
     assert ranking_text.read_records(lines, feature_count=8).collect() == rows.collect()
 
