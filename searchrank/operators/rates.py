@@ -9,12 +9,15 @@ from searchrank.cluster import materialize
 from searchrank.functions.labels import has_outcome
 from searchrank.operators.cleaning import fill_constant
 from searchrank.operators.skew import lookup_join
+from searchrank.schema import BIGINT, DOUBLE, struct
 
 COUNTS = ("impressions", "bookings", "click_count")
 
 # The percentages of an average hotel, which stand in where a hotel has none of its own.
 AVERAGE_RATES = {"booked_percentage": 1.92, "clicked_percentage": 2.74}
 
+RATES_SCHEMA = struct(prop_id=BIGINT, booked_percentage=DOUBLE, clicked_percentage=DOUBLE)
+
 
 def outcome_counts(log: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Rows, bookings and clicks per value of ``keys``. Works on streams too."""

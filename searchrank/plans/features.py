@@ -8,14 +8,16 @@ from pyspark.sql.types import StructType
 from searchrank.cluster import run_together, spread
 from searchrank.operators import feature_tables
 from searchrank.operators.feature_tables import STATISTICS_SCHEMA, LogStatistics, fit_statistics
-from searchrank.operators.rates import item_rates
+from searchrank.operators.rates import RATES_SCHEMA, item_rates
 from searchrank.operators.reshape import small_table
 from searchrank.operators.sampling import balance_groups
 from searchrank.schema import ROW_KEYS, STRING, struct
-from searchrank.sources.csv_files import csv_sink
+from searchrank.sources.csv_files import csv_scan, csv_sink
 from searchrank.sources.output import Output
 from searchrank.sources.tables import read_table
 
+RATE_LOOKUP = "hotel_rates.csv"
+
 
 def clean_log(spark: SparkSession, input_dir: str) -> DataFrame:
     """Fill the log's missing values with constants and quantiles, then drop price outliers."""
@@ -40,20 +42,26 @@ def hotel_rate_lookup(
 ) -> DataFrame:
     """Store each hotel's booked and clicked percentages in the raw log, for use at scoring time."""
     rates = item_rates(read_table(spark, input_dir, "search_log"))
-    return csv_sink(rates, Output(spark, output_dir).path("hotel_rates.csv"))
+    return csv_sink(rates, Output(spark, output_dir).path(RATE_LOOKUP))
+
+
+def _stored_rate_lookup(input_dir: str, output: Output) -> DataFrame:
+    if output.has(RATE_LOOKUP):
+        return csv_scan(output.spark, output.path(RATE_LOOKUP), RATES_SCHEMA)
+    return hotel_rate_lookup(output.spark, input_dir, output.folder)
 
 
 def build_features(
     spark: SparkSession, input_dir: str, output_dir: str | None, mode: Literal["train", "scoring"]
 ) -> DataFrame:
-    """Write the feature table of the labelled or the unlabelled log as CSV, and return it as stored."""
+    """Write the feature table of the labelled or unlabelled log as CSV and return it as stored."""
     output = Output(spark, output_dir)
     if mode == "train":
         log = read_table(spark, input_dir, "search_log")
         table = feature_tables.training_table(log)
     elif mode == "scoring":
         log = read_table(spark, input_dir, "scoring_log")
-        table = feature_tables.scoring_table(log, hotel_rate_lookup(spark, input_dir, output.folder))
+        table = feature_tables.scoring_table(log, _stored_rate_lookup(input_dir, output))
     else:
         raise ValueError(f"unknown mode {mode!r}; choose train or scoring")
     feature_tables.check_feature_columns(table)
@@ -68,7 +76,10 @@ def train_features(spark: SparkSession, input_dir: str, output_dir: str | None =
 def scoring_features(
     spark: SparkSession, input_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Turn the unlabelled log into the scoring table, with hotel rates from the stored lookup."""
+    """Turn the unlabelled log into the scoring table, with hotel rates from the stored lookup.
+
+    The lookup is the one that ``hotel_rate_lookup`` left in ``output_dir``; it is built if absent.
+    """
     return build_features(spark, input_dir, output_dir, "scoring")
 
 

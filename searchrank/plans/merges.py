@@ -51,7 +51,7 @@ def merge_deliveries(
         table.upsert(0, combine(old), merged_files=small_table(spark, [], _FILE_NAMES))
 
     lines = read_table(spark, input_dir, "log_lines")
-    merged = table.batches.read("merged_files", _FILE_NAMES)
+    merged = table.batches.read_attached("merged_files", _FILE_NAMES)
     files = lines.select("file_name").distinct()
     pending = materialize(files.join(merged, "file_name", "left_anti"))
     if pending.isEmpty():

@@ -24,8 +24,8 @@ def read_scores(lines: DataFrame) -> DataFrame:
 
 
 def score_line(prediction: str = "prediction") -> Column:
-    """A score with six decimals and no exponent."""
-    return F.format_string("%.6f", prediction)
+    """A score with six decimals and no exponent. As in C's ``%f``, halves go to the even digit."""
+    return F.replace(F.format_number(prediction, 6), F.lit(","))
 
 
 def attach_predictions(rows: DataFrame, scores: DataFrame) -> DataFrame:

@@ -1,11 +1,11 @@
 """Parquet tables that change in numbered batches, for merges and streams.
 
 A batch is one folder that appears atomically. Writing a number that exists does nothing, so a step
-that is replayed after a failure has no second effect. Each table has a single writer, and nothing in
-it is ever rewritten or deleted.
+that is replayed after a failure has no second effect. Each table has a single writer, and nothing
+in it is ever rewritten or deleted.
 """
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -16,90 +16,78 @@ from searchrank.operators.ordering import top_k
 from searchrank.operators.reshape import small_table
 
 
-class BatchFolders:
-    """Folders ``<path>/<batch number>/<part>``; the parts of a batch are committed together."""
+class AppendTable:
+    """A table to which batches only add rows. Any Parquet reader sees it partitioned by batch."""
 
-    def __init__(self, spark: SparkSession, path: str):
-        self.spark, self.path = spark, path
+    def __init__(self, spark: SparkSession, path: str, schema: StructType):
+        self.spark, self.path, self.schema = spark, path, schema
 
     def numbers(self) -> list[int]:
-        return [int(name) for name in files.children(self.spark, self.path)]
-
-    def folder(self, number: int) -> str:
-        return f"{self.path}/{number:010d}"
-
-    def has(self, number: int) -> bool:
-        return files.exists(self.spark, self.folder(number))
+        return [int(name.removeprefix("batch=")) for name in files.children(self.spark, self.path)]
 
-    def write(self, number: int, parts: Mapping[str, DataFrame]) -> None:
-        if not self.has(number):
-            with files.publishing(self.spark, self.folder(number)) as draft:
-                for part, rows in parts.items():
-                    rows.write.parquet(f"{draft}/{part}")
+    def append(self, number: int, rows: DataFrame, **attached: DataFrame) -> None:
+        """Add ``rows`` as batch ``number``, committing any ``attached`` tables with them."""
+        if files.exists(self.spark, self._folder(number)):
+            return
+        with files.publishing(self.spark, self._folder(number)) as draft:
+            rows.selectExpr(*self.schema.names).write.parquet(draft)
+            for name, table in attached.items():
+                table.write.parquet(f"{draft}/{name}")
 
-    def read(self, part: str, schema: StructType, numbers: Sequence[int] | None = None) -> DataFrame:
-        """One part of the given batches, or of all."""
+    def read(self, numbers: Sequence[int] | None = None) -> DataFrame:
+        """The rows of the given batches, or of all."""
         numbers = self.numbers() if numbers is None else numbers
-        if not numbers:
-            return small_table(self.spark, [], schema)
-        return self.spark.read.schema(schema).parquet(*(f"{self.folder(n)}/{part}" for n in numbers))
+        return self._scan([self._folder(number) for number in numbers], self.schema)
 
+    def read_attached(self, name: str, schema: StructType) -> DataFrame:
+        return self._scan([f"{self._folder(number)}/{name}" for number in self.numbers()], schema)
 
-class AppendTable:
-    """A table to which batches only add rows."""
+    def _folder(self, number: int) -> str:
+        return f"{self.path}/batch={number:010d}"
 
-    def __init__(self, spark: SparkSession, path: str, schema: StructType):
-        self.batches, self.schema = BatchFolders(spark, path), schema
-
-    def append(self, number: int, rows: DataFrame) -> DataFrame:
-        """Add ``rows`` as batch ``number`` and return that batch as stored."""
-        self.batches.write(number, {"rows": rows})
-        return self.batches.read("rows", self.schema, [number])
-
-    def read(self) -> DataFrame:
-        return self.batches.read("rows", self.schema)
+    def _scan(self, folders: Sequence[str], schema: StructType) -> DataFrame:
+        if not folders:
+            return small_table(self.spark, [], schema)
+        return self.spark.read.schema(schema).parquet(*folders)
 
 
 class KeyedTable:
     """A table with one row per non-null key, in which batches insert or replace rows.
 
-    A batch stores only the rows that it changes, so its cost does not grow with the table. To keep
-    reads short, every ``SNAPSHOT_EVERY``-th batch stores the whole table, and a read starts there.
-    Batches are numbered from 0 without gaps.
+    A batch stores only the rows that it changes. To keep reads short, every ``SNAPSHOT_EVERY``-th
+    batch stores the whole table, and a read starts there. Batches count from 0 without gaps.
     """
 
     SNAPSHOT_EVERY = 32
 
     def __init__(self, spark: SparkSession, path: str, schema: StructType, keys: Sequence[str]):
-        self.batches, self.schema, self.keys = BatchFolders(spark, path), schema, list(keys)
+        self.batches, self.keys = AppendTable(spark, path, schema), list(keys)
 
     def next_number(self) -> int:
         return max(self.batches.numbers(), default=-1) + 1
 
     def upsert(self, number: int, rows: DataFrame, **attached: DataFrame) -> None:
-        """Insert or replace ``rows`` as batch ``number``, committing any ``attached`` parts too."""
+        """Insert or replace ``rows`` as batch ``number``, committing ``attached`` tables too."""
         expected = self.next_number()
-        if number < expected:
-            return
         if number > expected:
             raise ValueError(f"{self.batches.path} expects batch {expected}, not {number}")
         if number and number % self.SNAPSHOT_EVERY == 0:
             rows = self._overlay(self.read(), rows)
-        self.batches.write(number, {"rows": rows.selectExpr(*self.schema.names), **attached})
+        self.batches.append(number, rows, **attached)
 
     def read(self) -> DataFrame:
-        last = self.next_number() - 1
-        if last < 0:
-            return self.batches.read("rows", self.schema, [])
-        snapshot_no = last - last % self.SNAPSHOT_EVERY
-        snapshot = self.batches.read("rows", self.schema, [snapshot_no])
-        if last == snapshot_no:
-            return snapshot
-        changes = self.batches.read("rows", self.schema, range(snapshot_no + 1, last + 1))
-        if last > snapshot_no + 1:
+        end = self.next_number()
+        if end == 0:
+            return self.batches.read([])
+        snapshot, *later = range(end - 1 - (end - 1) % self.SNAPSHOT_EVERY, end)
+        if not later:
+            return self.batches.read([snapshot])
+        changes = self.batches.read(later)
+        if len(later) > 1:
             # Batch folders are zero-padded, so a later batch has a greater path.
-            changes = top_k(changes, self.keys, [F.desc("_metadata.file_path")], 1, "_age").drop("_age")
-        return self._overlay(snapshot, changes)
+            changes = top_k(changes, self.keys, [F.desc("_metadata.file_path")], 1, "_age")
+        return self._overlay(self.batches.read([snapshot]), changes)
 
     def _overlay(self, old: DataFrame, new: DataFrame) -> DataFrame:
-        return old.join(new, self.keys, "left_anti").unionByName(new).selectExpr(*self.schema.names)
+        kept = old.join(new, self.keys, "left_anti")
+        return kept.selectExpr(*old.columns).union(new.selectExpr(*old.columns))

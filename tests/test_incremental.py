@@ -13,7 +13,7 @@ from searchrank import streaming
 from searchrank.operators.reshape import small_table
 from searchrank.plans import ingest_sql, merges
 from searchrank.schema import BIGINT, STRING, struct
-from searchrank.sources.versioned import BatchFolders, KeyedTable
+from searchrank.sources.versioned import AppendTable, KeyedTable
 from tests.support import assert_same_rows, run_sql
 from tests.test_jobs_against_sql import STATED_RESULTS
 
@@ -37,15 +37,15 @@ def inbox(source: str, folder: Path, growing: list[str]) -> dict[str, pa.Table]:
 
 
 def fail_around_write(monkeypatch, batch: int, after_writing: bool) -> None:
-    write = BatchFolders.write
+    append = AppendTable.append
 
-    def failing(folders, number, parts):
+    def failing(table, number, rows):
         if number != batch or after_writing:
-            write(folders, number, parts)
+            append(table, number, rows)
         if number == batch:
             raise RuntimeError("stopped on purpose")
 
-    monkeypatch.setattr(BatchFolders, "write", failing)
+    monkeypatch.setattr(AppendTable, "append", failing)
 
 
 @pytest.mark.parametrize("job", STREAMED_TABLES, ids=lambda job: job.__name__)
@@ -73,7 +73,8 @@ def test_a_stream_survives_stops_before_and_after_a_write(spark, odd_dir, tmp_pa
     if job is streaming.stream_log_ingest:
         stored = {"delivered_log": ingest_sql.DELIVERED_LOG, "log_quarantine": ingest_sql.REJECTED_LOG_LINES}
         for name, sql in stored.items():
-            assert_same_rows(spark.read.parquet(f"{output}/{name}/[0-9]*/rows"), run_sql(odd_dir, sql))
+            table = spark.read.parquet(str(output / name)).drop("batch")
+            assert_same_rows(table, run_sql(odd_dir, sql))
 
 
 @pytest.mark.parametrize("order", [("search_log", "trial_scores"), ("trial_scores", "search_log")])
@@ -88,7 +89,8 @@ def test_either_trial_stream_may_run_ahead(spark, odd_dir, tmp_path, as_if_large
 
 
 @pytest.mark.parametrize("job", [merges.hotel_rates_merge, merges.log_upsert], ids=lambda job: job.__name__)
-def test_files_merge_once_in_any_order(spark, odd_dir, tmp_path, job):
+def test_files_merge_once_in_any_order(spark, odd_dir, tmp_path, monkeypatch, job):
+    monkeypatch.setattr(KeyedTable, "SNAPSHOT_EVERY", 2)
     folder, output = tmp_path / "in", tmp_path / "out"
     lines = inbox(odd_dir, folder, ["log_lines"])["log_lines"]
     for piece, names in enumerate((["ü.csv"], ["a.csv", "A.csv"])):
@@ -112,6 +114,6 @@ def test_a_keyed_table_stores_changes_and_periodic_snapshots(spark, tmp_path, mo
         table.upsert(number, small_table(spark, [(1, "replayed")], schema))
         expected |= changes
         assert sorted(map(tuple, table.read().collect())) == sorted(expected.items())
-    assert [table.batches.read("rows", schema, [no]).count() for no in range(6)] == [3, 1, 2, 0, 5, 2]
+    assert [table.batches.read([no]).count() for no in range(6)] == [3, 1, 2, 0, 5, 2]
     with pytest.raises(ValueError, match="expects batch 6"):
         table.upsert(9, table.read())

@@ -15,6 +15,7 @@ from searchrank.plans.ingest_sql import HANDOVER_COUNTS, REJECTED_LOG_LINES
 from searchrank.schema import BIGINT, DOUBLE, TABLES, struct
 from searchrank.sources import log_text, ranking_text
 from searchrank.sources.csv_files import csv_scan, csv_sink
+from searchrank.sources.score_text import score_line
 from searchrank.sources.tables import read_table
 from searchrank.sources.text_files import read_lines
 from tests.odd_tables import csv_line
@@ -27,6 +28,7 @@ from tests.support import (
     written_lines,
 )
 
+RECORD_SCHEMA = "srch_id bigint, label int, features array<double>"
 COMPLETE = {"srch_id": 1, "prop_id": 2, "position": 3, "click_bool": 0, "booking_bool": 0}
 
 
@@ -77,16 +79,24 @@ def test_exactly_the_real_calendar_times_are_accepted(spark):
 
 def test_ranking_text_round_trips_awkward_numbers(spark):
     values = [0.5, 0.0, -0.0, 1e-300, -1.7976931348623157e308, 0.1 + 0.2, 2.0**53, 5e-324]
-    rows = small_table(spark, [(10**18 - 1, 10, values)], "srch_id bigint, label int, features array<double>")
+    rows = small_table(spark, [(10**18 - 1, 10, values)], RECORD_SCHEMA)
     lines = rows.select(ranking_text.record_text().alias("line_text"))
     assert lines.first().line_text.startswith("10 qid:999999999999999999 1:0.5 4:")
     assert ranking_text.read_records(lines, feature_count=8).collect() == rows.collect()
 
 
-def test_text_that_does_not_read_back_fails_the_check(spark, tmp_path):
-    (tmp_path / "part-0.txt").write_text("1 qid:1 1:0.5\n0 qid:1 1:Infinity\n")
-    with pytest.raises(ValueError, match="1 records and 1 broken lines for 2 rows"):
-        ranking_text.check_written(spark, str(tmp_path), 2)
+@pytest.mark.parametrize(
+    ("row", "complaint"),
+    [
+        ((1, 0, [1.0, math.inf]), "1 rows have features that are not finite"),
+        ((1, 100, [1.0, 2.0]), "1 records and 1 broken lines for 2 rows"),
+    ],
+)
+def test_rows_that_would_not_read_back_fail_the_export(spark, tmp_path, row, complaint):
+    rows = small_table(spark, [(1, 1, [0.5, 0.0]), row], RECORD_SCHEMA)
+    lines = rows.withColumn("line_text", ranking_text.record_text())
+    with pytest.raises(ValueError, match=complaint):
+        ranking_text.write_records(lines, str(tmp_path / "records.txt"))
 
 
 def test_broken_lines_are_quarantined(spark, odd_dir, tmp_path):
@@ -140,6 +150,12 @@ def test_scoring_text(spark, odd_dir, tmp_path, as_if_large):
     assert all(parse_record(row.line_text) == (0, row.srch_id, row.features) for row in rows)
 
 
+def test_scores_are_spelled_as_printf_would(spark):
+    scores = [0.2578125, 0.2734375, -1e-9, 1234567.5, 1e20, 0.0000015]
+    lines = small_table(spark, zip(scores), "prediction double").select(score_line())
+    assert [line for (line,) in lines.collect()] == [f"{score:f}" for score in scores]
+
+
 def test_predictions_are_written_in_row_order(spark, odd_dir, tmp_path, as_if_large):
     rows = exports.predictions_export(spark, odd_dir, str(tmp_path)).orderBy("row_id").collect()
     assert written_lines(tmp_path / "predictions.txt") == [f"{row.prediction:.6f}" for row in rows]
