@@ -96,7 +96,8 @@ def test_predictions_match_brute_force_and_rank_well(spark, rows, fitted):
 
 
 def test_splitting_hot_searches_does_not_change_the_model(rows, fitted, as_if_large, monkeypatch):
-    monkeypatch.setattr(dataset, "ROWS_PER_BLOCK", 150)
+    monkeypatch.setattr(dataset, "ROWS_PER_PARTITION", 150)
+    monkeypatch.setattr(dataset, "ROWS_PER_BLOCK", 25)
     monkeypatch.setattr(dataset, "MERGED_PER_TASK", 4)
     assert skew.find_hot_keys(rows, ["side", "srch_id"])
     assert SMALL.fit(rows.repartition(5)) == fitted
