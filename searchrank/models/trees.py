@@ -103,8 +103,8 @@ class TreeEnsemble:
     def transform(self, rows: DataFrame) -> DataFrame:
         """Add ``prediction`` to rows that have ``features``.
 
-        Trees are walked over Arrow batches: as one SQL expression, a large ensemble is more than the
-        JVM will compile.
+        Trees are walked over Arrow batches: as one SQL expression, a large ensemble is more than
+        the JVM will compile.
         """
         trees = self.trees
         if not trees:
@@ -136,7 +136,8 @@ class TreeEnsemble:
 
 def _link(saved: dict[int, Row]) -> Tree:
     """Arrange the saved nodes of one tree breadth first from its root."""
-    children = [id_ for row in saved.values() if not row.is_leaf for id_ in (row.left_id, row.right_id)]
+    splits = [row for row in saved.values() if not row.is_leaf]
+    children = [child for row in splits for child in (row.left_id, row.right_id)]
     order = list(saved.keys() - set(children))
     if len(order) != 1 or sorted(order + children) != sorted(saved):
         raise ValueError(f"the nodes {sorted(saved)} do not form a binary tree")

@@ -35,7 +35,7 @@ def replace_non_finite(rows: DataFrame, fills: Mapping[str, float] | None = None
 
 
 def fill_constant(rows: DataFrame, values: Mapping[str, float | None]) -> DataFrame:
-    """Replace null and NaN by each column's value, or by null for None. The columns become doubles."""
+    """Make the named columns doubles, with their value in place of null and NaN; None is null."""
 
     def filled(name: str) -> str:
         present = f"nanvl(double({quoted(name)}), NULL)"

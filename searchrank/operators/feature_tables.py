@@ -71,7 +71,7 @@ STATISTICS_SCHEMA = struct(
 
 
 class LogStatistics(NamedTuple):
-    """All that feature building learns from a log, hotel rates aside. None where it has no value."""
+    """All that feature building learns from a log, hotel rates aside; None without values."""
 
     distance_q75: float | None
     location_score2_median: float | None
@@ -89,7 +89,8 @@ def fit_statistics(log: DataFrame) -> LogStatistics:
     """Fill values from all rows, and maxima from the rows that are not price outliers."""
     crossed = ("srch_booking_window", "srch_children_count")
     kept = ~is_price_outlier()
-    measured = log.select(*FILL_QUANTILES, *(F.when(kept, log[name]).alias(name) for name in crossed))
+    of_kept_rows = (F.when(kept, log[name]).alias(name) for name in crossed)
+    measured = log.select(*FILL_QUANTILES, *of_kept_rows)
     wanted = FILL_QUANTILES | dict.fromkeys(crossed, 1.0)
     fitted = quantiles(measured, {name: [probability] for name, probability in wanted.items()})
     value = {name: column.values[0] for name, column in fitted.items()}

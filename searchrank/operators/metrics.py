@@ -21,7 +21,7 @@ SEARCH = ("srch_id",)
 def search_dcg(
     rows: DataFrame, order: Order, group: Sequence[str] = SEARCH, k: int = TOP_K, name: str = "dcg"
 ) -> DataFrame:
-    """Each group's discounted cumulative gain when its rows, with their ``label``, are in ``order``."""
+    """Each group's discounted cumulative gain when its labelled rows are in ``order``."""
     leaders = top_k(rows, group, order, k, "_rank")
     worth = gain("label") * discount(F.col("_rank"), k)
     return leaders.groupBy(*group).agg(F.sum(worth).alias(name))
@@ -72,7 +72,7 @@ def mean_ndcg(searches: DataFrame, by: Sequence[str] = ()) -> DataFrame:
 
 
 def r2_score(rows: DataFrame, by: Sequence[str] = ()) -> DataFrame:
-    """``row_count`` and ``r2`` of ``prediction`` against ``label``; null if the labels don't vary."""
+    """``row_count`` and ``r2`` of ``prediction`` against ``label``; null for constant labels."""
     unexplained = "avg(pow(label - prediction, 2)) / var_pop(label)"
     return rows.groupBy(*by).agg(
         F.count("*").alias("row_count"),

@@ -30,10 +30,8 @@ def _aggregate_rows(rows: DataFrame, records: Iterable[Mapping[str, object]]) ->
 def _missing_conditions(rows: DataFrame) -> dict[str, str]:
     """For each column, the SQL condition that it is null or NaN."""
     floating = floating_columns(rows)
-    return {
-        name: f"nanvl({quoted(name)}, NULL) IS NULL" if name in floating else f"{quoted(name)} IS NULL"
-        for name in rows.columns
-    }
+    conditions = {name: f"{quoted(name)} IS NULL" for name in rows.columns}
+    return conditions | {name: f"nanvl({quoted(name)}, NULL) IS NULL" for name in floating}
 
 
 def value_counts(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
@@ -145,10 +143,10 @@ def column_spread(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
 
 
 def box_plots(rows: DataFrame, quartiles: Mapping[str, Quantiles]) -> DataFrame:
-    """Whiskers and outlier counts around the given quartiles, exact or estimated, of each column."""
+    """Whiskers and outlier counts around each column's quartiles, be they exact or estimated."""
     boxes = small_table(
         rows.sparkSession,
-        [(no, name, count, *values) for no, (name, (count, values)) in enumerate(quartiles.items())],
+        [(no, name, n, *values) for no, (name, (n, values)) in enumerate(quartiles.items())],
         "column_no int, column_name string, value_count bigint, q1 double, q2 double, q3 double",
     )
     reach = f"({double(_WHISKER_REACH)} * (q3 - q1) + {double(_FENCE_MARGIN)})"

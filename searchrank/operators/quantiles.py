@@ -1,10 +1,10 @@
 """Exact quantiles of many columns at once, without sorting or shuffling their values.
 
 Spark's own exact ``percentile`` gathers all distinct values of a column in one task. Here each pass
-only counts values into the cells of a histogram. The first pass uses a logarithmic grid, which needs
-no knowledge of the range; later passes subdivide just the cells that hold a wanted rank, until that
-rank's value is known. Two passes are usual. The number of cells depends on the grid alone, never on
-the number of rows.
+only counts values into the cells of a histogram. The first pass uses a logarithmic grid, which
+needs no knowledge of the range; later passes subdivide just the cells that hold a wanted rank,
+until that rank's value is known. Two passes are usual. The number of cells is bounded by the grid,
+whatever the number of rows.
 """
 
 from collections.abc import Mapping, Sequence
@@ -83,7 +83,7 @@ def _count_cells(values: DataFrame, grid: Sequence[str], columns: int) -> list[n
 
 def _subdivide(values: DataFrame, cells: Sequence[np.ndarray]) -> list[np.ndarray]:
     """Recount the values in the given cells of each column on a finer, even grid."""
-    bounds = [(no, low, high) for no, column in enumerate(cells) for low, high, _ in column.tolist()]
+    bounds = [(no, low, high) for no, some in enumerate(cells) for low, high, _ in some.tolist()]
     parts = np.clip(_CELLS_PER_PASS // len(bounds), _MIN_SUBDIVISIONS, _MAX_SUBDIVISIONS)
     # At most two cells per requested quantile.
     spans = F.broadcast(

@@ -1,8 +1,8 @@
 """Repeatable samples and splits of exact size.
 
-A draw orders the keys by a seeded hash and keeps those up to the n-th. Finding the n-th hash takes a
-few counting passes and the draw is then a filter, so rows are neither sorted nor shuffled, and the
-outcome does not depend on how they are stored or on tasks being retried.
+A draw orders the keys by a seeded hash and keeps those up to the n-th. Finding the n-th hash takes
+a few counting passes and the draw is then a filter, so rows are neither sorted nor shuffled, and
+the outcome does not depend on how they are stored or on tasks being retried.
 """
 
 import math

@@ -20,4 +20,4 @@ def trial_rows(log: DataFrame, trial_scores: DataFrame) -> DataFrame:
     """All log rows of each trial's searches, with ``trial`` and its ``prediction`` or null."""
     predictions = best_predictions(trial_scores)
     covered = lookup_join(log, predictions.select(*TRIAL_SEARCH).distinct(), ["srch_id"], "inner")
-    return lookup_join(covered, predictions, [*TRIAL_SEARCH, "prop_id"])
+    return materialize(lookup_join(covered, predictions, [*TRIAL_SEARCH, "prop_id"]))

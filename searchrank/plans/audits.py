@@ -66,8 +66,9 @@ def feature_finite_audit(spark: SparkSession, input_dir: str) -> DataFrame:
 
 def feature_column_stats(spark: SparkSession, input_dir: str) -> DataFrame:
     """Give the exact quartiles and extremes of every feature in the training table."""
-    features = materialize(inputs.training_rows(spark, input_dir, spread_out=True).select(*FEATURES))
-    return profiling.column_stats(features, FEATURES).withColumnRenamed("column_name", "feature_name")
+    table = inputs.training_rows(spark, input_dir, spread_out=True)
+    stats = profiling.column_stats(materialize(table.select(*FEATURES)), FEATURES)
+    return stats.withColumnRenamed("column_name", "feature_name")
 
 
 def feature_label_correlation(spark: SparkSession, input_dir: str) -> DataFrame:
@@ -83,7 +84,9 @@ def train_scoring_shift(spark: SparkSession, input_dir: str) -> DataFrame:
     ``mean_shift`` is the difference of the means in training standard deviations.
     """
     train, scoring = (
-        profiling.column_spread(table, FEATURES).toDF("feature_name", f"{name}_mean", f"{name}_stddev")
+        profiling.column_spread(table, FEATURES).toDF(
+            "feature_name", f"{name}_mean", f"{name}_stddev"
+        )
         for name, table in _feature_tables(spark, input_dir).items()
     )
     return train.join(scoring, "feature_name").selectExpr(

@@ -5,11 +5,14 @@ from searchrank.plans.features_sql import SCORING_TABLE, TRAINING_TABLE
 from searchrank.schema import DOUBLE, FEATURES, SEARCH_LOG, TABLES
 
 _LOGS = ("search_log", "scoring_log")
-_FEATURE_TABLES = f"WITH train AS MATERIALIZED ({TRAINING_TABLE}), scoring AS MATERIALIZED ({SCORING_TABLE})"
+_FEATURE_TABLES = f"""
+WITH train AS MATERIALIZED ({TRAINING_TABLE}), scoring AS MATERIALIZED ({SCORING_TABLE})
+"""
 
 
 def _is_missing(name: str) -> str:
-    return f"coalesce(isnan({name}), true)" if SEARCH_LOG[name].dataType == DOUBLE else f"{name} IS NULL"
+    is_double = SEARCH_LOG[name].dataType == DOUBLE
+    return f"coalesce(isnan({name}), true)" if is_double else f"{name} IS NULL"
 
 
 LOG_SIZES = " UNION ALL ".join(

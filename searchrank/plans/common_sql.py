@@ -38,7 +38,7 @@ def finite(value: str) -> str:
 def without_nan(table: str) -> str:
     """A subquery: the input table with null for NaN."""
     doubles = (field.name for field in TABLES[table] if field.dataType == DOUBLE)
-    replaced = ", ".join(f"CASE WHEN NOT isnan({name}) THEN {name} END AS {name}" for name in doubles)
+    replaced = ", ".join(f"if(isnan({name}), NULL, {name}) AS {name}" for name in doubles)
     return f"(SELECT * REPLACE ({replaced}) FROM {table})"
 
 
@@ -76,7 +76,7 @@ def search_ndcg(rows: str, group: str, order: str) -> str:
 
 
 def leaves_reached(rows: str, key: str) -> str:
-    """A subquery: ``(key, tree_no, leaf_value)`` for rows with ``features``, by the saved ranker."""
+    """A subquery: the saved ranker's ``(key, tree_no, leaf_value)`` for rows with ``features``."""
     return f"""(
         WITH RECURSIVE walk AS (
             SELECT {key}, unnest((
@@ -85,10 +85,11 @@ def leaves_reached(rows: str, key: str) -> str:
                 )) AS node_id
             FROM {rows}
             UNION ALL
-            SELECT {key}, CASE WHEN features[feature_index] <= threshold THEN left_id ELSE right_id END
+            SELECT {key}, if(features[feature_index] <= threshold, left_id, right_id)
             FROM walk JOIN ranker_nodes USING (node_id) JOIN {rows} USING ({key})
             WHERE NOT is_leaf)
-        SELECT {key}, tree_no, leaf_value FROM walk JOIN ranker_nodes USING (node_id) WHERE is_leaf)"""
+        SELECT {key}, tree_no, leaf_value
+        FROM walk JOIN ranker_nodes USING (node_id) WHERE is_leaf)"""
 
 
 def with_prediction(rows: str, key: str) -> str:

@@ -46,7 +46,8 @@ def approx_distinct_counts(spark: SparkSession, input_dir: str) -> DataFrame:
 
 def approx_hotel_overlap(spark: SparkSession, input_dir: str) -> DataFrame:
     """Estimate how many hotels the two logs share and how many are new at scoring time."""
-    labelled, unlabelled = (read_table(spark, input_dir, name) for name in ("search_log", "scoring_log"))
+    labelled = read_table(spark, input_dir, "search_log")
+    unlabelled = read_table(spark, input_dir, "scoring_log")
     return sketches.approx_overlap(labelled, unlabelled, "prop_id").selectExpr(
         "in_left AS train_hotels",
         "in_right AS scoring_hotels",

@@ -23,7 +23,7 @@ def _for_each(subjects: DataFrame, results: DataFrame, count: str = "search_coun
 
 
 def trial_ndcg(spark: SparkSession, input_dir: str) -> DataFrame:
-    """Score each earlier model's rankings by mean NDCG@5. Hotels that it left unscored rank last."""
+    """Score each earlier model's rankings by mean NDCG@5, with its unscored hotels last."""
     scores = read_table(spark, input_dir, "trial_scores")
     rows = trial_rows(inputs.labelled_log(spark, input_dir), scores)
     means = mean_ndcg(ndcg_at_k(rows, best_first(), TRIAL_SEARCH), ["trial"])
@@ -47,8 +47,8 @@ def label_scheme_ndcg(spark: SparkSession, input_dir: str) -> DataFrame:
         "with_position": combined_label(relevance_label()),
     }
     scores = read_table(spark, input_dir, "trial_scores")
-    log = read_table(spark, input_dir, "search_log").withColumns(schemes).select(*ROW_KEYS, *schemes)
-    rows = trial_rows(log, scores).unpivot(
+    log = read_table(spark, input_dir, "search_log").withColumns(schemes)
+    rows = trial_rows(log.select(*ROW_KEYS, *schemes), scores).unpivot(
         [*ROW_KEYS, "trial", "prediction"], list(schemes), "scheme", "label"
     )
     means = mean_ndcg(ndcg_at_k(rows, best_first(), [*TRIAL_SEARCH, "scheme"]), ["trial", "scheme"])
@@ -57,7 +57,7 @@ def label_scheme_ndcg(spark: SparkSession, input_dir: str) -> DataFrame:
 
 
 def random_order_ndcg(spark: SparkSession, input_dir: str) -> DataFrame:
-    """Give the mean NDCG@5 that a random order is expected to reach: the baseline for all rankers."""
+    """Give the expected mean NDCG@5 of a random order: the baseline for all rankers."""
     return ndcg_random_baseline(inputs.labelled_log(spark, input_dir)).selectExpr(
         "count(*) AS search_count",
         "count_if(ndcg = 0) AS searches_without_gain",
@@ -66,19 +66,18 @@ def random_order_ndcg(spark: SparkSession, input_dir: str) -> DataFrame:
 
 
 def rate_leakage_check(spark: SparkSession, input_dir: str) -> DataFrame:
-    """Measure how much hotel rates flatter validation results if they are computed before the split.
+    """Measure how much hotel rates flatter validation if they are computed before the split.
 
-    The held-out searches are ranked by booking rate alone: once with rates from 'all' searches, their
-    own among them, and once with rates from the 'train' searches.
+    The held-out searches are ranked by booking rate alone: once with rates from 'all' searches,
+    their own among them, and once with rates from the 'train' searches.
     """
     sources = {"all": "true", "train": "side = 'train'"}
     log = group_holdout_split(read_table(spark, input_dir, "search_log"))
-    rates = log.groupBy("prop_id").agg(
-        *(
-            F.expr(f"try_divide(100D * count_if({rows} AND {OUTCOMES['booked']}), count_if({rows}))").alias(name)
-            for name, rows in sources.items()
-        )
+    percentages = (
+        f"try_divide(100D * count_if({rows} AND {OUTCOMES['booked']}), count_if({rows})) AS {name}"
+        for name, rows in sources.items()
     )
+    rates = log.groupBy("prop_id").agg(*map(F.expr, percentages))
     held_out = log.where("side = 'valid'").select(*ROW_KEYS, relevance_label().alias("label"))
     rated = (
         lookup_join(held_out, materialize(rates), ["prop_id"])

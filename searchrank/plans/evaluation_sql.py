@@ -47,7 +47,8 @@ SELECT trial, count(label) AS row_count,
     CASE WHEN min(label) < max(label)
         THEN 1 - sum(pow(label - prediction, 2)) / (count(label) * var_pop(label)) END AS r2
 FROM {_TRIALS}
-LEFT JOIN (SELECT *, {LABEL} AS label FROM ({TRIAL_ROWS}) WHERE prediction IS NOT NULL) USING (trial)
+LEFT JOIN (SELECT *, {LABEL} AS label FROM ({TRIAL_ROWS}) WHERE prediction IS NOT NULL)
+    USING (trial)
 GROUP BY trial
 """
 
@@ -61,8 +62,9 @@ FROM {search_ndcg(f"(SELECT *, {LABEL} AS label FROM search_log)", "srch_id", "r
 def _ranked_by_rates(source: str) -> str:
     return f"""(
         SELECT *, {LABEL} AS label, coalesce(booked_percentage, 1.92) AS prediction
-        FROM sided LEFT JOIN (
-            SELECT prop_id, {PERCENTAGES} FROM sided WHERE {source} GROUP BY prop_id) USING (prop_id)
+        FROM sided
+        LEFT JOIN (SELECT prop_id, {PERCENTAGES} FROM sided WHERE {source} GROUP BY prop_id)
+            USING (prop_id)
         WHERE side = 'valid')"""
 
 

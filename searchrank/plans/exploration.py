@@ -89,8 +89,9 @@ def position_bias(spark: SparkSession, input_dir: str) -> DataFrame:
 
     In a random order position says nothing about the hotel, so what remains is its own effect.
     """
-    log = read_table(spark, input_dir, "search_log").selectExpr("*", "random_bool <=> 1 AS is_random")
-    rates = with_percentages(outcome_counts(log, ["is_random", "position"]))
+    log = read_table(spark, input_dir, "search_log")
+    marked = log.selectExpr("*", "random_bool <=> 1 AS is_random")
+    rates = with_percentages(outcome_counts(marked, ["is_random", "position"]))
     return rates.drop("bookings", "click_count")
 
 
@@ -121,7 +122,7 @@ def click_histogram(spark: SparkSession, input_dir: str) -> DataFrame:
 
 
 def gap_histograms(spark: SparkSession, input_dir: str) -> DataFrame:
-    """Compare booked and merely clicked hotels by their distance from the visitor's usual choice."""
+    """Compare booked and merely clicked hotels by their distance from the visitor's history."""
     cohorts = {name: OUTCOMES[name] for name in ("booked", "clicked_only")}
     log = read_table(spark, input_dir, "search_log")
     gaps = with_history_gaps(log.where(has_outcome("booked") | has_outcome("clicked")))

@@ -42,7 +42,7 @@ SELECT 'click', click_count, count(*) FROM searches GROUP BY click_count
 POSITION_COUNTS = f"SELECT position, {EVENT_COUNTS} FROM search_log GROUP BY position"
 
 POSITION_BIAS = f"""
-SELECT coalesce(random_bool = 1, false) AS is_random, position, count(*) AS impressions, {PERCENTAGES}
+SELECT (random_bool = 1) IS TRUE AS is_random, position, count(*) AS impressions, {PERCENTAGES}
 FROM search_log GROUP BY is_random, position
 """
 
@@ -79,7 +79,8 @@ PRICE_HISTOGRAM = """
 SELECT bin_no::INTEGER AS bin_no, 50e0 * bin_no AS low_edge, 50e0 * (bin_no + 1) AS high_edge,
     count(price_usd) AS row_count
 FROM range(10) AS bins(bin_no) LEFT JOIN search_log
-    ON price_usd >= 50 * bin_no AND (price_usd < 50 * (bin_no + 1) OR bin_no = 9 AND price_usd = 500)
+    ON price_usd >= 50 * bin_no
+    AND (price_usd < 50 * (bin_no + 1) OR bin_no = 9 AND price_usd = 500)
 GROUP BY bins.bin_no
 """
 

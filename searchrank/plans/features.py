@@ -69,7 +69,7 @@ def build_features(
 
 
 def train_features(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Turn the labelled log into the training table: fill, drop outliers, derive, label and prune."""
+    """Turn the labelled log into the training table: fill, drop outliers, derive and label."""
     return build_features(spark, input_dir, output_dir, "train")
 
 
@@ -116,7 +116,7 @@ def scoring_features_frozen(
 
 
 def holdout_features(spark: SparkSession, input_dir: str) -> DataFrame:
-    """Build the training table with a validation side whose outcomes do not leak into hotel rates."""
+    """Build the training table with a validation side whose outcomes stay out of hotel rates."""
     return feature_tables.holdout_table(read_table(spark, input_dir, "search_log"))
 
 
@@ -130,7 +130,8 @@ def balanced_features(
     filled = csv_sink(
         feature_tables.constant_filled_log(balanced), output.path("balanced_filled_log.csv")
     )
-    return csv_sink(feature_tables.basic_feature_table(filled), output.path("balanced_features.csv"))
+    table = feature_tables.basic_feature_table(filled)
+    return csv_sink(table, output.path("balanced_features.csv"))
 
 
 def regression_table(

@@ -79,7 +79,8 @@ WITH fitted AS ({_statistics("search_log")}) SELECT * FROM ({_filled("search_log
 """
 
 FITTED_STATISTICS = " UNION ALL ".join(
-    f"SELECT '{log}' AS log_name, * FROM ({_statistics(log)})" for log in ("search_log", "scoring_log")
+    f"SELECT '{log}' AS log_name, * FROM ({_statistics(log)})"
+    for log in ("search_log", "scoring_log")
 )
 
 HOTEL_RATES = f"SELECT prop_id, {PERCENTAGES} FROM search_log GROUP BY prop_id"

@@ -18,7 +18,8 @@ def _fits(field: str, kind: str) -> str:
         decimal = f"regexp_full_match({field}, '{DECIMAL}') AND isfinite({value})"
         return f"{field} IN ('inf', '-inf') OR {decimal}"
     if kind == "TIMESTAMP":
-        return f"strftime({value}, '%Y-%m-%d %H:%M:%S') = {field} AND year({value}) BETWEEN 1 AND 9999"
+        spelled_alike = f"strftime({value}, '%Y-%m-%d %H:%M:%S') = {field}"
+        return f"{spelled_alike} AND year({value}) BETWEEN 1 AND 9999"
     return f"regexp_full_match({field}, '-?[0-9]+') AND {value} IS NOT NULL"
 
 
@@ -43,11 +44,13 @@ SELECT *, CASE {_MISFITS} END AS misfit, CASE {_ABSENCES} END AS absent,
         WHEN absent IS NOT NULL THEN 'missing_required'
         ELSE 'good' END AS status
 FROM (
-    SELECT *, regexp_replace(line_text, '\\r\\z', '') AS content, string_split(content, ',') AS fields
+    SELECT *, regexp_replace(line_text, '\\r\\z', '') AS content, split(content, ',') AS fields
     FROM log_lines)
 """
 
-DELIVERED_LOG = f"SELECT line_no, file_name, {_TYPED} FROM ({JUDGED_LOG_LINES}) WHERE status = 'good'"
+DELIVERED_LOG = f"""
+SELECT line_no, file_name, {_TYPED} FROM ({JUDGED_LOG_LINES}) WHERE status = 'good'
+"""
 
 REJECTED_LOG_LINES = f"""
 SELECT line_no, file_name, status AS reason,
@@ -59,7 +62,8 @@ _JUDGED_RANKING_LINES = f"""
 SELECT line_no, line_text,
     try_cast(tokens[2][5:] AS BIGINT) AS srch_id, try_cast(tokens[1] AS INTEGER) AS label,
     [coalesce(numbers[list_position(indexes, i)], 0) FOR i IN range(1, 26)] AS features,
-    (regexp_full_match(tokens[1], '[0-9]{{1,2}}') AND regexp_full_match(tokens[2], 'qid:[0-9]{{1,18}}')
+    (regexp_full_match(tokens[1], '[0-9]{{1,2}}')
+        AND regexp_full_match(tokens[2], 'qid:[0-9]{{1,18}}')
         AND len([t FOR t IN pairs IF regexp_full_match(t, '-?[0-9]+:{DECIMAL}')]) = len(pairs)
         AND len([v FOR v IN numbers IF isfinite(v)]) = len(pairs)
         AND indexes = [i FOR i IN range(1, 26) IF list_contains(indexes, i)]) IS TRUE AS is_record

@@ -100,7 +100,7 @@ def _versions(rows: DataFrame, origin: str) -> DataFrame:
 
 
 def _latest_versions(versions: DataFrame) -> DataFrame:
-    """Few keys have rival versions, so winners are picked on the keys alone and not on wide rows."""
+    """Few keys have rival versions, so winners are picked on the keys and not on wide rows."""
     contested = (
         versions.groupBy(*_LOG_KEY)
         .agg(

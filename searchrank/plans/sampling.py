@@ -30,7 +30,8 @@ def downsample_unbooked(
     """Balance the log row by row: keep every booked row and draw as many unbooked ones."""
     drawn = downsample_majority(read_table(spark, input_dir, "search_log"))
     sizes = dict(drawn.groupBy("booking_bool").count().collect())
-    Output(spark, output_dir).report("class_sizes", booked=sizes.get(1, 0), unbooked=sizes.get(0, 0))
+    output = Output(spark, output_dir)
+    output.report("class_sizes", booked=sizes.get(1, 0), unbooked=sizes.get(0, 0))
     return drawn
 
 

@@ -26,7 +26,7 @@ def feature_importance_ranking(spark: SparkSession, input_dir: str) -> DataFrame
 def early_stopping_curve(
     spark: SparkSession, input_dir: str, patience: int = QUICK.patience
 ) -> DataFrame:
-    """Trace the saved ranker's validation NDCG@5 tree by tree, and mark where it should have stopped."""
+    """Trace the saved ranker's validation NDCG@5 tree by tree, and mark where to stop."""
     ranker, rows = run_together(
         spark,
         lambda: inputs.saved_ranker(spark, input_dir),
@@ -35,7 +35,8 @@ def early_stopping_curve(
     staged = ranker.transform_by_stage(rows.where("side = 'valid'"))
     per_search = metrics.search_dcg(staged, best_first(), ["srch_id", "tree_no"])
     ideal = metrics.ideal_dcg(rows.where("side = 'valid'"))
-    means = per_search.join(ideal, "srch_id", "left").groupBy("tree_no").agg(F.avg(metrics.normalized("dcg")))
+    joined = per_search.join(ideal, "srch_id", "left")
+    means = joined.groupBy("tree_no").agg(F.avg(metrics.normalized("dcg")))
 
     measured = dict(means.collect())
     history = [measured.get(tree_no, 0.0) for tree_no in range(1, len(ranker.trees) + 1)]
@@ -44,11 +45,12 @@ def early_stopping_curve(
         (place + 1, history[place], best + 1, place == stop)
         for place, best in enumerate(best_so_far(history))
     ]
-    return small_table(spark, curve, "tree_no int, valid_ndcg double, best_tree_no int, is_stop boolean")
+    schema = "tree_no int, valid_ndcg double, best_tree_no int, is_stop boolean"
+    return small_table(spark, curve, schema)
 
 
 def saved_ranker_backtest(spark: SparkSession, input_dir: str) -> DataFrame:
-    """Replay the log through the saved ranker, month by month, against the shown and a random order.
+    """Compare the saved ranker, month by month, with the order shown and with a random one.
 
     A search belongs to the month of its earliest row, or to month 0 if no row has a time.
     """
@@ -60,9 +62,10 @@ def saved_ranker_backtest(spark: SparkSession, input_dir: str) -> DataFrame:
     )
     scored = ranker.transform(feature_label_split(table))
     rows = materialize(scored.select(*ROW_KEYS, "date_time", "position", "label", "prediction"))
+    month = F.expr("coalesce(month(min(date_time)), 0) AS month")
     searches = (
         rows.groupBy("srch_id")
-        .agg(F.expr("coalesce(month(min(date_time)), 0) AS month"), metrics.random_dcg().alias("random"))
+        .agg(month, metrics.random_dcg().alias("random"))
         .join(metrics.search_dcg(rows, best_first(), name="model"), "srch_id")
         .join(metrics.search_dcg(rows, ["position", *TIE_BREAK], name="shown"), "srch_id")
         .join(metrics.ideal_dcg(rows), "srch_id", "left")
@@ -77,8 +80,9 @@ def saved_ranker_backtest(spark: SparkSession, input_dir: str) -> DataFrame:
 
 
 def lambda_gradients(spark: SparkSession, input_dir: str) -> DataFrame:
-    """Compute the gradients and weights that the next tree of the saved ranker would be fitted to."""
-    scored = inputs.saved_ranker(spark, input_dir).transform(inputs.ranking_records(spark, input_dir))
+    """Compute the gradients and weights that the saved ranker's next tree would be fitted to."""
+    ranker = inputs.saved_ranker(spark, input_dir)
+    scored = ranker.transform(inputs.ranking_records(spark, input_dir))
     return with_lambda_gradients(materialize(scored.drop("features")), key="line_no")
 
 

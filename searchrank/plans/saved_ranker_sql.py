@@ -31,7 +31,8 @@ staged AS (
 history AS MATERIALIZED (
     SELECT tree_no, coalesce(avg(ndcg), 0) AS valid_ndcg
     FROM (SELECT DISTINCT tree_no FROM ranker_nodes)
-    LEFT JOIN {search_ndcg("staged", "tree_no, srch_id", "prediction DESC, line_no")} USING (tree_no)
+    LEFT JOIN {search_ndcg("staged", "tree_no, srch_id", "prediction DESC, line_no")}
+        USING (tree_no)
     GROUP BY tree_no),
 curve AS (
     SELECT tree_no, valid_ndcg, tree_no AS best_tree_no, valid_ndcg AS best_ndcg
@@ -49,13 +50,16 @@ FROM curve
 
 MONTHLY_BACKTEST = f"""
 WITH vectors AS MATERIALIZED (
-    SELECT row_id, srch_id, prop_id, position, date_time, score AS label, {FEATURE_LIST} AS features
-    FROM ({TRAINING_TABLE}) JOIN (SELECT row_id, date_time FROM search_log) USING (row_id))
-SELECT month, count(*) AS search_count, avg(model.ndcg) AS model_ndcg, avg(shown.ndcg) AS shown_ndcg,
-    avg(shown.random_ndcg) AS random_ndcg
-FROM (SELECT srch_id, coalesce(month(min(date_time)), 0)::INTEGER AS month FROM vectors GROUP BY srch_id)
-JOIN {search_ndcg(with_prediction("vectors", "row_id"), "srch_id", "prediction DESC, prop_id, row_id")}
-    AS model USING (srch_id)
+    SELECT *, score AS label, {FEATURE_LIST} AS features
+    FROM ({TRAINING_TABLE}) JOIN (SELECT row_id, date_time FROM search_log) USING (row_id)),
+scored AS {with_prediction("vectors", "row_id")},
+months AS (
+    SELECT srch_id, coalesce(month(min(date_time)), 0)::INTEGER AS month
+    FROM vectors GROUP BY srch_id)
+SELECT month, count(*) AS search_count, avg(model.ndcg) AS model_ndcg,
+    avg(shown.ndcg) AS shown_ndcg, avg(shown.random_ndcg) AS random_ndcg
+FROM months
+JOIN {search_ndcg("scored", "srch_id", "prediction DESC, prop_id, row_id")} AS model USING (srch_id)
 JOIN {search_ndcg("vectors", "srch_id", "position, prop_id, row_id")} AS shown USING (srch_id)
 GROUP BY month
 """

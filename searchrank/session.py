@@ -22,5 +22,6 @@ def build_session(
     master: str | None = None, settings: Mapping[str, str] | None = None
 ) -> SparkSession:
     """Start or reuse a session. Without ``master``, that of ``spark-submit`` applies."""
-    builder = SparkSession.builder.appName("searchrank").config(map=_SETTINGS | dict(settings or {}))
+    all_settings = {**_SETTINGS, **(settings or {})}
+    builder = SparkSession.builder.appName("searchrank").config(map=all_settings)
     return (builder.master(master) if master else builder).getOrCreate()

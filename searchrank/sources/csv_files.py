@@ -24,9 +24,8 @@ def csv_scan(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
     header = spark.read.csv(path, header=True).columns
     if absent := [name for name in schema.names if name not in header]:
         raise ValueError(f"{path} lacks the columns {', '.join(absent)}")
-    stored = StructType(
-        [schema[name] if name in schema.names else StructField(name, StringType()) for name in header]
-    )
+    declared = {field.name: field.dataType for field in schema}
+    stored = StructType([StructField(name, declared.get(name, StringType())) for name in header])
     return spark.read.options(**_READ_OPTIONS).csv(path, schema=stored).select(schema.names)
 
 

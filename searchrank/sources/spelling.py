@@ -1,6 +1,6 @@
 """How numbers and times are spelled in the text formats, as regular expressions.
 
-Spark's casts accept more than this (blanks, ``+1``, ``1d``, ``Infinity``), so text is matched first.
+Spark's casts accept more (blanks, ``+1``, ``1d``, ``Infinity``), so text is matched first.
 """
 
 INTEGER = r"-?[0-9]++"

@@ -1,8 +1,8 @@
 """Structured Streaming jobs that keep stored tables current as files are added to the input tables.
 
 Each job works through whatever has arrived since its last run with the same ``output_dir``, then
-returns its table. Every row counts exactly once, wherever a run was stopped. There are no watermarks:
-rows arrive up to a year late and must still count.
+returns its table. Every row counts exactly once, wherever a run was stopped. There are no
+watermarks: rows arrive up to a year late and must still count.
 """
 
 from searchrank.streaming.counts import stream_daily_positions, stream_hotel_rates

@@ -35,7 +35,7 @@ def stream_daily_positions(
     output_dir: str | None = None,
     files_per_batch: int = FILES_PER_BATCH,
 ) -> DataFrame:
-    """Track impressions, bookings and clicks per day and position; late rows revise their own day."""
+    """Track impressions, bookings and clicks per day and position; late rows revise their day."""
     log = stream_table(spark, input_dir, "search_log", files_per_batch)
     dated = log.where("date_time IS NOT NULL").selectExpr("*", "date(date_time) AS search_date")
     keys = ["search_date", "position"]

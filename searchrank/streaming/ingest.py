@@ -32,7 +32,7 @@ def stream_log_ingest(
     output_dir: str | None = None,
     files_per_batch: int = FILES_PER_BATCH,
 ) -> DataFrame:
-    """Append arriving CSV lines to the typed log or the quarantine, and sum up each delivered file."""
+    """Append arriving CSV lines to the typed log or the quarantine, and sum up each file."""
     output = Output(spark, output_dir)
     judged = log_text.judge_lines(stream_table(spark, input_dir, "log_lines", files_per_batch))
     log, quarantine, tallies = (
@@ -54,4 +54,5 @@ def stream_log_ingest(
 
     process_available(judged, output, "log_ingest", store)
     totals = (F.sum(name).alias(name) for name in _TALLIES)
-    return tallies.read().groupBy("file_name").agg(*totals, F.max("latest_time").alias("latest_time"))
+    latest = F.max("latest_time").alias("latest_time")
+    return tallies.read().groupBy("file_name").agg(*totals, latest)

@@ -7,7 +7,6 @@ Parquet table instead, and each batch recomputes from it just the searches that
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from searchrank.cluster import materialize
 from searchrank.functions.labels import has_outcome, relevance_label
 from searchrank.operators.metrics import ndcg_at_k
 from searchrank.operators.ordering import best_first
@@ -19,7 +18,9 @@ from searchrank.sources.tables import stream_table
 from searchrank.sources.versioned import AppendTable, KeyedTable
 from searchrank.streaming.batches import FILES_PER_BATCH, process_available
 
-_TRIAL_NDCG = struct(trial=STRING, srch_id=BIGINT, row_count=BIGINT, scored_rows=BIGINT, ndcg=DOUBLE)
+_TRIAL_NDCG = struct(
+    trial=STRING, srch_id=BIGINT, row_count=BIGINT, scored_rows=BIGINT, ndcg=DOUBLE
+)
 
 
 def touched_by(batch: DataFrame, stored: DataFrame) -> DataFrame:
@@ -57,7 +58,7 @@ def stream_search_outcomes(
     output_dir: str | None = None,
     files_per_batch: int = FILES_PER_BATCH,
 ) -> DataFrame:
-    """Keep each search's outcome and balancing class current while its rows arrive late or twice."""
+    """Keep each search's outcome and balancing class current as its rows arrive, late or twice."""
     output = Output(spark, output_dir)
     log = stream_table(spark, input_dir, "search_log", files_per_batch)
     rows = log.select(*ROW_KEYS, "date_time", "booking_bool", "click_bool")
@@ -75,7 +76,7 @@ def stream_search_outcomes(
 
 def _trial_ndcg(events: DataFrame) -> DataFrame:
     outcomes = events.where("trial IS NULL").select(*ROW_KEYS, "label")
-    rows = materialize(trial_rows(outcomes, events.where("trial IS NOT NULL")))
+    rows = trial_rows(outcomes, events.where("trial IS NOT NULL"))
     coverage = rows.groupBy(*TRIAL_SEARCH).agg(
         F.count("*").alias("row_count"), F.count("prediction").alias("scored_rows")
     )
@@ -88,7 +89,7 @@ def stream_trial_ndcg(
     output_dir: str | None = None,
     files_per_batch: int = FILES_PER_BATCH,
 ) -> DataFrame:
-    """Match a stream of predictions with a stream of outcomes, and keep each search's NDCG@5 current.
+    """Match streams of predictions and of outcomes, and keep each search's NDCG@5 current.
 
     Either stream may run ahead of the other by any amount.
     """

@@ -25,7 +25,7 @@ def _log_row(rng: random.Random, row_id: int, hotels: int) -> dict:
     row = {
         "row_id": row_id,
         "srch_id": HOT_SEARCH if rng.random() < 1 / 3 else BIG + 3 * rng.randrange(110),
-        "date_time": datetime(2024, 1, 1) + timedelta(days=rng.randrange(366), hours=rng.choice([0, 23])),
+        "date_time": datetime(2024, 1, 1) + timedelta(rng.randrange(366), rng.choice([0, 86_399])),
         "site_id": rng.randint(1, 4),
         "visitor_location_country_id": rng.randint(1, 3),
         "visitor_hist_starrating": rng.choice([None, 1.0, 5.0, round(rng.uniform(1, 5), 2)]),
@@ -39,7 +39,7 @@ def _log_row(rng: random.Random, row_id: int, hotels: int) -> dict:
         "prop_location_score2": rng.choice([None, rng.random()]),
         "prop_log_historical_price": rng.choice([0.0, -0.0, round(math.log(price), 2)]),
         "position": rng.choice([-1, 0, 1, 1, 2, 3, 5, 6, 10, 11, 400]),
-        "price_usd": rng.choice([price] * 30 + [0.0, -1.0, 50.0, 100.0, 500.0, 50_000.0, 50_000.01]),
+        "price_usd": rng.choice([price] * 30 + [0.0, -1.0, 50.0, 100.0, 500.0, 5e4, 50_000.01]),
         "promotion_flag": rng.randint(0, 1),
         "srch_destination_id": rng.randrange(30_000),
         "srch_length_of_stay": rng.randint(1, 9),
@@ -58,22 +58,31 @@ def _log_row(rng: random.Random, row_id: int, hotels: int) -> dict:
     }
     for field in SEARCH_LOG:
         if field.name not in _REQUIRED and rng.random() < 0.04:
-            row[field.name] = rng.choice([None, NAN, INF, -INF]) if field.dataType == DOUBLE else None
+            is_double = field.dataType == DOUBLE
+            row[field.name] = rng.choice([None, NAN, INF, -INF]) if is_double else None
     if row["price_usd"] == 50_000.01:
         row |= {"srch_booking_window": 2**31 - 1, "srch_children_count": 99}
-    return row | {"comp8_inv": None, "comp7_inv": 0.1 if row["comp6_inv"] is not None else rng.random()}
+    constant_beside_comp6 = 0.1 if row["comp6_inv"] is not None else rng.random()
+    return row | {"comp7_inv": constant_beside_comp6, "comp8_inv": None}
 
 
 def csv_line(row: dict, null: str = "NULL") -> str:
-    return ",".join(null if row.get(name) is None else str(row[name]) for name in SEARCH_LOG.names[1:])
+    values = (row.get(name) for name in SEARCH_LOG.names[1:])
+    return ",".join(null if value is None else str(value) for value in values)
 
 
 def _log_lines(rng: random.Random, old: list[dict]) -> list[str]:
     rows = [_log_row(rng, 0, hotels=90) for _ in range(150)] + rng.sample(old, 30)
-    lines = [csv_line(row, rng.choice(["NULL", "", "nan"])) + rng.choice(["", "\r"]) for row in rows]
+    nulls, endings = ["NULL", "", "nan"], ["", "\r"]
+    lines = [csv_line(row, rng.choice(nulls)) + rng.choice(endings) for row in rows]
     spoiled = {
         "srch_id": ["", "1.0", "9223372036854775808", "9223372036854775807", "007", "Srch_id"],
-        "date_time": ["2025-02-29 10:00:00", "2024-02-29 23:59:59", "2025-01-01 24:00:00", "2025-1-1"],
+        "date_time": [
+            "2025-02-29 10:00:00",
+            "2024-02-29 23:59:59",
+            "2025-01-01 24:00:00",
+            "2025-1-1",
+        ],
         "prop_starrating": ["2147483648", "-2147483648", "+3", " 3", "３", "inf", "null"],
         "price_usd": ["1e999", "1E+3", ".5", "5.", "1,5", "Infinity", "NaN", "1d", "12\n", '"12"'],
         "booking_bool": ["nan", "1\r\r", "yes"],
@@ -106,13 +115,15 @@ def _ranking_lines(rng: random.Random) -> list[str]:
 
 
 def _score_lines(rng: random.Random, count: int) -> list[str]:
-    odd = ["", "# note", " 0.5 \r", "1e-3 # note", "-0.000000", "0", "inf", "-inf", "nan", "***", "1e999"]
+    odd = ["", "# note", " 0.5 \r", "1e-3 # note", "-0.000000", "0"]
+    odd += ["inf", "-inf", "nan", "***", "1e999"]
     return [rng.choice([f"{rng.random():.1f}"] * 3 + [rng.choice(odd)]) for _ in range(count)]
 
 
 def _trial_scores(rng: random.Random, log: list[dict]) -> list[dict]:
+    awkward = [None, NAN, INF, 0.0, -0.0, 1.0]
     scores = [
-        row | {"trial": trial, "prediction": rng.choice([None, NAN, INF, 0.0, -0.0, 1.0, rng.random()])}
+        row | {"trial": trial, "prediction": rng.choice([*awkward, rng.random()])}
         for trial, size in (("linear", 500), ("Linear", 40), ("forêt", 200))
         for row in rng.choices(log, k=size)
     ]
@@ -134,7 +145,8 @@ def _ranker_nodes(rng: random.Random, trees: int) -> list[dict]:
         else:
             node |= {"feature_index": rng.choice([4, 7, 11, 13, 20, 22, 25]), "leaf_value": 0.0}
             node |= {"threshold": rng.choice([0.0, 0.5, 1.0]), "gain": float(rng.randrange(9))}
-            node |= {"left_id": grow(tree_no, rng.randrange(depth)), "right_id": grow(tree_no, depth - 1)}
+            node["left_id"] = grow(tree_no, rng.randrange(depth))
+            node["right_id"] = grow(tree_no, depth - 1)
         nodes.append(node)
         return node_id
 
@@ -147,8 +159,9 @@ def write_odd_tables(folder: Path) -> None:
     rng = random.Random(7)
 
     def with_gaps(lines: list[str]) -> list[dict]:
+        names = ["a.csv", "A.csv", "ü.csv"]
         return [
-            {"line_no": BIG + 5 * no, "file_name": ["a.csv", "A.csv", "ü.csv"][no // 80 % 3], "line_text": line}
+            {"line_no": BIG + 5 * no, "file_name": names[no // 80 % 3], "line_text": line}
             for no, line in enumerate(lines)
         ]
 
@@ -161,7 +174,9 @@ def write_odd_tables(folder: Path) -> None:
         "score_lines": with_gaps(_score_lines(rng, 400)),
         "trial_scores": _trial_scores(rng, log),
         "ranker_nodes": _ranker_nodes(rng, trees=36),
-        "feature_names": [{"feature_index": i, "feature_name": n} for i, n in enumerate(FEATURES, 1)],
+        "feature_names": [
+            {"feature_index": no, "feature_name": name} for no, name in enumerate(FEATURES, 1)
+        ],
     }
     for name, records in tables.items():
         write_table(folder, name, rng.sample(records, len(records)))

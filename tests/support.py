@@ -36,7 +36,8 @@ def assert_same_rows(actual: DataFrame | pa.Table, expected: DataFrame | pa.Tabl
     assert actual.num_rows == expected.num_rows
     scalars = [field for field in actual.schema if not pa.types.is_list(field.type)]
     scalars.sort(key=lambda field: pa.types.is_floating(field.type))
-    actual, expected = (t.sort_by([(f.name, "ascending") for f in scalars]) for t in (actual, expected))
+    order = [(field.name, "ascending") for field in scalars]
+    actual, expected = actual.sort_by(order), expected.sort_by(order)
 
     for name in actual.column_names:
         found, wanted = (table[name].combine_chunks() for table in (actual, expected))
@@ -62,12 +63,12 @@ def write_table(folder: Path, name: str, records: Iterable[Mapping]) -> None:
     pq.write_table(as_table(name, records), folder / f"{name}.parquet")
 
 
-def numbered(lines: Sequence[str], **constants: object) -> list[dict]:
-    return [{"line_no": no, "line_text": line, **constants} for no, line in enumerate(lines, 1)]
+def numbered(lines: Sequence[str]) -> list[dict]:
+    return [{"line_no": no, "line_text": line} for no, line in enumerate(lines, 1)]
 
 
 def written_lines(folder: Path, header: str | None = None) -> list[str]:
-    """The lines of all part files in order of name, after checking and dropping each one's header."""
+    """The lines of all part files in order of name, without the ``header`` that each must have."""
     lines = []
     for part in sorted(folder.glob("part-*")):
         content = part.read_bytes().decode().split("\n")[:-1]
@@ -82,7 +83,7 @@ def written_report(output: Path, name: str) -> dict:
 
 
 def assert_submission(output: Path, ranked: pd.DataFrame) -> None:
-    """``ranked`` counts each search best first, and the written submission lists it in that order."""
+    """``ranked`` counts each search best first, and the written submission has that order."""
     ordered = ranked.sort_values(
         ["srch_id", "prediction", "prop_id", "row_id"], ascending=[True, False, True, True]
     )

@@ -17,7 +17,8 @@ def test_every_job_is_listed_with_its_purpose(capsys):
 
 
 def test_settings_change_only_what_is_named():
-    arguments = job_arguments(JOBS["train_and_rank"], "out", {"max_trees": "7", "staggered": "false"})
+    assigned = {"max_trees": "7", "staggered": "false"}
+    arguments = job_arguments(JOBS["train_and_rank"], "out", assigned)
     settings = arguments.pop("settings")
     assert arguments == {"output_dir": "out"}
     assert (settings.max_trees, settings.staggered) == (7, False)
@@ -50,8 +51,8 @@ def test_from_csv_files_to_a_submission(spark, tiny_dir, tmp_path):
     job = ["run", "raw_logs_to_submission", "--input", tables, "--output", str(output)]
     main([*job, "--set", "max_trees=3", "--save", str(tmp_path / "ranked")])
     submitted = written_lines(output / "submission.csv", header="srch_id,prop_id")
-    expected = sql_frame(tiny_dir, f"SELECT srch_id || ',' || prop_id AS line FROM ({SCORING_TABLE})")
-    assert sorted(submitted) == sorted(expected.line)
+    expected = sql_frame(tiny_dir, SCORING_TABLE).itertuples()
+    assert sorted(submitted) == sorted(f"{row.srch_id},{row.prop_id}" for row in expected)
     assert spark.read.parquet(str(tmp_path / "ranked")).count() > len(submitted)
     with pytest.raises(ValueError, match="stages of another run"):
         main([*job, "--set", "max_trees=4"])

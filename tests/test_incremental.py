@@ -17,6 +17,8 @@ from searchrank.sources.versioned import AppendTable, KeyedTable
 from tests.support import assert_same_rows, run_sql
 from tests.test_jobs_against_sql import STATED_RESULTS
 
+STOPPED = "stopped on purpose"
+
 STREAMED_TABLES = {
     streaming.stream_log_ingest: ["log_lines"],
     streaming.stream_hotel_rates: ["search_log"],
@@ -43,13 +45,13 @@ def fail_around_write(monkeypatch, batch: int, after_writing: bool) -> None:
         if number != batch or after_writing:
             append(table, number, rows)
         if number == batch:
-            raise RuntimeError("stopped on purpose")
+            raise RuntimeError(STOPPED)
 
     monkeypatch.setattr(AppendTable, "append", failing)
 
 
-@pytest.mark.parametrize("job", STREAMED_TABLES, ids=lambda job: job.__name__)
-def test_a_stream_survives_stops_before_and_after_a_write(spark, odd_dir, tmp_path, monkeypatch, job):
+@pytest.mark.parametrize("job", STREAMED_TABLES)
+def test_a_stream_survives_stops_around_a_write(spark, odd_dir, tmp_path, monkeypatch, job):
     folder, output = tmp_path / "in", tmp_path / "out"
     tables = inbox(odd_dir, folder, STREAMED_TABLES[job])
     monkeypatch.setattr(KeyedTable, "SNAPSHOT_EVERY", 2)
@@ -62,7 +64,7 @@ def test_a_stream_survives_stops_before_and_after_a_write(spark, odd_dir, tmp_pa
     deliver(0)
     for batch, after_writing in ((1, True), (2, False)):
         deliver(batch)
-        with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="on purpose"):
+        with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match=STOPPED):
             fail_around_write(patch, batch, after_writing)
             job(spark, str(folder), str(output), files_per_batch=1)
     deliver(3)
@@ -71,7 +73,10 @@ def test_a_stream_survives_stops_before_and_after_a_write(spark, odd_dir, tmp_pa
     assert_same_rows(job(spark, str(folder), str(output), files_per_batch=1), expected)
     assert_same_rows(job(spark, str(folder), str(output)), expected)
     if job is streaming.stream_log_ingest:
-        stored = {"delivered_log": ingest_sql.DELIVERED_LOG, "log_quarantine": ingest_sql.REJECTED_LOG_LINES}
+        stored = {
+            "delivered_log": ingest_sql.DELIVERED_LOG,
+            "log_quarantine": ingest_sql.REJECTED_LOG_LINES,
+        }
         for name, sql in stored.items():
             table = spark.read.parquet(str(output / name)).drop("batch")
             assert_same_rows(table, run_sql(odd_dir, sql))
@@ -88,7 +93,7 @@ def test_either_trial_stream_may_run_ahead(spark, odd_dir, tmp_path, as_if_large
     assert_same_rows(results[1], run_sql(odd_dir, STATED_RESULTS[job]))
 
 
-@pytest.mark.parametrize("job", [merges.hotel_rates_merge, merges.log_upsert], ids=lambda job: job.__name__)
+@pytest.mark.parametrize("job", [merges.hotel_rates_merge, merges.log_upsert])
 def test_files_merge_once_in_any_order(spark, odd_dir, tmp_path, monkeypatch, job):
     monkeypatch.setattr(KeyedTable, "SNAPSHOT_EVERY", 2)
     folder, output = tmp_path / "in", tmp_path / "out"

@@ -18,7 +18,9 @@ from searchrank.plans.saved_ranker_sql import FEATURE_IMPORTANCES
 from tests import brute_force
 from tests.support import assert_same_rows, run_sql, written_report
 
-ROW_SCHEMA = "row_id bigint, srch_id bigint, prop_id bigint, side string, label int, features array<double>"
+ROW_SCHEMA = (
+    "row_id bigint, srch_id bigint, prop_id bigint, side string, label int, features array<double>"
+)
 SMALL = LambdaMART(max_trees=12, max_leaves=6, min_leaf_rows=8, patience=12)
 
 
@@ -29,7 +31,7 @@ class Stopped(Exception):
 def built_rows() -> list[tuple]:
     """Searches of 1 to 9 rows and a huge one on each side. Only the first two features matter."""
     rng, rows = random.Random(3), []
-    searches = [(no, rng.randint(1, 9), "valid" if no % 4 == 0 else "train") for no in range(-80, 120)]
+    searches = [(no, rng.randint(1, 9), "train" if no % 4 else "valid") for no in range(-80, 120)]
     for search, size, side in [*searches, (2**50, 500, "train"), (2**50, 400, "valid")]:
         for _ in range(size):
             features = [rng.random(), float(rng.randint(0, 3)), rng.gauss(0, 1e9), 7.0]
@@ -80,7 +82,8 @@ def assert_leaf_limits(trees, train, max_leaves: int, min_rows: int) -> None:
 
 def test_history_and_leaf_limits_match_brute_force(spark, rows, fitted):
     trees = brute_force.saved_trees(fitted.ensemble.to_table(spark).toArrow().to_pylist())
-    train, valid = (rows.where(rows.side == side).toArrow().to_pylist() for side in ("train", "valid"))
+    train = rows.where("side = 'train'").toArrow().to_pylist()
+    valid = rows.where("side = 'valid'").toArrow().to_pylist()
     assert list(fitted.history) == list(range(1, 13))
     for count, measured in fitted.history.items():
         scores = brute_force.predictions(trees[:count], valid)
@@ -91,7 +94,8 @@ def test_history_and_leaf_limits_match_brute_force(spark, rows, fitted):
 def test_predictions_match_brute_force_and_rank_well(spark, rows, fitted):
     trees = brute_force.saved_trees(fitted.ensemble.to_table(spark).toArrow().to_pylist())
     scored = fitted.ensemble.transform(rows.where("side = 'valid'")).toArrow().to_pylist()
-    assert {row["row_id"]: row["prediction"] for row in scored} == brute_force.predictions(trees, scored)
+    predicted = {row["row_id"]: row["prediction"] for row in scored}
+    assert predicted == brute_force.predictions(trees, scored)
     assert brute_force.lift_over_random(scored) > 0.2
 
 
@@ -122,7 +126,12 @@ def test_a_stopped_run_resumes_to_the_same_model(rows, fitted, tmp_path, monkeyp
         SMALL.fit(rows, progress_dir=str(tmp_path))
 
     passes, total = [], dataset.BoostingData.total
-    monkeypatch.setattr(dataset.BoostingData, "total", lambda *args: passes.append(1) or total(*args))
+
+    def counted_total(data, measure):
+        passes.append(measure)
+        return total(data, measure)
+
+    monkeypatch.setattr(dataset.BoostingData, "total", counted_total)
     assert SMALL.fit(rows, progress_dir=str(tmp_path)) == fitted
     assert len(passes) < SMALL.max_trees
 
@@ -150,7 +159,9 @@ def test_too_few_rows_to_split_give_single_leaves(rows):
     assert [len(tree.nodes) for tree in result.ensemble.trees] == [1, 1]
 
 
-@pytest.mark.parametrize("features", [[1.0], [1.0, float("nan"), 1.0, 1.0], [1.0, None, 1.0, 1.0], None])
+@pytest.mark.parametrize(
+    "features", [[1.0], [1.0, float("nan"), 1.0, 1.0], [1.0, None, 1.0, 1.0], None]
+)
 def test_unusable_features_are_refused(spark, rows, features):
     spoiled = small_table(spark, [(-1, 1, 1, "train", 0, features)], ROW_SCHEMA)
     with pytest.raises(ValueError, match="finite features"):
@@ -183,7 +194,8 @@ def assert_refit_matches_brute_force(spark, folder, output):
             inside = members[leaf["node_id"]]
             total = sum(weight[row_id] for row_id in inside)
             value = 0.02 * sum(gradient[row_id] for row_id in inside) / total if total else 0.0
-            expected[leaf["node_id"]] = (leaf["tree_no"], len(inside), pytest.approx(value, abs=1e-10))
+            close_to_value = pytest.approx(value, abs=1e-10)
+            expected[leaf["node_id"]] = (leaf["tree_no"], len(inside), close_to_value)
             scores |= {row_id: scores[row_id] + value for row_id in inside}
 
     leaves = saved_ranker.ranker_leaf_refit(spark, folder, str(output))
@@ -221,14 +233,15 @@ def test_ranker_fit_stops_in_time_and_beats_a_random_order(spark, small_dir, tmp
     assert (report["model_ndcg"], report["random_ndcg"]) == (history[-1], pytest.approx(baseline))
 
 
-def test_ranker_resume_keeps_the_saved_trees_and_survives_a_stop(spark, small_dir, tmp_path, monkeypatch):
+def test_resume_keeps_the_saved_trees_and_survives_a_stop(spark, small_dir, tmp_path, monkeypatch):
     unbroken = training.ranker_resume(spark, small_dir)
     assert_same_rows(unbroken.where("tree_no <= 100"), run_sql(small_dir, "FROM ranker_nodes"))
 
     trees, sides = brute_force.saved_trees(unbroken.toArrow().to_pylist()), sided_records(small_dir)
 
     def quality(side: str, count: int) -> float:
-        return brute_force.mean_ndcg(sides[side], brute_force.predictions(trees[:count], sides[side]))
+        scores = brute_force.predictions(trees[:count], sides[side])
+        return brute_force.mean_ndcg(sides[side], scores)
 
     assert quality("train", len(trees)) > quality("train", 100)
     history = [quality("valid", count) for count in range(100, len(trees) + 1)]

@@ -14,7 +14,13 @@ from pyspark.sql import functions as F
 
 from searchrank.operators import profiling
 from searchrank.operators.metrics import ndcg_at_k, ndcg_random_baseline, r2_score
-from searchrank.operators.ordering import best_first, number_rows, number_runs, rank_within_group, top_k
+from searchrank.operators.ordering import (
+    best_first,
+    number_rows,
+    number_runs,
+    rank_within_group,
+    top_k,
+)
 from searchrank.operators.quantiles import quantiles
 from searchrank.operators.reshape import small_table
 from searchrank.operators.skew import find_hot_keys, fits_broadcast, lookup_join
@@ -22,6 +28,7 @@ from tests import brute_force
 from tests.support import assert_same_rows, physical_plan, session_settings
 
 PROBABILITIES = [0.0, 0.1, 0.25, 0.5, 0.75, 0.999, 1.0]
+ANY_VALUE = st.none() | st.floats(width=32) | st.sampled_from([0.0, -0.0, 1.0, 1.0001])
 
 
 @pytest.fixture
@@ -43,7 +50,8 @@ def largest_partition_share(rows) -> float:
 @pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
 def test_a_salted_join_equals_a_plain_one(spark, skewed, as_if_large, how):
     lookup = spark.range(600).selectExpr("id % 300 AS srch_id", "id AS extra")
-    assert_same_rows(lookup_join(skewed, lookup, ["srch_id"], how), skewed.join(lookup, "srch_id", how))
+    salted = lookup_join(skewed, lookup, ["srch_id"], how)
+    assert_same_rows(salted, skewed.join(lookup, "srch_id", how))
 
 
 def test_a_salted_join_spreads_the_hot_key(spark, skewed, as_if_large):
@@ -58,12 +66,14 @@ def test_only_a_lookup_of_measured_small_size_is_broadcast(spark, skewed):
         assert fits_broadcast(spark.range(100))
         assert not fits_broadcast(spark.range(1000))
         assert not fits_broadcast(spark.range(2).selectExpr("repeat('x', 6000) AS text"))
-        assert "Broadcast" in physical_plan(lookup_join(skewed, spark.range(9).toDF("srch_id"), ["srch_id"]))
-        assert "Broadcast" not in physical_plan(lookup_join(skewed, spark.range(9000).toDF("srch_id"), ["srch_id"]))
+        small, large = (spark.range(size).toDF("srch_id") for size in (9, 9000))
+        assert "Broadcast" in physical_plan(lookup_join(skewed, small, ["srch_id"]))
+        assert "Broadcast" not in physical_plan(lookup_join(skewed, large, ["srch_id"]))
 
 
 def test_ranks_of_a_hot_group_equal_a_window_but_are_spread(skewed, as_if_large):
-    plain = skewed.withColumn("rank_no", F.row_number().over(Window.partitionBy("srch_id").orderBy(*best_first())))
+    window = Window.partitionBy("srch_id").orderBy(*best_first())
+    plain = skewed.withColumn("rank_no", F.row_number().over(window))
     ranked = rank_within_group(skewed, ["srch_id"], best_first())
     assert_same_rows(ranked, plain)
     assert largest_partition_share(ranked.where("rank_no > 0")) < 0.25
@@ -76,27 +86,32 @@ def test_top_k_is_cut_before_the_shuffle(skewed):
 
 
 def test_rows_are_numbered_across_partitions(spark, as_if_large):
-    keys = [-(2**63), 2**63 - 1, *random.Random(1).sample(range(-(10**12), 10**12), 500), *range(300)]
+    sparse = random.Random(1).sample(range(-(10**12), 10**12), 500)
+    keys = [-(2**63), 2**63 - 1, *sparse, *range(300)]
     numbered = number_rows(small_table(spark, zip(keys), "key bigint"), ["key"], "place")
-    assert [tuple(row) for row in numbered.collect()] == [(key, no) for no, key in enumerate(sorted(keys), 1)]
+    assert [(row.place, row.key) for row in numbered.collect()] == list(enumerate(sorted(keys), 1))
     assert largest_partition_share(numbered) < 0.25
     assert number_rows(spark.range(0), ["id"], "place").isEmpty()
 
 
-@pytest.mark.parametrize("keys", [[], [5], [5] * 400, [1, 2] * 200, [1] * 10 + [2] * 350 + [1] * 30 + [3]])
+@pytest.mark.parametrize(
+    "keys", [[], [5], [5] * 400, [1, 2] * 200, [1] * 10 + [2] * 350 + [1] * 30 + [3]]
+)
 def test_runs_are_numbered_across_partitions(spark, as_if_large, keys):
     rows = small_table(spark, enumerate(keys), "place int, key bigint").repartition(3)
     expected = [no for no, (_, run) in enumerate(groupby(keys), 1) for _ in run]
-    assert [row.run_no for row in number_runs(rows, ["place"], "key", "run_no").collect()] == expected
+    numbered = number_runs(rows, ["place"], "key", "run_no")
+    assert [row.run_no for row in numbered.collect()] == expected
 
 
 @settings(max_examples=12, deadline=None, database=None, derandomize=True)
-@given(st.lists(st.none() | st.floats(width=32) | st.sampled_from([0.0, -0.0, 1.0, 1.0001]), max_size=60))
+@given(st.lists(ANY_VALUE, max_size=60))
 def test_quantiles_of_any_values_match_numpy(spark, values):
     finite = [value for value in values if value is not None and math.isfinite(value)]
     count, found = quantiles(small_table(spark, zip(values), "x double"), {"x": PROBABILITIES})["x"]
     assert count == len(finite)
-    assert found == (pytest.approx(np.quantile(finite, PROBABILITIES).tolist()) if finite else [None] * 7)
+    expected = np.quantile(finite, PROBABILITIES).tolist() if finite else [None] * 7
+    assert found == pytest.approx(expected)
 
 
 def test_quantiles_stay_exact_where_values_crowd(spark):
@@ -132,7 +147,8 @@ def test_correlations_use_the_rows_that_each_pair_shares(spark, as_if_large):
 
 
 def test_only_the_last_bin_includes_its_upper_edge(spark):
-    prices = small_table(spark, zip([-1.0, 0.0, 50.0, 500.0, 501.0, math.nan, None]), "price double")
+    values = [-1.0, 0.0, 50.0, 500.0, 501.0, math.nan, None]
+    prices = small_table(spark, zip(values), "price double")
     bins = profiling.histogram(prices, "price", profiling.even_edges(0, 500)).collect()
     assert [row.row_count for row in bins] == [1, 1, 0, 0, 0, 0, 0, 0, 0, 1]
 
@@ -140,15 +156,20 @@ def test_only_the_last_bin_includes_its_upper_edge(spark):
 @pytest.mark.parametrize("k", [1, 5, 10])
 def test_ndcg_and_its_mean_over_all_orders(spark, k):
     searches = [[0, 5, 1], [0, 0], [1], [1, 0, 0, 0, 0, 5, 5]]
-    records = [(no, place, label) for no, labels in enumerate(searches) for place, label in enumerate(labels)]
+    by_id = dict(enumerate(searches)).items()
+    records = [(no, place, label) for no, labels in by_id for place, label in enumerate(labels)]
     rows = small_table(spark, records, "srch_id int, place int, label int")
-    shown = [brute_force.ndcg(labels, k) for labels in searches]
-    shuffled = [np.mean([brute_force.ndcg(order, k) for order in permutations(labels)]) for labels in searches]
-    assert dict(ndcg_at_k(rows, ["place"], k=k).collect()) == pytest.approx(dict(enumerate(shown)))
-    assert dict(ndcg_random_baseline(rows, k=k).collect()) == pytest.approx(dict(enumerate(shuffled)))
+    shown = {no: brute_force.ndcg(labels, k) for no, labels in by_id}
+    shuffled = {
+        no: np.mean([brute_force.ndcg(order, k) for order in permutations(labels)])
+        for no, labels in by_id
+    }
+    assert dict(ndcg_at_k(rows, ["place"], k=k).collect()) == pytest.approx(shown)
+    assert dict(ndcg_random_baseline(rows, k=k).collect()) == pytest.approx(shuffled)
 
 
 def test_r2_may_be_negative_and_is_null_for_constant_labels(spark):
     records = [("bad", 0, 5.0), ("bad", 1, -5.0), ("flat", 1, 0.0), ("flat", 1, 2.0)]
     rows = small_table(spark, records, "model string, label int, prediction double")
-    assert dict(r2_score(rows, ["model"]).drop("row_count").collect()) == {"bad": -121.0, "flat": None}
+    scores = r2_score(rows, ["model"]).select("model", "r2")
+    assert dict(scores.collect()) == {"bad": -121.0, "flat": None}

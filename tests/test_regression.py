@@ -26,7 +26,7 @@ def assert_is_minimum(x, y, weights, intercept, settings: ElasticNet) -> None:
     residual = y - x @ weights - intercept
     lasso, ridge = settings.alpha * settings.l1_ratio, settings.alpha * (1 - settings.l1_ratio)
     slope = (x - x.mean(axis=0)).T @ residual / len(y) - ridge * weights
-    unexplained = np.where(weights == 0, np.abs(slope) - lasso, np.abs(slope - lasso * np.sign(weights)))
+    unexplained = np.where(weights == 0, abs(slope) - lasso, abs(slope - lasso * np.sign(weights)))
     assert abs(residual.mean()) < 1e-9
     assert (unexplained < 1e-9 * (1 + x.std(axis=0))).all()
 
@@ -35,7 +35,8 @@ def minimiser(table, settings: ElasticNet):
     """A predictor from NumPy's own moments, proven to minimise the objective on ``table``."""
     x, y = design(table), table.score.to_numpy(float)
     both = np.column_stack([x, y])
-    model = settings.solve(RegressionSummary(FEATURES, len(y), both.mean(axis=0), np.cov(both.T, ddof=0)))
+    summary = RegressionSummary(FEATURES, len(y), both.mean(axis=0), np.cov(both.T, ddof=0))
+    model = settings.solve(summary)
     weights = np.array(list(model.weights.values()))
     assert_is_minimum(x, y, weights, model.intercept, settings)
     return lambda rows: design(rows) @ weights + model.intercept
@@ -52,13 +53,16 @@ def split_table(spark, folder):
     return sql_frame(folder, TRAINING_TABLE).merge(sides).sort_values("row_id", ignore_index=True)
 
 
-@pytest.mark.parametrize("settings", [ElasticNet(), ElasticNet(0.3, 0.7), ElasticNet(50, 1), ElasticNet(1, 0)])
+@pytest.mark.parametrize(
+    "settings", [ElasticNet(), ElasticNet(0.3, 0.7), ElasticNet(50, 1), ElasticNet(1, 0)]
+)
 def test_elastic_net_is_the_best_of_all_sign_patterns(spark, settings):
     rng = np.random.default_rng(0)
     x = rng.normal(size=(200, 4)) * [1, 1000, 0.01, 0]
     x = np.column_stack([x, x[:, 0] + x[:, 2] + rng.normal(0, 1e-4, 200)])
     y = x[:, 0] - x[:, 1] / 500 + rng.normal(size=200)
-    table = small_table(spark, np.column_stack([x, y]).tolist(), ", ".join(f"{n} double" for n in "abcdey"))
+    schema = ", ".join(f"{name} double" for name in "abcdey")
+    table = small_table(spark, np.column_stack([x, y]).tolist(), schema)
     model = settings.fit(table.repartition(3), list("abcde"), "y")
 
     lasso, ridge = settings.alpha * settings.l1_ratio, settings.alpha * (1 - settings.l1_ratio)
@@ -69,7 +73,8 @@ def test_elastic_net_is_the_best_of_all_sign_patterns(spark, settings):
 
     def stationary(signs):
         used = x * np.abs(signs)
-        return np.linalg.pinv(used.T @ used / 200 + ridge * np.eye(5)) @ (used.T @ y / 200 - lasso * signs)
+        curvature = used.T @ used / 200 + ridge * np.eye(5)
+        return np.linalg.pinv(curvature) @ (used.T @ y / 200 - lasso * signs)
 
     best = min(objective(stationary(np.array(signs))) for signs in product((-1, 0, 1), repeat=5))
     assert objective(np.array(list(model.weights.values()))) == pytest.approx(best, rel=1e-9)
@@ -86,7 +91,8 @@ def test_weights_minimise_the_objective(spark, folder):
     table = sql_frame(folder, TRAINING_TABLE)
     assert list(terms) == [*FEATURES, "intercept"]
     weights = np.array([terms[name] for name in FEATURES])
-    assert_is_minimum(design(table), table.score.to_numpy(), weights, terms["intercept"], ElasticNet())
+    labels = table.score.to_numpy()
+    assert_is_minimum(design(table), labels, weights, terms["intercept"], ElasticNet())
 
 
 def test_holdout_is_fitted_on_the_training_side(spark, folder, split_table):
@@ -111,7 +117,8 @@ def test_sweep_scores_every_strength_on_both_sides(spark, folder, split_table):
 
 
 def test_submission_ranks_by_the_model_of_the_whole_table(spark, folder, tmp_path):
-    result = submissions.elastic_net_submission(spark, folder, str(tmp_path)).orderBy("row_id").toPandas()
+    ranked = submissions.elastic_net_submission(spark, folder, str(tmp_path))
+    result = ranked.orderBy("row_id").toPandas()
     scoring = sql_frame(folder, SCORING_TABLE).sort_values("row_id")
     predict = minimiser(sql_frame(folder, TRAINING_TABLE), ElasticNet())
     assert result.row_id.tolist() == scoring.row_id.tolist()

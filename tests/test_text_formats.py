@@ -43,7 +43,7 @@ def test_log_lines_get_the_first_reason_that_applies(spark):
     # The corrupted lines are made up for this test.
     verdicts = {
         csv_line(COMPLETE): ("good", None),
-        csv_line(COMPLETE | {"price_usd": "-inf", "site_id": "nan"}, null="") + "\r": ("good", None),
+        csv_line(COMPLETE | {"price_usd": "-inf", "site_id": "nan"}, "") + "\r": ("good", None),
         "\r": ("skipped", None),
         "srch_id,anything": ("skipped", None),
         csv_line(COMPLETE) + ",": ("field_count", None),
@@ -55,7 +55,7 @@ def test_log_lines_get_the_first_reason_that_applies(spark):
         csv_line(COMPLETE | {"booking_bool": "0\n"}): ("bad_value", "booking_bool"),
         csv_line(COMPLETE | {"prop_id": None, "click_bool": None}): ("missing_required", "prop_id"),
     }
-    lines = spark.createDataFrame(as_table("log_lines", numbered(list(verdicts), file_name="a.csv")))
+    lines = spark.createDataFrame(as_table("log_lines", numbered(list(verdicts))))
     judged = log_text.judge_lines(lines).select("line_text", "status", "column_name").collect()
     assert {line: (status, column) for line, status, column in judged} == verdicts
 
@@ -113,16 +113,19 @@ def test_broken_lines_are_quarantined(spark, odd_dir, tmp_path):
 def test_split_files_keep_the_lines_and_their_order(spark, odd_dir, tmp_path, as_if_large):
     rows = ingest.ranking_text_split(spark, odd_dir, str(tmp_path)).orderBy("line_no").collect()
     for side in ("train", "valid"):
-        assert written_lines(tmp_path / f"{side}.txt") == [row.line_text for row in rows if row.side == side]
+        expected = [row.line_text for row in rows if row.side == side]
+        assert written_lines(tmp_path / f"{side}.txt") == expected
 
 
 def test_training_text(spark, odd_dir, tmp_path, as_if_large):
     result = exports.train_text_export(spark, odd_dir, str(tmp_path))
-    expected = f"SELECT row_id, srch_id, score AS label, {FEATURE_LIST} AS features FROM ({TRAINING_TABLE})"
+    expected = f"""SELECT row_id, srch_id, score AS label, {FEATURE_LIST} AS features
+        FROM ({TRAINING_TABLE})"""
     assert_same_rows(result.drop("line_text"), run_sql(odd_dir, expected))
     rows = result.orderBy("srch_id", "row_id").collect()
     assert written_lines(tmp_path / "train_records.txt") == [row.line_text for row in rows]
-    assert all(parse_record(row.line_text) == (row.label, row.srch_id, row.features) for row in rows)
+    for row in rows:
+        assert parse_record(row.line_text) == (row.label, row.srch_id, row.features)
 
 
 def test_position_label_text(spark, odd_dir, tmp_path, as_if_large):
@@ -137,7 +140,8 @@ def test_position_label_text(spark, odd_dir, tmp_path, as_if_large):
     lines = written_lines(tmp_path / "position_records.txt")
     assert lines == [row.line_text for row in result.orderBy("srch_id", "row_id").collect()]
     for line, row in zip(lines, expected.to_pylist()):
-        assert parse_record(line) == (row["new_score"], row["srch_id"], pytest.approx(row["features"]))
+        values = pytest.approx(row["features"])
+        assert parse_record(line) == (row["new_score"], row["srch_id"], values)
 
 
 def test_scoring_text(spark, odd_dir, tmp_path, as_if_large):
@@ -163,7 +167,8 @@ def test_predictions_are_written_in_row_order(spark, odd_dir, tmp_path, as_if_la
 
 def test_the_training_csv_reads_the_same_in_another_engine(spark, odd_dir, tmp_path):
     stored = features.train_features(spark, odd_dir, str(tmp_path))
-    elsewhere = f"FROM read_csv('{tmp_path}/train_features.csv/*.csv', header=true, columns={dict(stored.dtypes)})"
+    parts = f"{tmp_path}/train_features.csv/*.csv"
+    elsewhere = f"FROM read_csv('{parts}', header=true, columns={dict(stored.dtypes)})"
     assert_same_rows(run_sql(odd_dir, elsewhere), run_sql(odd_dir, TRAINING_TABLE))
 
 
@@ -174,7 +179,8 @@ def test_csv_round_trips_special_values_and_never_overwrites(spark, tmp_path):
         (3, math.inf, datetime(1500, 1, 1)),
         (2**63 - 1, None, None),
     ]
-    rows, path = small_table(spark, records, "id bigint, x double, at timestamp_ntz"), str(tmp_path / "t.csv")
+    rows = small_table(spark, records, "id bigint, x double, at timestamp_ntz")
+    path = str(tmp_path / "table.csv")
     assert_same_rows(csv_sink(rows, path), rows)
     with pytest.raises(FileExistsError):
         csv_sink(rows.limit(1), path)
@@ -195,9 +201,11 @@ def test_lines_are_numbered_in_file_order_across_splits_and_files(spark, tmp_pat
     for name, lines in contents.items():
         (tmp_path / name).write_bytes("".join(f"{line}\n" for line in lines).encode())
     (tmp_path / "c.txt.gz").write_bytes(gzip.compress(b"last\n"))
-    with session_settings(spark, {"spark.sql.files.maxPartitionBytes": "4096", "spark.sql.files.openCostInBytes": "0"}):
+    splits = {"spark.sql.files.maxPartitionBytes": "4096", "spark.sql.files.openCostInBytes": "0"}
+    with session_settings(spark, splits):
         found = read_lines(spark, str(tmp_path)).collect()
-    expected = [(name, line) for name, lines in (contents | {"c.txt.gz": ["last"]}).items() for line in lines]
+    contents["c.txt.gz"] = ["last"]
+    expected = [(name, line) for name, lines in contents.items() for line in lines]
     assert [tuple(row) for row in found] == [(no, *line) for no, line in enumerate(expected, 1)]
 
 
