@@ -40,10 +40,10 @@ def number_rows(rows: DataFrame, order: Order, name: str) -> DataFrame:
     return _add_offsets(ranged, name, offsets)
 
 
-def number_runs(rows: DataFrame, order: Order, key: str, name: str) -> DataFrame:
-    """Count from 1 the stretches of rows that, in ``order``, share a non-null ``key``.
+def number_runs(ordered: DataFrame, key: str, name: str) -> DataFrame:
+    """Count from 1 the stretches of consecutive rows that share a non-null ``key``.
 
-    The result is in that order. A run may span any number of partitions.
+    The rows must have been sorted by ``orderBy``, and stay so. A run may span many partitions.
     """
 
     def count_runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -55,12 +55,9 @@ def number_runs(rows: DataFrame, order: Order, key: str, name: str) -> DataFrame
             last_key, last_run = keys[-1], runs[-1]
             yield batch.append_column(name, pa.array(runs))
 
-    schema = rows.withColumn(name, F.lit(None).cast("bigint")).schema
-    ranged = materialize(
-        rows.orderBy(*order)
-        .mapInArrow(count_runs, schema)
-        .withColumn(_RANGE, F.spark_partition_id())
-    )
+    schema = ordered.withColumn(name, F.lit(None).cast("bigint")).schema
+    local_runs = ordered.mapInArrow(count_runs, schema)
+    ranged = materialize(local_runs.withColumn(_RANGE, F.spark_partition_id()))
     extents = ranged.groupBy(_RANGE).agg(F.max(name), F.min_by(key, name), F.max_by(key, name))
     offsets, counted, open_key = {}, 0, None
     for range_no, runs, first_key, last_key in sorted(extents.collect()):

@@ -40,6 +40,13 @@ def value_counts(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     return long.groupBy("column_name", "value").agg(F.count("*").alias("row_count"))
 
 
+def item_overlap(training: DataFrame, scoring: DataFrame, item: str = "prop_id") -> DataFrame:
+    """Each item of ``scoring`` with its number of rows, and whether ``training`` has it too."""
+    known = training.select(item).distinct().withColumn("known", F.lit(True))
+    counted = scoring.groupBy(item).count().join(known, item, "left")
+    return counted.selectExpr(item, "count AS scoring_rows", "known IS NOT NULL AS in_training")
+
+
 def histogram(
     rows: DataFrame, column: str, edges: Sequence[float], cohorts: Mapping[str, str] | None = None
 ) -> DataFrame:

@@ -86,7 +86,7 @@ def balanced_searches(
 
 def group_semi_join(rows: DataFrame, searches: DataFrame) -> DataFrame:
     """All rows of the listed searches, unchanged."""
-    return lookup_join(rows, searches, ["srch_id"], "left_semi").select(rows.columns)
+    return lookup_join(rows, searches, ["srch_id"], "left_semi").to(rows.schema)
 
 
 def balance_groups(log: DataFrame, per_class: int = SEARCHES_PER_CLASS) -> DataFrame:

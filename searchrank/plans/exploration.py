@@ -144,8 +144,5 @@ def hotel_rate_stats(spark: SparkSession, input_dir: str) -> DataFrame:
 
 def hotel_overlap(spark: SparkSession, input_dir: str) -> DataFrame:
     """Tell which hotels of the unlabelled log were seen in training and which are new."""
-    scored = read_table(spark, input_dir, "scoring_log").groupBy("prop_id").count()
-    known = read_table(spark, input_dir, "search_log").select("prop_id").distinct()
-    return scored.join(known.withColumn("known", F.lit(True)), "prop_id", "left").selectExpr(
-        "prop_id", "count AS scoring_rows", "known IS NOT NULL AS in_training"
-    )
+    labelled = read_table(spark, input_dir, "search_log")
+    return profiling.item_overlap(labelled, read_table(spark, input_dir, "scoring_log"))

@@ -91,32 +91,30 @@ def hotel_rates_merge(
 
 
 def _versions(rows: DataFrame, origin: str) -> DataFrame:
-    return nan_to_null(rows).selectExpr(
+    is_delivered = origin == "log_lines"
+    return (rows if is_delivered else nan_to_null(rows)).selectExpr(
         *log_text.DELIVERED.names,
         f"'{origin}' AS origin",
-        f"{'line_no' if origin == 'log_lines' else 'row_id'} AS sequence_no",
+        f"{'line_no' if is_delivered else 'row_id'} AS sequence_no",
         "1L AS version_count",
     )
 
 
 def _latest_versions(versions: DataFrame) -> DataFrame:
     """Few keys have rival versions, so winners are picked on the keys and not on wide rows."""
+    last_line = "max(if(origin = 'log_lines', sequence_no, NULL))"
     contested = (
         versions.groupBy(*_LOG_KEY)
         .agg(
-            F.count("*").alias("rivals"),
-            F.sum("version_count").alias("all_versions"),
-            F.expr("max(if(origin = 'log_lines', sequence_no, NULL)) AS last_line"),
-            F.max("sequence_no").alias("last_of_all"),
+            F.expr("sum(version_count) AS all_versions"),
+            F.expr(f"{last_line} IS NOT NULL AS delivery_wins"),
+            F.expr(f"coalesce({last_line}, max(sequence_no)) AS winning_no"),
         )
-        .where("rivals > 1")
+        .where("all_versions > 1")
     )
-    wins = """CASE WHEN rivals IS NULL THEN true
-        WHEN last_line IS NULL THEN sequence_no = last_of_all
-        ELSE sequence_no = last_line AND origin = 'log_lines' END"""
     return (
         lookup_join(versions, materialize(contested), _LOG_KEY, spread_by=["sequence_no"])
-        .where(wins)
+        .where("(sequence_no = winning_no AND (origin = 'log_lines') = delivery_wins) IS NOT FALSE")
         .withColumn("version_count", F.coalesce("all_versions", "version_count"))
     )
 

@@ -38,6 +38,6 @@ def csv_sink(rows: DataFrame, path: str) -> DataFrame:
     return rows.sparkSession.read.options(**_READ_OPTIONS).csv(path, schema=rows.schema)
 
 
-def write_submission(ranked: DataFrame, path: str) -> None:
+def submission_export(ranked: DataFrame, path: str) -> None:
     """Write ``srch_id,prop_id`` with searches in rising order and each one's best hotel first."""
     csv_sink(ranked.orderBy("srch_id", "rank_no").select("srch_id", "prop_id"), path)

@@ -1,12 +1,13 @@
 """Scores without keys: one per line, the n-th of them meant for the n-th row of a table."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from searchrank.cluster import run_together
 from searchrank.functions.fragments import finite_or_null, once, text
 from searchrank.operators.ordering import number_rows
 from searchrank.sources.spelling import DECIMAL, INFINITE, whole
+from searchrank.sources.text_files import read_lines, scan_lines, write_lines
 
 
 def read_scores(lines: DataFrame) -> DataFrame:
@@ -23,11 +24,25 @@ def read_scores(lines: DataFrame) -> DataFrame:
     return stripped.selectExpr("line_no", f"{value} AS prediction")
 
 
+def predictions_scan(spark: SparkSession, path: str) -> DataFrame:
+    """The scores in the text files at ``path``, numbered in file order."""
+    return read_scores(read_lines(spark, path))
+
+
 def score_line(prediction: str = "prediction") -> Column:
     """A score with six decimals and no exponent. As in C's ``%f``, halves go to the even digit."""
     return F.replace(F.format_number(prediction, 6), F.lit(","))
 
 
+def predictions_sink(rows: DataFrame, path: str) -> None:
+    """Write each ``prediction`` in the order of ``rows``, and fail unless every row got a line."""
+    write_lines(rows.select(score_line().alias("line_text")), path)
+    spark = rows.sparkSession
+    written, expected = run_together(spark, scan_lines(spark, path).count, rows.count)
+    if written != expected:
+        raise ValueError(f"{path} has {written} lines for {expected} rows")
+
+
 def attach_predictions(rows: DataFrame, scores: DataFrame) -> DataFrame:
     """Give the n-th row by ``row_id`` the n-th score by ``line_no``.
 

@@ -1,7 +1,8 @@
 """Results per search that are revised whenever more of a search arrives.
 
-Searches never expire, so their rows would fill a state store without end. They are appended to a
-Parquet table instead, and each batch recomputes from it just the searches that it touches.
+Searches never expire, so a state store would come to hold the whole log and every run would have
+to load it. The rows are appended to a narrow Parquet table instead, and each batch recomputes from
+it just the searches that it touches.
 """
 
 from pyspark.sql import DataFrame, SparkSession

@@ -15,8 +15,6 @@ from tests.support import session_settings
 def spark():
     settings = {
         "spark.driver.memory": "6g",
-        # Tests run thousands of tiny plans, which the optimizing compiler only slows down.
-        "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
         "spark.sql.shuffle.partitions": "8",
         "spark.ui.showConsoleProgress": "false",
     }

@@ -100,7 +100,7 @@ def test_rows_are_numbered_across_partitions(spark, as_if_large):
 def test_runs_are_numbered_across_partitions(spark, as_if_large, keys):
     rows = small_table(spark, enumerate(keys), "place int, key bigint").repartition(3)
     expected = [no for no, (_, run) in enumerate(groupby(keys), 1) for _ in run]
-    numbered = number_runs(rows, ["place"], "key", "run_no")
+    numbered = number_runs(rows.orderBy("place"), "key", "run_no")
     assert [row.run_no for row in numbered.collect()] == expected
 
 

@@ -96,7 +96,7 @@ def test_rows_that_would_not_read_back_fail_the_export(spark, tmp_path, row, com
     rows = small_table(spark, [(1, 1, [0.5, 0.0]), row], RECORD_SCHEMA)
     lines = rows.withColumn("line_text", ranking_text.record_text())
     with pytest.raises(ValueError, match=complaint):
-        ranking_text.write_records(lines, str(tmp_path / "records.txt"))
+        ranking_text.letor_export(lines, str(tmp_path / "records.txt"))
 
 
 def test_broken_lines_are_quarantined(spark, odd_dir, tmp_path):
@@ -152,6 +152,8 @@ def test_scoring_text(spark, odd_dir, tmp_path, as_if_large):
     rows = result.orderBy("line_no").collect()
     assert written_lines(tmp_path / "scoring_records.txt") == [row.line_text for row in rows]
     assert all(parse_record(row.line_text) == (0, row.srch_id, row.features) for row in rows)
+    scanned = ranking_text.letor_scan(spark, str(tmp_path / "scoring_records.txt"))
+    assert_same_rows(scanned.drop("file_name"), result.drop("row_id", "prop_id", "line_text"))
 
 
 def test_scores_are_spelled_as_printf_would(spark):
