@@ -7,7 +7,7 @@ until that rank's value is known. Two passes are usual. The number of cells is b
 whatever the number of rows.
 """
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Collection, Mapping, Sequence
 from typing import NamedTuple
 
 import numpy as np
@@ -81,7 +81,7 @@ def _count_cells(values: DataFrame, grid: Sequence[str], columns: int) -> list[n
     return [cells[column_no == number] for number in range(columns)]
 
 
-def _subdivide(values: DataFrame, cells: Sequence[np.ndarray]) -> list[np.ndarray]:
+def _subdivide(values: DataFrame, cells: Collection[np.ndarray]) -> list[np.ndarray]:
     """Recount the values in the given cells of each column on a finer, even grid."""
     bounds = [(no, low, high) for no, some in enumerate(cells) for low, high, _ in some.tolist()]
     parts = np.clip(_CELLS_PER_PASS // len(bounds), _MIN_SUBDIVISIONS, _MAX_SUBDIVISIONS)
@@ -105,11 +105,15 @@ def quantiles(
     """
     if not all(0 <= p <= 1 for wanted in probabilities.values() for p in wanted):
         raise ValueError("probabilities must lie between 0 and 1")
-    values = finite_values(rows, list(probabilities))
+    columns = list(probabilities)
     grid = ["value > 0", f"floor(log2(abs(value)) * {_CELLS_PER_DOUBLING})"]
-    first_cells = _count_cells(values, grid, len(probabilities))
-    histograms = list(map(_Histogram, first_cells, probabilities.values()))
-    while any(map(len, coarse := [each.open_cells(rank_error) for each in histograms])):
-        for histogram, old, new in zip(histograms, coarse, _subdivide(values, coarse)):
-            histogram.replace(old, new)
-    return {name: each.quantiles() for name, each in zip(probabilities, histograms)}
+    first_cells = _count_cells(finite_values(rows, columns), grid, len(columns))
+    histograms = dict(zip(columns, map(_Histogram, first_cells, probabilities.values())))
+    while True:
+        unsettled = {name: each.open_cells(rank_error) for name, each in histograms.items()}
+        unsettled = {name: cells for name, cells in unsettled.items() if len(cells)}
+        if not unsettled:
+            return {name: each.quantiles() for name, each in histograms.items()}
+        finer = _subdivide(finite_values(rows, list(unsettled)), unsettled.values())
+        for name, cells in zip(unsettled, finer):
+            histograms[name].replace(unsettled[name], cells)

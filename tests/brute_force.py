@@ -24,7 +24,7 @@ def random_ndcg(labels: Sequence[int]) -> float:
 def ranked_searches(rows: Iterable[Mapping], scores: Mapping[int, float]) -> list[list[Mapping]]:
     """Each search's rows by falling score, then rising hotel and row."""
     searches = defaultdict(list)
-    by_hotel = sorted(rows, key=lambda row: (row.get("prop_id") or 0, row["row_id"]))
+    by_hotel = sorted(rows, key=lambda row: (row["prop_id"] or 0, row["row_id"]))
     for row in sorted(by_hotel, key=lambda row: -scores[row["row_id"]]):
         searches[row["srch_id"]].append(row)
     return list(searches.values())

@@ -14,8 +14,8 @@ from searchrank.operators.reshape import small_table
 from searchrank.plans import ingest_sql, merges
 from searchrank.schema import BIGINT, STRING, struct
 from searchrank.sources.versioned import AppendTable, KeyedTable
+from tests.stated_results import STATED_RESULTS
 from tests.support import assert_same_rows, run_sql
-from tests.test_jobs_against_sql import STATED_RESULTS
 
 STOPPED = "stopped on purpose"
 

@@ -5,9 +5,12 @@ import shutil
 from collections import Counter, defaultdict
 from dataclasses import replace
 
+import numpy as np
 import pytest
 
-from searchrank.models.lambdamart import LambdaMART, best_so_far, dataset, progress, stopping_point
+from searchrank.models.lambdamart import LambdaMART, dataset, growth, progress
+from searchrank.models.lambdamart.binning import Binning
+from searchrank.models.lambdamart.stopping import best_so_far, stopping_point
 from searchrank.models.trees import TreeEnsemble
 from searchrank.operators import skew
 from searchrank.operators.reshape import small_table
@@ -53,7 +56,8 @@ def fitted(rows):
 
 def sided_records(folder: str) -> dict[str, list[dict]]:
     sql = f"""WITH records AS ({RANKING_RECORDS})
-        SELECT line_no AS row_id, * FROM records JOIN {search_sides("records")} USING (srch_id)"""
+        SELECT line_no AS row_id, NULL AS prop_id, *
+        FROM records JOIN {search_sides("records")} USING (srch_id)"""
     sides = defaultdict(list)
     for record in run_sql(folder, sql).to_pylist():
         sides[record["side"]].append(record)
@@ -61,15 +65,15 @@ def sided_records(folder: str) -> dict[str, list[dict]]:
 
 
 def stop_after(monkeypatch, trees: int) -> None:
-    add_tree, added = dataset.BoostingData.add_tree, []
+    add_trees, added = dataset.BoostingData.add_trees, []
 
-    def add_or_stop(data, tree):
+    def add_or_stop(data, *new):
         if len(added) == trees:
             raise Stopped
-        added.append(tree)
-        add_tree(data, tree)
+        added.extend(new)
+        add_trees(data, *new)
 
-    monkeypatch.setattr(dataset.BoostingData, "add_tree", add_or_stop)
+    monkeypatch.setattr(dataset.BoostingData, "add_trees", add_or_stop)
     monkeypatch.setattr(progress, "SECONDS_BETWEEN_SAVES", 0)
 
 
@@ -99,6 +103,52 @@ def test_predictions_match_brute_force_and_rank_well(spark, rows, fitted):
     assert brute_force.lift_over_random(scored) > 0.2
 
 
+def test_leaves_are_newton_steps_and_the_first_split_is_the_best(spark, rows):
+    train = rows.where("side = 'train' AND srch_id < 1000")
+    settings = replace(SMALL, max_trees=5, search_share=1.0, feature_share=1.0)
+    trees = brute_force.saved_trees(settings.fit(train).ensemble.to_table(spark).collect())
+    records = train.collect()
+
+    for count, tree in enumerate(trees):
+        scores = {row.row_id: 0.0 for row in records}
+        scores |= brute_force.predictions(trees[:count], records)
+        gradient, weight = brute_force.lambda_gradients(records, scores)
+        for leaf in tree.leaves:
+            inside = [row.row_id for row in records if tree.leaf_of(row.features) is leaf]
+            step = sum(gradient[i] for i in inside) / sum(weight[i] for i in inside)
+            assert leaf.leaf_value == pytest.approx(settings.learning_rate * step, abs=1e-5)
+
+    gradient, _ = brute_force.lambda_gradients(records, {row.row_id: 0.0 for row in records})
+    targets = np.array([gradient[row.row_id] for row in records])
+    columns = np.array([row.features for row in records]).T
+    thresholds = Binning.at_quantiles(train, len(columns), settings.max_bins).thresholds
+    splits = [values <= edge for values, edges in zip(columns, thresholds) for edge in edges]
+    errors = [
+        sum(targets[side].var() * side.sum() for side in (left, ~left))
+        for left in splits
+        if min(left.sum(), (~left).sum()) >= settings.min_leaf_rows
+    ]
+    root = trees[0].nodes[trees[0].root]
+    assert root.gain == pytest.approx(targets.var() * len(targets) - min(errors))
+
+
+def test_each_tree_draws_its_own_share_of_searches_and_features(rows, monkeypatch):
+    split_leaves, roots = growth.split_leaves, []
+
+    def watched(tree, features, sums, *args, **kwargs):
+        if len(tree.nodes) == 1:
+            roots.append((frozenset(features[0]), sums[0, 0, 0].sum()))
+        return split_leaves(tree, features, sums, *args, **kwargs)
+
+    monkeypatch.setattr(growth, "split_leaves", watched)
+    ordinary = rows.where("srch_id < 1000")
+    SMALL.fit(ordinary)
+    features, sizes = zip(*roots)
+    assert set(map(len, features)) == {2} and len(set(features)) > 1
+    assert len(set(sizes)) > 5
+    assert np.mean(sizes) == pytest.approx(ordinary.where("side = 'train'").count() / 2, rel=0.1)
+
+
 def test_splitting_hot_searches_does_not_change_the_model(rows, fitted, as_if_large, monkeypatch):
     monkeypatch.setattr(dataset, "ROWS_PER_PARTITION", 150)
     monkeypatch.setattr(dataset, "ROWS_PER_BLOCK", 25)
