@@ -4,6 +4,8 @@ One ``selectExpr`` over strings is built in a single call to the JVM, whereas ev
 is a call of its own.
 """
 
+from collections.abc import Iterable
+
 INFINITY = "double('Infinity')"
 
 
@@ -21,6 +23,11 @@ def double(value: float) -> str:
     return f"double('{float(value)!r}')"
 
 
+def doubles(columns: Iterable[str]) -> str:
+    """The named columns as one array of doubles."""
+    return f"array({', '.join(f'double({quoted(name)})' for name in columns)})"
+
+
 def is_finite(value: str) -> str:
     """False for NaN, which Spark sorts above infinity, and null for null."""
     return f"abs({value}) < {INFINITY}"

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from searchrank.functions.fragments import is_finite, quoted
+from searchrank.functions.fragments import doubles, is_finite
 
 
 def floating_columns(rows: DataFrame) -> list[str]:
@@ -26,6 +26,5 @@ def small_table(
 
 def finite_values(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     """One row ``(column_no, value)`` per finite value; ``column_no`` indexes ``columns``."""
-    values = ", ".join(f"double({quoted(name)})" for name in columns)
-    long = rows.selectExpr(f"posexplode(array({values})) AS (column_no, value)")
+    long = rows.selectExpr(f"posexplode({doubles(columns)}) AS (column_no, value)")
     return long.where(is_finite("value"))
