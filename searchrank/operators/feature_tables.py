@@ -1,6 +1,6 @@
 """The recipes that turn a raw log into the tables that models learn from and score."""
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Sequence
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
@@ -183,7 +183,7 @@ def with_history_gaps(log: DataFrame) -> DataFrame:
 
 def constant_filled_log(log: DataFrame) -> DataFrame:
     """The lighter cleaning that learns nothing from the data: constants in, distance out."""
-    fills: Mapping[str, float] = WORST_CASE_FILLS | {"prop_location_score2": 0.0}
+    fills = WORST_CASE_FILLS | {"prop_location_score2": 0.0}
     return fill_constant(nan_to_null(log.drop("orig_destination_distance")), fills)
 
 

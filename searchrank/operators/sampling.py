@@ -16,7 +16,10 @@ from searchrank.functions.labels import has_outcome
 from searchrank.operators.ordering import number_rows
 from searchrank.operators.skew import lookup_join
 
+# One search in this many validates.
 HOLDOUT_EVERY = 9
+
+# The most searches that a balanced sample takes of the booked ones, and of the unbooked ones.
 SEARCHES_PER_CLASS = 30_000
 
 _BITS_PER_PASS = 12

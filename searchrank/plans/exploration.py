@@ -13,6 +13,7 @@ from searchrank.operators.rates import AVERAGE_RATES, outcome_counts, with_perce
 from searchrank.plans import inputs
 from searchrank.sources.tables import read_table
 
+# The ratings, party sizes, prices and distance whose spread is worth a box plot.
 BOX_PLOT_COLUMNS = (
     "prop_starrating",
     "prop_review_score",
@@ -26,6 +27,9 @@ BOX_PLOT_COLUMNS = (
     "orig_destination_distance",
 )
 
+# A bin for each value of the click flag, with an empty one between them.
+CLICK_EDGES = (0, 0.45, 0.55, 1)
+
 # Each range ends just above the stand-in for an unknown gap, which so falls into the last bin.
 GAP_EDGES = {
     "starrating_diff": profiling.even_edges(0, 6, bins=6),
@@ -118,7 +122,7 @@ def click_histogram(spark: SparkSession, input_dir: str) -> DataFrame:
     """Give the bars of a plot of clicked against unclicked rows, with a gap between the two."""
     cohorts = {name: OUTCOMES[name] for name in ("clicked", "unclicked")}
     log = read_table(spark, input_dir, "search_log")
-    return profiling.histogram(log, "click_bool", (0, 0.45, 0.55, 1), cohorts)
+    return profiling.histogram(log, "click_bool", CLICK_EDGES, cohorts)
 
 
 def gap_histograms(spark: SparkSession, input_dir: str) -> DataFrame:

@@ -14,6 +14,7 @@ from searchrank.operators.sampling import random_row_side
 from searchrank.plans import inputs
 from searchrank.sources.tables import read_table
 
+# Penalty strengths from 0.00001 to 10 in even ratios, and the share of each that is L1.
 SWEEP_ALPHAS = tuple(np.logspace(-5, 1, 60).tolist())
 SWEEP_L1_RATIO = 0.7
 
