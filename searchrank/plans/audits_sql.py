@@ -1,6 +1,6 @@
 """DuckDB SQL for the audits of logs and feature tables."""
 
-from searchrank.plans.common_sql import FIVE_NUMBERS, long_values, without_nan
+from searchrank.plans.common_sql import FIVE_NUMBERS, from_minimum, long_values, without_nan
 from searchrank.plans.features_sql import SCORING_TABLE, TRAINING_TABLE
 from searchrank.schema import DOUBLE, FEATURES, SEARCH_LOG, TABLES
 
@@ -77,7 +77,7 @@ FEATURE_LABEL_CORRELATIONS = _FEATURE_TABLES + " UNION ALL ".join(
     SELECT '{name}' AS feature_name, count(*) AS pair_count,
         CASE WHEN min({name}) < max({name}) AND min(score) < max(score)
             THEN corr({name}, score) END AS correlation
-    FROM train WHERE {name} IS NOT NULL"""
+    FROM (SELECT {from_minimum(name)}, score FROM train) WHERE {name} IS NOT NULL"""
     for name in FEATURES
 )
 

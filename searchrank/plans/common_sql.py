@@ -35,6 +35,12 @@ def finite(value: str) -> str:
     return f"CASE WHEN isfinite({value}) THEN {value} END"
 
 
+def from_minimum(name: str) -> str:
+    """A column's finite values less their least, since ``corr`` loses digits on large ids."""
+    value = finite(f"{name}::DOUBLE")
+    return f"{value} - min({value}) OVER () AS {name}"
+
+
 def without_nan(table: str) -> str:
     """A subquery: the input table with null for NaN."""
     doubles = (field.name for field in TABLES[table] if field.dataType == DOUBLE)

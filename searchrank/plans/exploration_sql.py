@@ -6,7 +6,7 @@ from searchrank.plans.common_sql import (
     PERCENTAGES,
     STAR_GAP,
     UNBOUNDED_PRICE_GAP,
-    finite,
+    from_minimum,
     long_values,
     without_nan,
 )
@@ -60,17 +60,19 @@ FROM measured JOIN boxes USING (column_name) GROUP BY column_name, q1, q2, q3
 """
 
 _NUMERIC = [name for name in SEARCH_LOG.names if name not in ("row_id", "srch_id", "date_time")]
-_FINITE = [finite(f"{name}::DOUBLE") for name in _NUMERIC]
+_NUMBERS = f"""
+WITH numbers AS MATERIALIZED (SELECT {", ".join(map(from_minimum, _NUMERIC))} FROM search_log)
+"""
 
-COLUMN_CORRELATIONS = " UNION ALL ".join(
+COLUMN_CORRELATIONS = _NUMBERS + " UNION ALL ".join(
     f"""
     SELECT '{_NUMERIC[later]}' AS col_a, col_b, count(a + b) AS pair_count,
         CASE WHEN min(a + 0 * b) < max(a + 0 * b) AND min(b + 0 * a) < max(b + 0 * a)
             THEN corr(a, b) END AS correlation
     FROM (
-        SELECT {_FINITE[later]} AS a, unnest({_NUMERIC[:later]}) AS col_b,
-            unnest([{", ".join(_FINITE[:later])}]) AS b
-        FROM search_log)
+        SELECT {_NUMERIC[later]} AS a, unnest({_NUMERIC[:later]}) AS col_b,
+            unnest([{", ".join(_NUMERIC[:later])}]) AS b
+        FROM numbers)
     GROUP BY col_b"""
     for later in range(1, len(_NUMERIC))
 )
