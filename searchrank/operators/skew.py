@@ -4,6 +4,7 @@ Search logs are skewed on both of their keys: a sponsored hotel is shown in most
 crawler's search can run to any length.
 """
 
+import math
 import re
 from collections.abc import Sequence
 from dataclasses import dataclass
@@ -19,17 +20,18 @@ from searchrank.functions.fragments import quoted
 MIN_HOT_ROWS = 2_000
 
 _SALT = "_salt"
-_SALTS_PER_PARTITION = 4
+_SALTS_PER_FAIR_SHARE = 8
 _BYTES_PER_VALUE = 8
 _BYTES_PER_HASHED_ROW = 24
 
 
 @dataclass(frozen=True)
 class HotKeys:
-    """Hashes of the keys that hold an outsized share of the rows. False if there are none."""
+    """Hashes of the keys that hold outsized ``shares`` of the rows. False if there are none."""
 
     columns: tuple[str, ...]
     hashes: tuple[int, ...]
+    shares: tuple[float, ...]
 
     def __bool__(self) -> bool:
         return bool(self.hashes)
@@ -37,6 +39,14 @@ class HotKeys:
     def matches(self) -> Column:
         return F.xxhash64(*self.columns).isin(*self.hashes) if self else F.lit(False)
 
+    def salts(self, parts: int) -> Column:
+        """Into how many pieces to cut each row's key so that none exceeds one of ``parts``."""
+        pieces = ", ".join(
+            f"{key}L, {math.ceil(share * parts)}" for key, share in zip(self.hashes, self.shares)
+        )
+        by_key = F.expr(f"map({pieces})")[F.xxhash64(*self.columns)] if self else F.lit(1)
+        return F.when(self.matches(), by_key).otherwise(1)
+
 
 def find_hot_keys(rows: DataFrame, keys: Sequence[str], partitions: int | None = None) -> HotKeys:
     """The keys with more than half of a partition's fair share of ``rows``.
@@ -51,12 +61,16 @@ def find_hot_keys(rows: DataFrame, keys: Sequence[str], partitions: int | None =
         .orderBy(F.desc("count"))
         .take(most)
     )
-    threshold = rows.count() / most if heaviest else 0
-    return HotKeys(tuple(keys), tuple(key for key, count in heaviest if count > threshold))
+    total = rows.count() if heaviest else 0
+    shares = {key: count / total for key, count in heaviest if count > total / most}
+    return HotKeys(tuple(keys), tuple(shares), tuple(shares.values()))
+
 
+def fits_broadcast(table: DataFrame, allowance: int = 0) -> bool:
+    """Whether the measured size of ``table`` is within the session's broadcast threshold.
 
-def fits_broadcast(table: DataFrame) -> bool:
-    """Whether the measured size of ``table`` is within the session's broadcast threshold."""
+    A larger ``allowance`` of bytes takes the threshold's place, unless broadcasts are turned off.
+    """
     limit = _in_bytes(table.sparkSession.conf.get("spark.sql.autoBroadcastJoinThreshold"))
     fields = table.schema.fields
     if limit <= 0 or not all(isinstance(field.dataType, AtomicType) for field in fields):
@@ -67,7 +81,7 @@ def fits_broadcast(table: DataFrame) -> bool:
         if isinstance(field.dataType, StringType | BinaryType)
     ]
     [(size,)] = table.selectExpr(f"coalesce(sum({' + '.join(row_bytes)}), 0)").collect()
-    return size <= limit
+    return size <= max(limit, allowance)
 
 
 def _in_bytes(setting: str) -> int:
@@ -81,25 +95,26 @@ def lookup_join(
     keys: Sequence[str],
     how: str = "left",
     spread_by: Sequence[str] = ("row_id",),
+    allowance: int = 0,
 ) -> DataFrame:
     """Join ``rows``, whose keys may be skewed, to a ``lookup`` with few rows per key.
 
     A lookup that proves small is broadcast and ``rows`` stay where they are. Otherwise both sides
-    are shuffled: the rows of each hot key are dealt over all partitions by ``spread_by``, and only
-    those keys' lookup rows are copied to meet them. Key types must be the same on both sides.
-    The lookup is read twice, so materialize one that is costly to compute.
+    are shuffled: the rows of each hot key are dealt by ``spread_by`` into pieces in proportion to
+    their number, and only those keys' lookup rows are copied to meet them, at most ten times per
+    partition in all. Key types must be the same on both sides. The lookup is read twice, so
+    materialize one that is costly to compute. ``allowance`` is as in :func:`fits_broadcast`.
     """
     if how not in ("inner", "left", "left_semi", "left_anti"):
         raise ValueError(f"a lookup cannot be joined as {how!r}")
-    if fits_broadcast(lookup):
+    if fits_broadcast(lookup, allowance):
         return rows.join(F.broadcast(lookup), list(keys), how)
     hot = find_hot_keys(rows, keys)
     if not hot:
         return rows.join(lookup, list(keys), how)
     if any(rows.schema[key].dataType != lookup.schema[key].dataType for key in keys):
         raise TypeError(f"the types of {', '.join(keys)} differ between rows and lookup")
-    most_salts = _SALTS_PER_PARTITION * shuffle_partitions(rows.sparkSession)
-    salts = F.when(hot.matches(), most_salts).otherwise(1)
+    salts = hot.salts(_SALTS_PER_FAIR_SHARE * shuffle_partitions(rows.sparkSession))
     dealt = rows.withColumn(_SALT, F.pmod(F.hash(*spread_by), salts))
     copied = lookup.withColumn(_SALT, F.explode(F.sequence(F.lit(0), salts - 1)))
     return dealt.join(copied, [*keys, _SALT], how).drop(_SALT)
