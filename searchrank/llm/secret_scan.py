@@ -5,8 +5,12 @@ each by its length, character transitions, dictionary coverage, path and neighbo
 forest is compiled into a column expression, so a scan is Spark SQL from end to end.
 """
 
+import re
 from collections.abc import Sequence
 from dataclasses import dataclass
+from itertools import groupby, pairwise
+from operator import itemgetter
+from string import ascii_lowercase, digits
 
 from pyspark.ml.classification import RandomForestClassificationModel, RandomForestClassifier
 from pyspark.ml.feature import VectorAssembler
@@ -14,7 +18,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from searchrank.cluster import new_folder
-from searchrank.functions.fragments import double, once, text
+from searchrank.functions.fragments import once, text
 from searchrank.llm.frames import other_columns, store
 
 # Private keys, web tokens, quoted values, unquoted values, and long runs of token characters.
@@ -77,8 +81,17 @@ def common_words(docs: DataFrame, size: int = 4000) -> tuple[str, ...]:
     return tuple(row.word for row in commonest)
 
 
+def _any_word(words: Sequence[str]) -> str:
+    """A pattern for the longest of ``words``, nested by their beginnings so that it matches fast."""
+    branches = [
+        re.escape(first) + _any_word([word[1:] for word in alike])
+        for first, alike in groupby(sorted(filter(None, words)), itemgetter(0))
+    ]
+    return f"(?:{'|'.join(branches)}){'?' * ('' in words)}" if branches else ""
+
+
 def _features(dictionary: Sequence[str]) -> dict[str, str]:
-    """SQL for each feature of a finding, whose lower-cased value is also given as ``letters``."""
+    """SQL for each feature of a finding."""
 
     def share(pattern: str) -> str:
         return f"regexp_count(value, {text(pattern)}) / greatest(length(value), 1)"
@@ -86,20 +99,9 @@ def _features(dictionary: Sequence[str]) -> dict[str, str]:
     def mentions(source: str, pattern: str) -> str:
         return f"int(lower({source}) RLIKE {text(pattern)})"
 
-    known = ", ".join(map(text, ["", *dictionary]))
-    # Scanning from the left, `reach` is the end of the dictionary words that have begun so far.
-    covered = f"""aggregate(
-        transform(letters, (letter, place) -> named_struct('place', place, 'reach', place + coalesce(
-            array_max(filter(
-                sequence({_SHORTEST_WORD}, {_LONGEST_WORD}),
-                width -> place + width <= size(letters)
-                    AND array_join(slice(letters, place + 1, width), '') IN ({known}))), 0))),
-        named_struct('covered', 0, 'reach', 0),
-        (seen, word) -> named_struct(
-            'covered', seen.covered + int(greatest(seen.reach, word.reach) > word.place),
-            'reach', greatest(seen.reach, word.reach)),
-        seen -> seen.covered)"""
-    rising = "size(filter(letters, (one, place) -> ascii(get(letters, place + 1)) = ascii(one) + 1))"
+    uncovered = f"length(regexp_replace(lower(value), {text(_any_word(dictionary))}, ''))"
+    alphabets = (ascii_lowercase, digits)
+    rising = "|".join(f"{one}(?={other})" for row in alphabets for one, other in pairwise(row))
     same_line = r"substring_index(before, '\n', -1)"
     nearest = rf"regexp_extract({same_line}, {text(r'(\w+)\W*$')})"
     return {
@@ -111,8 +113,8 @@ def _features(dictionary: Sequence[str]) -> dict[str, str]:
         "class_transitions": share("[a-z]+|[A-Z]+|[0-9]+|[^A-Za-z0-9]+"),
         "digit_transitions": share("[A-Za-z](?=[0-9])|[0-9](?=[A-Za-z])"),
         "repeating_transitions": share(r"(.)(?=\1)"),
-        "rising_transitions": f"{rising} / greatest(size(letters), 1)",
-        "dictionary_coverage": f"{covered} / greatest(size(letters), 1)",
+        "rising_transitions": share(f"(?i){rising}"),
+        "dictionary_coverage": f"1 - {uncovered} / greatest(length(value), 1)",
         "placeholder_value": mentions("value", _LEXICONS["placeholder"]),
         "assigned": mentions("before", r"""[=:] ?["']?\z"""),
         "quoted": mentions("after", r"""\A["']"""),
@@ -127,13 +129,10 @@ def _features(dictionary: Sequence[str]) -> dict[str, str]:
 def describe(findings: DataFrame, dictionary: Sequence[str]) -> DataFrame:
     """The features of each finding as doubles, with its own columns in the struct ``finding``."""
     given = [f"coalesce({name}, '') AS {name}" for name in ("value", "path", "before", "after")]
-    letters = once("regexp_extract_all(lower(value), '(?s).', 0)")
     features = ", ".join(f"'{name}', double({sql})" for name, sql in _features(dictionary).items())
-    return (
-        findings.selectExpr("struct(*) AS finding", *given)
-        .selectExpr("*", f"{letters} AS letters")
-        .selectExpr("finding", f"inline(array(named_struct({features})))")
-    )
+    # As a generator, the features are not copied into the many conditions that use them.
+    generated = f"inline(array(named_struct({features})))"
+    return findings.selectExpr("struct(*) AS finding", *given).selectExpr("finding", generated)
 
 
 @dataclass(frozen=True)
@@ -155,10 +154,10 @@ def _trees_as_sql(
     def sql(tree_no: int, node_id: int = 0) -> str:
         node = nodes[tree_no, node_id]
         if node.leftChild < 0:
-            return double(node.impurityStats[1] / sum(node.impurityStats))
-        threshold = double(node.split.leftCategoriesOrThreshold[0])
+            return f"{node.impurityStats[1] / sum(node.impurityStats)}D"
+        test = f"{features[node.split.featureIndex]} <= {node.split.leftCategoriesOrThreshold[0]}D"
         left, right = sql(tree_no, node.leftChild), sql(tree_no, node.rightChild)
-        return f"if({features[node.split.featureIndex]} <= {threshold}, {left}, {right})"
+        return f"CASE WHEN {test} THEN {left} ELSE {right} END"
 
     return tuple(sql(tree_no) for tree_no in range(forest.getNumTrees))
 
@@ -185,7 +184,7 @@ def fit_secret_filter(
     features = described.columns[1:]
     examples = store(described.selectExpr("double(finding.is_secret) AS label", *features))
     if examples.select("label").distinct().count() < 2:
-        return SecretFilter(tuple(dictionary), (double(1),))
+        return SecretFilter(tuple(dictionary), ("1D",))
     vectors = VectorAssembler(inputCols=features, outputCol="features").transform(examples)
     forest = RandomForestClassifier(numTrees=trees, maxDepth=depth, seed=seed).fit(vectors)
     return SecretFilter(tuple(dictionary), _trees_as_sql(findings.sparkSession, forest, features))
