@@ -1,35 +1,24 @@
 """Quality filtering by two fixed rules and a calibrated classifier on hashed n-grams."""
 
+from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.functions import vector_to_array
-from pyspark.ml.linalg import VectorUDT
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import to_arrow_type
-from pyspark.sql.types import StructType
 
 from searchrank.llm import text
-from searchrank.llm.frames import (
-    Batches,
-    Measures,
-    map_batches,
-    measure_texts,
-    store,
-    uniform,
-    whole_text,
-)
+from searchrank.llm.frames import Batches, Measures, each_row, map_batches, measure_texts, uniform
+from searchrank.llm.logistic import Examples, fit_logistic, platt_scaling, sigmoid
 from searchrank.llm.text import Ragged
 
 _COUNTS = "n_words long, word_chars long, n_symbols long, n_dup_lines long, n_repeat_words long"
 _IS_SYMBOL = np.isin(np.arange(256), list(b"#*$%&|<>"))
 _IS_SPACE = np.isin(np.arange(256), list(b" \t\n\v\f\r"))
 _REPEAT_WINDOW = 3
-_ROWS_PER_FITTING_TASK = 1000
 
 
 @dataclass(frozen=True)
@@ -76,10 +65,6 @@ class HashedNgrams:
         return Ragged(keys & (self.size - 1), parts.offsets[::2]), values
 
 
-def _sigmoid(margins: np.ndarray) -> np.ndarray:
-    return np.exp(-np.logaddexp(0, -margins))
-
-
 @dataclass(frozen=True, eq=False)
 class QualityModel:
     """A linear model whose margin, through a sigmoid, is the probability that a text is good."""
@@ -90,64 +75,41 @@ class QualityModel:
 
     def probabilities(self, texts: pa.Array, word_hashes: Ragged) -> np.ndarray:
         buckets, values = self.features.of(texts, word_hashes)
-        return _sigmoid(buckets.sums(self.weights[buckets.values] * values) + self.intercept)
-
-
-def platt_scaling(margins: np.ndarray, labels: np.ndarray) -> tuple[float, float]:
-    """The slope and shift that turn held-out ``margins`` into log odds (Platt, 1999).
-
-    Targets are smoothed by the class sizes, so separable margins give a finite slope. Margins are
-    left as they are if a class is missing, or if they are too few to show the right direction.
-    """
-    good, bad = np.count_nonzero(labels), np.count_nonzero(labels == 0)
-    if not good or not bad:
-        return 1.0, 0.0
-    targets = np.where(labels, (good + 1) / (good + 2), 1 / (bad + 2))
-    design = np.c_[margins, np.ones(len(margins))]
-
-    def loss(line: np.ndarray) -> float:
-        return np.sum(np.logaddexp(0, design @ line) - targets * (design @ line))
-
-    line = np.zeros(2)
-    for _ in range(100):
-        fitted = _sigmoid(design @ line)
-        curvature = (design.T * fitted * (1 - fitted)) @ design + 1e-9 * np.eye(2)
-        step = np.linalg.solve(curvature, design.T @ (targets - fitted))
-        while loss(line + step) > loss(line):
-            step /= 2
-        line += step
-        if np.abs(step).max() < 1e-9:
-            break
-    return tuple(line.tolist()) if line[0] > 0 else (1.0, 0.0)
-
-
-def _feature_vectors(sample: DataFrame, features: HashedNgrams) -> DataFrame:
-    """Replace ``text`` by its features as a sparse MLlib vector."""
-    vector_type = to_arrow_type(VectorUDT())
-
-    def vectorise(batches: Batches):
-        for batch in batches:
-            for rows in (batch[part] for part in text.chunks(batch["text"])):
-                words = text.hash_words(*text.split_words(rows["text"]))
-                buckets, values = features.of(rows["text"], words)
-                parts = [
-                    pa.array(np.zeros(len(rows), np.int8)),
-                    pa.array(np.full(len(rows), features.size, np.int32)),
-                    pa.ListArray.from_arrays(buckets.offsets, buckets.values.astype(np.int32)),
-                    pa.ListArray.from_arrays(buckets.offsets, values),
-                ]
-                vectors = pa.StructArray.from_arrays(parts, vector_type.names).cast(vector_type)
-                yield {"label": rows["label"], "held_out": rows["held_out"], "features": vectors}
-
-    schema = StructType.fromDDL("label double, held_out boolean").add("features", VectorUDT())
-    return map_batches(sample, vectorise, schema)
+        return sigmoid(buckets.sums(self.weights[buckets.values] * values) + self.intercept)
+
+
+def _fit_task(
+    features: HashedNgrams, max_entries: int, penalty: float, batches: Batches
+) -> Iterator[Measures]:
+    """Fit the examples in their order, as many as have at most ``max_entries`` features in all."""
+    taken, entries = [], 0
+    for row in each_row(batches):
+        entries += len(row["buckets"]) // 4
+        if entries <= max_entries:
+            taken.append(row)
+
+    def side(held_out: bool) -> Examples:
+        rows = [row for row in taken if row["held_out"] == held_out]
+        buckets, values = (
+            Ragged.from_binary(pa.array([row[name] for row in rows], pa.binary()), dtype)
+            for name, dtype in (("buckets", np.int32), ("values", np.float32))
+        )
+        return Examples(buckets, values.values, np.array([row["label"] for row in rows]))
+
+    training, calibration = side(False), side(True)
+    if len(set(training.labels)) == 2:
+        weights = fit_logistic(training, features.size, penalty)
+        slope, shift = platt_scaling(calibration.margins(weights), calibration.labels)
+        intercept = slope * weights[-1] + shift
+        yield {"weights": [(slope * weights[:-1]).tobytes()], "intercept": [intercept]}
 
 
 def fit_quality_model(
     docs: DataFrame,
     labels: DataFrame,
     features: HashedNgrams = HashedNgrams(),
-    max_examples: int = 6000,
+    max_examples: int = 4000,
+    max_entries: int = 8_000_000,
     calibration_share: float = 0.25,
     penalty: float = 1e-4,
     seed: int = 1,
@@ -155,9 +117,10 @@ def fit_quality_model(
     """Fit a logistic regression to ``labels`` (doc_id, quality 0 or 1) and calibrate it.
 
     It learns from the whole texts of at most ``max_examples`` labelled documents, drawn by a hash
-    of their ids. A ``calibration_share`` of them is held out for Platt scaling; copies of a text
-    fall on the same side. Null and contradictory labels are ignored. Without examples of both
-    classes nothing can be learnt, and every text gets the probability 0.5.
+    of their ids, and from fewer if these have more than ``max_entries`` non-zero features. One task
+    fits that bounded sample. A ``calibration_share`` of it is held out for Platt scaling; copies of
+    a text fall on the same side. Null and contradictory labels are ignored. Without examples of
+    both classes nothing can be learnt, and every text gets the probability 0.5.
     """
     known = (
         labels.where(F.col("quality").cast("double").isin(0.0, 1.0))
@@ -166,21 +129,22 @@ def fit_quality_model(
         .where("label IN (0, 1)")
         .join(docs.select("doc_id").distinct(), "doc_id", "left_semi")
     )
-    drawn = known.orderBy(uniform("doc_id", seed=seed), "doc_id").limit(max_examples)
-    sample = docs.select("doc_id", whole_text()).join(F.broadcast(drawn), "doc_id").distinct()
+    drawn = known.withColumn("turn", uniform("doc_id", seed=seed)).orderBy("turn")
+    sample = docs.select("doc_id", "text").join(F.broadcast(drawn.limit(max_examples)), "doc_id")
     sample = sample.withColumn("held_out", uniform("text", seed=seed) < calibration_share)
-    tasks = -(-max_examples // _ROWS_PER_FITTING_TASK)
-    examples = store(_feature_vectors(sample.repartition(tasks), features)).coalesce(tasks)
 
-    training = examples.where("NOT held_out")
-    if training.select("label").distinct().count() < 2:
+    def vectorise(texts: pa.Array) -> Measures:
+        buckets, values = features.of(texts, text.hash_words(*text.split_words(texts)))
+        values = Ragged(values.astype(np.float32), buckets.offsets)
+        return {"buckets": buckets.to_binary(), "values": values.to_binary()}
+
+    examples = measure_texts(sample, vectorise, "buckets binary, values binary").drop("text")
+    gathered = examples.distinct().repartition(1).sortWithinPartitions("turn", "buckets")
+    fit = partial(_fit_task, features, max_entries, penalty)
+    fitted = map_batches(gathered, fit, "weights binary, intercept double").collect()
+    if not fitted:
         return QualityModel(features, np.zeros(features.size), 0.0)
-    fitted = LogisticRegression(regParam=penalty, standardization=False, maxIter=40).fit(training)
-    held_out = fitted.transform(examples.where("held_out"))
-    judged = held_out.select(vector_to_array("rawPrediction")[1], "label").collect()
-    slope, shift = platt_scaling(*np.array(judged).reshape(-1, 2).T)
-    weights = slope * fitted.coefficients.toArray()
-    return QualityModel(features, weights, slope * fitted.intercept + shift)
+    return QualityModel(features, np.frombuffer(fitted[0].weights), fitted[0].intercept)
 
 
 def _repeated_words(words: Ragged, vocabulary_size: int) -> np.ndarray:
