@@ -13,6 +13,7 @@ from searchrank.models.lambdamart.boosting import (
     LambdaMART,
     refit_leaves,
 )
+from searchrank.models.lambdamart.stages import ndcg_by_stage
 from searchrank.models.lambdamart.stopping import best_so_far, stopping_point
 
 __all__ = [
@@ -21,6 +22,7 @@ __all__ = [
     "FittedRanker",
     "LambdaMART",
     "best_so_far",
+    "ndcg_by_stage",
     "refit_leaves",
     "stopping_point",
 ]

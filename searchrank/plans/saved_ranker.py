@@ -4,7 +4,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from searchrank.cluster import materialize, run_together
-from searchrank.models.lambdamart import QUICK, best_so_far, refit_leaves, stopping_point
+from searchrank.models.lambdamart import (
+    QUICK,
+    best_so_far,
+    ndcg_by_stage,
+    refit_leaves,
+    stopping_point,
+)
 from searchrank.models.trees import feature_importances
 from searchrank.operators import metrics
 from searchrank.operators.feature_tables import feature_label_split, training_table
@@ -32,14 +38,7 @@ def early_stopping_curve(
         lambda: inputs.saved_ranker(spark, input_dir),
         lambda: inputs.sided_ranking_rows(spark, input_dir),
     )
-    staged = ranker.transform_by_stage(rows.where("side = 'valid'"))
-    per_search = metrics.search_dcg(staged, best_first(), ["srch_id", "tree_no"])
-    ideal = metrics.ideal_dcg(rows.where("side = 'valid'"))
-    joined = per_search.join(ideal, "srch_id", "left")
-    means = joined.groupBy("tree_no").agg(F.avg(metrics.normalized("dcg")))
-
-    measured = dict(means.collect())
-    history = [measured.get(tree_no, 0.0) for tree_no in range(1, len(ranker.trees) + 1)]
+    history = ndcg_by_stage(ranker, rows.where("side = 'valid'"))
     stop = stopping_point(history, patience) or len(history) - 1
     curve = [
         (place + 1, history[place], best + 1, place == stop)

@@ -17,11 +17,11 @@ def test_every_job_is_listed_with_its_purpose(capsys):
 
 
 def test_settings_change_only_what_is_named():
-    assigned = {"max_trees": "7", "staggered": "false"}
+    assigned = {"max_trees": "7", "search_share": "0.25"}
     arguments = job_arguments(JOBS["train_and_rank"], "out", assigned)
     settings = arguments.pop("settings")
     assert arguments == {"output_dir": "out"}
-    assert (settings.max_trees, settings.staggered) == (7, False)
+    assert (settings.max_trees, settings.search_share) == (7, 0.25)
     assert settings.learning_rate == THOROUGH.learning_rate
 
 

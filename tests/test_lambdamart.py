@@ -8,7 +8,7 @@ from dataclasses import replace
 import numpy as np
 import pytest
 
-from searchrank.models.lambdamart import LambdaMART, dataset, growth, progress
+from searchrank.models.lambdamart import LambdaMART, boosting, dataset, growth, progress
 from searchrank.models.lambdamart.binning import Binning
 from searchrank.models.lambdamart.stopping import best_so_far, stopping_point
 from searchrank.models.trees import TreeEnsemble
@@ -103,11 +103,35 @@ def test_predictions_match_brute_force_and_rank_well(spark, rows, fitted):
     assert brute_force.lift_over_random(scored) > 0.2
 
 
-def test_leaves_are_newton_steps_and_the_first_split_is_the_best(spark, rows):
-    train = rows.where("side = 'train' AND srch_id < 1000")
+def best_first_gains(targets, splits, max_leaves: int, min_rows: int) -> list[float]:
+    """The gains of a tree that always splits its best leaf, by trying every split on every leaf."""
+
+    def error(side) -> float:
+        return targets[side].var() * side.sum()
+
+    leaves, gains = [np.ones(len(targets), bool)], []
+    while len(leaves) < max_leaves:
+        options = [
+            (error(leaf) - error(leaf & left) - error(leaf & ~left), place, left)
+            for place, leaf in enumerate(leaves)
+            for left in splits
+            if min((leaf & left).sum(), (leaf & ~left).sum()) >= min_rows
+        ]
+        gain, place, left = max(options, key=lambda option: option[0])
+        leaves[place : place + 1] = leaves[place] & left, leaves[place] & ~left
+        gains.append(gain)
+    return gains
+
+
+def test_every_tree_is_grown_best_first_on_fresh_gradients_with_newton_leaves(spark, rows):
+    train = rows.where("side = 'train'")
     settings = replace(SMALL, max_trees=5, search_share=1.0, feature_share=1.0)
     trees = brute_force.saved_trees(settings.fit(train).ensemble.to_table(spark).collect())
     records = train.collect()
+    assert max(Counter(row.srch_id for row in records).values()) == 500
+    columns = np.array([row.features for row in records]).T
+    thresholds = Binning.at_quantiles(train, len(columns), settings.max_bins).thresholds
+    splits = [values <= edge for values, edges in zip(columns, thresholds) for edge in edges]
 
     for count, tree in enumerate(trees):
         scores = {row.row_id: 0.0 for row in records}
@@ -116,35 +140,52 @@ def test_leaves_are_newton_steps_and_the_first_split_is_the_best(spark, rows):
         for leaf in tree.leaves:
             inside = [row.row_id for row in records if tree.leaf_of(row.features) is leaf]
             step = sum(gradient[i] for i in inside) / sum(weight[i] for i in inside)
-            assert leaf.leaf_value == pytest.approx(settings.learning_rate * step, abs=1e-5)
+            assert leaf.leaf_value == pytest.approx(settings.learning_rate * step, abs=1e-6)
 
-    gradient, _ = brute_force.lambda_gradients(records, {row.row_id: 0.0 for row in records})
-    targets = np.array([gradient[row.row_id] for row in records])
-    columns = np.array([row.features for row in records]).T
-    thresholds = Binning.at_quantiles(train, len(columns), settings.max_bins).thresholds
-    splits = [values <= edge for values, edges in zip(columns, thresholds) for edge in edges]
-    errors = [
-        sum(targets[side].var() * side.sum() for side in (left, ~left))
-        for left in splits
-        if min(left.sum(), (~left).sum()) >= settings.min_leaf_rows
+        targets = np.array([gradient[row.row_id] for row in records])
+        expected = best_first_gains(targets, splits, settings.max_leaves, settings.min_leaf_rows)
+        gains = [node.gain for node in tree.nodes.values() if not node.is_leaf]
+        assert tree.nodes[tree.root].gain == pytest.approx(expected[0], rel=1e-5)
+        assert sorted(gains) == pytest.approx(sorted(expected), rel=1e-5)
+
+
+def test_a_tree_grows_as_deep_as_its_gains_lead(spark):
+    """Each search's booked row has a feature of its own, so every split peels off one row."""
+    records = [
+        (2 * search + booked, search, 1, "train", booked, (booked * own).tolist())
+        for search, own in enumerate(np.eye(9))
+        for booked in (0, 1)
     ]
-    root = trees[0].nodes[trees[0].root]
-    assert root.gain == pytest.approx(targets.var() * len(targets) - min(errors))
+    settings = LambdaMART(1, max_leaves=10, min_leaf_rows=1, search_share=1.0, feature_share=1.0)
+    [tree] = settings.fit(small_table(spark, records, ROW_SCHEMA)).ensemble.trees
+
+    def depth(place: int) -> int:
+        node = tree.nodes[place]
+        return 0 if node.is_leaf else 1 + max(depth(node.left), depth(node.left + 1))
+
+    assert depth(0) == 9
 
 
-def test_each_tree_draws_its_own_share_of_searches_and_features(rows, monkeypatch):
-    split_leaves, roots = growth.split_leaves, []
+def test_each_tree_draws_its_own_searches_and_each_split_its_features(rows, monkeypatch):
+    grow, roots, children = growth.Grower.grow, [], []
 
-    def watched(tree, features, sums, *args, **kwargs):
-        if len(tree.nodes) == 1:
-            roots.append((frozenset(features[0]), sums[0, 0, 0].sum()))
-        return split_leaves(tree, features, sums, *args, **kwargs)
+    def watched(grower, features_at, run_pass):
+        def noted(measure):
+            probe, (validation, sums) = measure.args[0], run_pass(measure)
+            if len(probe.tree.nodes) == 1:
+                roots.append((frozenset(probe.features[0]), sums[0, 0, 0].sum()))
+            children.append(set(map(frozenset, probe.features)))
+            return validation, sums
 
-    monkeypatch.setattr(growth, "split_leaves", watched)
+        return grow(grower, features_at, noted)
+
+    monkeypatch.setattr(dataset, "ROWS_PER_PARTITION", 600)
+    monkeypatch.setattr(growth.Grower, "grow", watched)
     ordinary = rows.where("srch_id < 1000")
     SMALL.fit(ordinary)
     features, sizes = zip(*roots)
     assert set(map(len, features)) == {2} and len(set(features)) > 1
+    assert max(map(len, children)) > 1
     assert len(set(sizes)) > 5
     assert np.mean(sizes) == pytest.approx(ordinary.where("side = 'train'").count() / 2, rel=0.1)
 
@@ -158,14 +199,12 @@ def test_splitting_hot_searches_does_not_change_the_model(rows, fitted, as_if_la
 
 
 def test_losing_the_cache_does_not_change_the_model(spark, rows, fitted, monkeypatch):
-    total = dataset.BoostingData.total
-
-    def total_without_cache(data, measure):
+    def add_up_without_cache(parts):
         for cached in spark.sparkContext._jsc.getPersistentRDDs().values():
             cached.unpersist(True)
-        return total(data, measure)
+        return dataset.add_up(parts)
 
-    monkeypatch.setattr(dataset.BoostingData, "total", total_without_cache)
+    monkeypatch.setattr(boosting, "add_up", add_up_without_cache)
     monkeypatch.setattr(dataset, "TREES_PER_CHECKPOINT", 5)
     assert SMALL.fit(rows) == fitted
 
@@ -175,29 +214,24 @@ def test_a_stopped_run_resumes_to_the_same_model(rows, fitted, tmp_path, monkeyp
         stop_after(patch, trees=7)
         SMALL.fit(rows, progress_dir=str(tmp_path))
 
-    passes, total = [], dataset.BoostingData.total
+    started, ranked = [], dataset.BoostingData.ranked
 
-    def counted_total(data, measure):
-        passes.append(measure)
-        return total(data, measure)
+    def counted(data):
+        started.append(data)
+        return ranked(data)
 
-    monkeypatch.setattr(dataset.BoostingData, "total", counted_total)
+    monkeypatch.setattr(dataset.BoostingData, "ranked", counted)
     assert SMALL.fit(rows, progress_dir=str(tmp_path)) == fitted
-    assert len(passes) < SMALL.max_trees
+    # Rows are ranked once for each remaining tree, and once more to measure the last.
+    assert len(started) == SMALL.max_trees - 7 + 1
 
-    passes.clear()
+    started.clear()
     assert SMALL.fit(rows, progress_dir=str(tmp_path)) == fitted
-    assert not passes
+    assert not started
     with pytest.raises(ValueError, match="other settings or data"):
         SMALL.fit(rows.where("row_id > 0"), progress_dir=str(tmp_path))
 
 
-def test_staggered_growth_ranks_as_well_as_one_tree_at_a_time(rows, fitted):
-    sequential = replace(SMALL, staggered=False).fit(rows)
-    assert sequential.ensemble.trees[0] == fitted.ensemble.trees[0]
-    assert fitted.history[12] == pytest.approx(sequential.history[12], abs=0.02)
-
-
 def test_without_validation_searches_patience_runs_out_at_once(rows):
     result = replace(SMALL, patience=2).fit(rows.where("side = 'train'"))
     assert result.history == {1: 0.0, 2: 0.0, 3: 0.0}
