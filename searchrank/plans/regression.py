@@ -22,10 +22,10 @@ SWEEP_L1_RATIO = 0.7
 def _split_training_rows(spark: SparkSession, input_dir: str) -> DataFrame:
     table, side = run_together(
         spark,
-        lambda: inputs.training_rows(spark, input_dir, spread_out=True),
+        lambda: inputs.training_rows(spark, input_dir),
         lambda: random_row_side(price_outlier_filter(read_table(spark, input_dir, "search_log"))),
     )
-    return materialize(table.withColumn("side", side))
+    return table.withColumn("side", side)
 
 
 def _holdout_predictions(rows: DataFrame, estimator: ElasticNet | RandomForest) -> DataFrame:
@@ -53,14 +53,10 @@ def random_forest_holdout(
 def elastic_net_sweep(spark: SparkSession, input_dir: str) -> DataFrame:
     """Try 60 penalty strengths for the elastic net and mark the best by held-out R-squared.
 
-    Each side is read once, however many strengths are tried.
+    One pass measures both sides, however many strengths are tried.
     """
     rows = _split_training_rows(spark, input_dir)
-    train, test = run_together(
-        spark,
-        lambda: RegressionSummary.of(rows.where("side = 'train'")),
-        lambda: RegressionSummary.of(rows.where("side = 'test'")),
-    )
+    train, test = RegressionSummary.by_part(rows, "side = 'test'", 2)
     models = [ElasticNet(alpha, SWEEP_L1_RATIO).solve(train) for alpha in SWEEP_ALPHAS]
     test_r2 = [model.r2(test) for model in models]
     best = None if None in test_r2 else test_r2.index(max(test_r2))

@@ -6,8 +6,9 @@ import numpy as np
 import pytest
 
 from searchrank.models.elastic_net import ElasticNet, RegressionSummary
+from searchrank.models.forest import RandomForest
 from searchrank.operators.reshape import small_table
-from searchrank.plans import regression, sampling, submissions
+from searchrank.plans import inputs, regression, sampling, submissions
 from searchrank.plans.features_sql import SCORING_TABLE, TRAINING_TABLE
 from searchrank.schema import FEATURES
 from tests.support import assert_same_rows, assert_submission, sql_frame
@@ -135,3 +136,12 @@ def test_forest_predicts_held_out_rows(spark, folder):
     assert rows.prediction.between(0, 5).all()
     np.testing.assert_allclose(rows.test_r2, r2(test.score, test.prediction))
     assert test.score.corr(test.prediction) > (0.2 if len(test) >= 5000 else 0)
+
+
+def test_forest_learns_from_the_training_rows_alone_in_any_layout(spark, odd_dir):
+    settings = RandomForest(trees=4, max_depth=4)
+    result = regression.random_forest_holdout(spark, odd_dir, settings)
+    table = inputs.training_rows(spark, odd_dir)
+    training = table.join(result.where("side = 'train'"), "row_id", "left_semi").repartition(5)
+    expected = settings.fit(training).transform(table)
+    assert_same_rows(result.select("row_id", "prediction"), expected.select("row_id", "prediction"))
