@@ -1,7 +1,7 @@
 """Merging delivered log files into stored tables without going through the old log again.
 
-Run a job again with the same ``output_dir`` whenever files have been added to ``log_lines``. The
-names of merged files are committed together with their rows, so no file ever counts twice.
+Run a job again with the same ``output_dir`` whenever lines have been added to ``log_lines``, in any
+order. The numbers of merged lines are committed together with their rows, so each counts once.
 """
 
 from collections.abc import Callable
@@ -21,7 +21,7 @@ from searchrank.sources.output import Output
 from searchrank.sources.tables import read_table
 from searchrank.sources.versioned import KeyedTable
 
-_FILE_NAMES = struct(file_name=STRING)
+_LINE_NUMBERS = struct(line_no=BIGINT)
 _HOTEL_RATES = struct(
     prop_id=BIGINT,
     **dict.fromkeys(COUNTS, BIGINT),
@@ -40,7 +40,7 @@ def merge_deliveries(
     prepare: Callable[[DataFrame, str], DataFrame],
     combine: Callable[[DataFrame], DataFrame],
 ) -> DataFrame:
-    """Merge the delivered files that ``table`` has not seen, and return it.
+    """Merge the delivered lines that ``table`` has not seen, and return it.
 
     A new table starts from the old log. ``prepare`` gives rows from the named input table the
     columns of ``table``, and ``combine`` folds such rows into one per key.
@@ -48,21 +48,20 @@ def merge_deliveries(
     spark = table.batches.spark
     if table.next_number() == 0:
         old = prepare(read_table(spark, input_dir, "search_log"), "search_log")
-        table.upsert(0, combine(old), merged_files=small_table(spark, [], _FILE_NAMES))
+        table.upsert(0, combine(old), merged_lines=small_table(spark, [], _LINE_NUMBERS))
 
     lines = read_table(spark, input_dir, "log_lines")
-    merged = table.batches.read_attached("merged_files", _FILE_NAMES)
-    files = lines.select("file_name").distinct()
-    pending = materialize(files.join(merged, "file_name", "left_anti"))
+    merged = table.batches.read_attached("merged_lines", _LINE_NUMBERS)
+    pending = materialize(lines.select("line_no").join(merged, "line_no", "left_anti"))
     if pending.isEmpty():
         return table.read()
 
-    new_lines = lookup_join(lines, pending, ["file_name"], "left_semi", spread_by=["line_no"])
+    new_lines = lookup_join(lines, pending, ["line_no"], "left_semi", spread_by=["line_no"])
     judged = log_text.judge_lines(spread(new_lines.select(lines.columns), lines))
     arrived = materialize(prepare(log_text.good_rows(judged), "log_lines"))
     touched = arrived.select(table.keys).distinct()
     stored = lookup_join(table.read(), touched, table.keys, "left_semi", spread_by=table.keys)
-    table.upsert(table.next_number(), combine(stored.unionByName(arrived)), merged_files=pending)
+    table.upsert(table.next_number(), combine(stored.unionByName(arrived)), merged_lines=pending)
     return table.read()
 
 

@@ -1,9 +1,8 @@
 """The input tables: Parquet, stored as ``<input_dir>/<name>.parquet``, a file or a folder."""
 
-import re
-
 from pyspark.sql import DataFrame, SparkSession
 
+from searchrank.files import escape_pattern
 from searchrank.schema import TABLES
 
 
@@ -21,6 +20,6 @@ def stream_table(
 ) -> DataFrame:
     """Read a table as a stream of the Parquet files that it has and that are added to it."""
     # The file source rejects the path of a single file, but takes a pattern that matches it.
-    folder = re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", str(input_dir))
+    folder = escape_pattern(str(input_dir))
     reader = spark.readStream.schema(TABLES[name]).option("maxFilesPerTrigger", files_per_batch)
     return reader.parquet(table_path(folder, f"{{{name}}}"))

@@ -25,9 +25,12 @@ class AppendTable:
     def numbers(self) -> list[int]:
         return [int(name.removeprefix("batch=")) for name in files.children(self.spark, self.path)]
 
+    def has(self, number: int) -> bool:
+        return files.exists(self.spark, self._folder(number))
+
     def append(self, number: int, rows: DataFrame, **attached: DataFrame) -> None:
         """Add ``rows`` as batch ``number``, committing any ``attached`` tables with them."""
-        if files.exists(self.spark, self._folder(number)):
+        if self.has(number):
             return
         with files.publishing(self.spark, self._folder(number)) as draft:
             rows.selectExpr(*self.schema.names).write.parquet(draft)
@@ -39,6 +42,11 @@ class AppendTable:
         numbers = self.numbers() if numbers is None else numbers
         return self._scan([self._folder(number) for number in numbers], self.schema)
 
+    def stream(self) -> DataFrame:
+        """The rows of all batches, present and future, as a stream."""
+        batches = f"{files.escape_pattern(self.path)}/batch=*"
+        return self.spark.readStream.schema(self.schema).parquet(batches, recursiveFileLookup=True)
+
     def read_attached(self, name: str, schema: StructType) -> DataFrame:
         return self._scan([f"{self._folder(number)}/{name}" for number in self.numbers()], schema)
 
@@ -54,11 +62,12 @@ class AppendTable:
 class KeyedTable:
     """A table with one row per non-null key, in which batches insert or replace rows.
 
-    A batch stores only the rows that it changes. To keep reads short, every ``SNAPSHOT_EVERY``-th
-    batch stores the whole table, and a read starts there. Batches count from 0 without gaps.
+    A batch stores only the rows that it changes. Batches count from 0 without gaps. To keep reads
+    short, batch ``FIRST_SNAPSHOT`` and every doubling of that number store the whole table, and a
+    read starts there. All snapshots together hold at most twice as many rows as the changes.
     """
 
-    SNAPSHOT_EVERY = 32
+    FIRST_SNAPSHOT = 32
 
     def __init__(self, spark: SparkSession, path: str, schema: StructType, keys: Sequence[str]):
         self.batches, self.keys = AppendTable(spark, path, schema), list(keys)
@@ -68,10 +77,11 @@ class KeyedTable:
 
     def upsert(self, number: int, rows: DataFrame, **attached: DataFrame) -> None:
         """Insert or replace ``rows`` as batch ``number``, committing ``attached`` tables too."""
-        expected = self.next_number()
-        if number > expected:
-            raise ValueError(f"{self.batches.path} expects batch {expected}, not {number}")
-        if number and number % self.SNAPSHOT_EVERY == 0:
+        if self.batches.has(number):
+            return
+        if number and not self.batches.has(number - 1):
+            raise ValueError(f"{self.batches.path} expects batch {self.next_number()}, not {number}")
+        if number and number == self._snapshot_up_to(number):
             rows = self._overlay(self.read(), rows)
         self.batches.append(number, rows, **attached)
 
@@ -79,7 +89,7 @@ class KeyedTable:
         end = self.next_number()
         if end == 0:
             return self.batches.read([])
-        snapshot, *later = range(end - 1 - (end - 1) % self.SNAPSHOT_EVERY, end)
+        snapshot, *later = range(self._snapshot_up_to(end - 1), end)
         if not later:
             return self.batches.read([snapshot])
         changes = self.batches.read(later)
@@ -88,6 +98,10 @@ class KeyedTable:
             changes = top_k(changes, self.keys, [F.desc("_metadata.file_path")], 1, "_age")
         return self._overlay(self.batches.read([snapshot]), changes)
 
+    def _snapshot_up_to(self, number: int) -> int:
+        multiples = number // self.FIRST_SNAPSHOT
+        return multiples and self.FIRST_SNAPSHOT << multiples.bit_length() - 1
+
     def _overlay(self, old: DataFrame, new: DataFrame) -> DataFrame:
         kept = old.join(new, self.keys, "left_anti")
         return kept.selectExpr(*old.columns).union(new.selectExpr(*old.columns))

@@ -1,16 +1,33 @@
 """Running a stream in checkpointed micro-batches."""
 
 from collections.abc import Callable
+from typing import Literal
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
+from searchrank.session import session_settings
 from searchrank.sources.output import Output
+from searchrank.sources.versioned import AppendTable, KeyedTable
 
 FILES_PER_BATCH = 1000
 
+_STATE_SETTINGS = {
+    # State that never expires lives on disk, and a batch reads and saves only the keys it touches.
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
+
 
 def process_available(
-    stream: DataFrame, output: Output, name: str, handle: Callable[[int, DataFrame], object]
+    stream: DataFrame,
+    output: Output,
+    name: str,
+    handle: Callable[[int, DataFrame], object],
+    mode: Literal["update", "append"] = "update",
+    large_state: bool = False,
 ) -> None:
     """Pass the number and the new or changed rows of each batch to ``handle``, until none is left.
 
@@ -25,14 +42,36 @@ def process_available(
         finally:
             batch.unpersist()
 
-    query = (
-        stream.writeStream.outputMode("update")
+    writer = (
+        stream.writeStream.outputMode(mode)
         .foreachBatch(handle_cached)
         .option("checkpointLocation", output.path(f"checkpoints/{name}"))
         .trigger(availableNow=True)
-        .start()
     )
+    with session_settings(output.spark, _STATE_SETTINGS if large_state else {}):
+        query = writer.start()
     try:
         query.awaitTermination()
     finally:
         query.stop()
+
+
+def revise_by_search(
+    digests: AppendTable,
+    results: KeyedTable,
+    output: Output,
+    name: str,
+    combine: Callable[[DataFrame], DataFrame],
+) -> DataFrame:
+    """Revise ``results`` for the searches that have new ``digests``, and return them all.
+
+    A digest is the few rows that one batch contributes to a search, however many it brought. Spark's
+    state store keeps them by search, and ``combine`` gets all those of just the touched searches.
+    """
+    remembered = digests.stream().groupBy("srch_id").agg(F.collect_list(F.struct("*")).alias("all"))
+
+    def revise(number: int, touched: DataFrame) -> None:
+        results.upsert(number, combine(touched.select(F.inline("all"))))
+
+    process_available(remembered, output, name, revise, large_state=True)
+    return results.read()

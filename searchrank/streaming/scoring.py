@@ -18,8 +18,7 @@ from searchrank.schema import BIGINT, DOUBLE, INT, struct
 from searchrank.sources.output import Output
 from searchrank.sources.tables import read_table, stream_table
 from searchrank.sources.versioned import AppendTable, KeyedTable
-from searchrank.streaming.batches import FILES_PER_BATCH, process_available
-from searchrank.streaming.searches import touched_by
+from searchrank.streaming.batches import FILES_PER_BATCH, process_available, revise_by_search
 
 _TOP_HOTELS = struct(srch_id=BIGINT, rank_no=INT, prop_id=BIGINT, prediction=DOUBLE)
 
@@ -49,6 +48,11 @@ def stream_scoring_features(
     return table.read()
 
 
+def _top_five(scored: DataFrame) -> DataFrame:
+    best = scored.groupBy("srch_id", "prop_id").agg(F.max("prediction").alias("prediction"))
+    return top_k(best, ["srch_id"], best_first(ties=["prop_id"]), 5)
+
+
 def stream_top5_ranking(
     spark: SparkSession,
     input_dir: str,
@@ -57,8 +61,8 @@ def stream_top5_ranking(
 ) -> DataFrame:
     """Score arriving rows with the saved ranker and keep each search's five best hotels current.
 
-    A hotel counts with its highest prediction. That never falls, so a hotel that has dropped out
-    can only return by a new row, and the stored five are all that must be remembered.
+    A hotel counts with its highest prediction. One of the best five overall is thus among the best
+    five of some batch, and those are all that must be remembered.
     """
     output = Output(spark, output_dir)
     features_of, ranker = run_together(
@@ -68,15 +72,12 @@ def stream_top5_ranking(
             output.stage("ranker_nodes", lambda: read_table(spark, input_dir, "ranker_nodes"))
         ),
     )
+    leaders = AppendTable(spark, output.path("batch_leaders"), _TOP_HOTELS)
     table = KeyedTable(spark, output.path("top_hotels"), _TOP_HOTELS, ["srch_id", "rank_no"])
 
-    def revise(number: int, batch: DataFrame) -> None:
-        leaders = touched_by(batch, table.read()).drop("rank_no")
-        arrived = ranker.transform(feature_label_split(features_of(batch))).select(leaders.columns)
-        hotels = leaders.unionByName(arrived).groupBy("srch_id", "prop_id")
-        best = hotels.agg(F.max("prediction").alias("prediction"))
-        table.upsert(number, top_k(best, ["srch_id"], best_first(ties=["prop_id"]), 5))
+    def digest(number: int, batch: DataFrame) -> None:
+        leaders.append(number, _top_five(ranker.transform(feature_label_split(features_of(batch)))))
 
     stream = stream_table(spark, input_dir, "scoring_log", files_per_batch)
-    process_available(stream, output, "top_hotels", revise)
-    return table.read()
+    process_available(stream, output, "batch_leaders", digest)
+    return revise_by_search(leaders, table, output, "top_hotels", _top_five)

@@ -1,47 +1,58 @@
 """Results per search that are revised whenever more of a search arrives.
 
-Searches never expire, so a state store would come to hold the whole log and every run would have
-to load it. The rows are appended to a narrow Parquet table instead, and each batch recomputes from
-it just the searches that it touches.
+What must be remembered of a search is kept under its id in Spark's RocksDB state store. The work of
+a batch therefore follows the searches that it touches, however late its rows and long the history.
 """
 
+from functools import partial, reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from searchrank.functions.fragments import is_finite
 from searchrank.functions.labels import has_outcome, relevance_label
+from searchrank.functions.relevance import TOP_K
 from searchrank.operators.metrics import ndcg_at_k
-from searchrank.operators.ordering import best_first
-from searchrank.operators.skew import lookup_join
-from searchrank.operators.trials import TRIAL_SEARCH, trial_rows
-from searchrank.schema import BIGINT, DOUBLE, ROW_KEYS, STRING, struct
+from searchrank.operators.ordering import best_first, top_k
+from searchrank.operators.trials import TRIAL_SEARCH
+from searchrank.schema import BIGINT, DOUBLE, INT, ROW_KEYS, STRING, TIE_BREAK, struct
 from searchrank.sources.output import Output
 from searchrank.sources.tables import stream_table
 from searchrank.sources.versioned import AppendTable, KeyedTable
-from searchrank.streaming.batches import FILES_PER_BATCH, process_available
+from searchrank.streaming.batches import FILES_PER_BATCH, process_available, revise_by_search
 
 _TRIAL_NDCG = struct(
     trial=STRING, srch_id=BIGINT, row_count=BIGINT, scored_rows=BIGINT, ndcg=DOUBLE
 )
+# Rows with a row_id are contenders for a top five, and the others are counts of rows. Those without
+# a trial are about the log itself.
+_TRIAL_DIGEST = struct(
+    trial=STRING, **dict.fromkeys(ROW_KEYS, BIGINT), label=INT, prediction=DOUBLE, rows=BIGINT
+)
 
 
-def touched_by(batch: DataFrame, stored: DataFrame) -> DataFrame:
-    """The ``stored`` rows of the searches that occur in ``batch``.
+def _stack(*tables: DataFrame) -> DataFrame:
+    return reduce(partial(DataFrame.unionByName, allowMissingColumns=True), tables)
 
-    Search ids rise over time, so the range of the batch's ids lets Parquet skip older files.
-    """
-    searches = batch.select("srch_id").distinct()
-    [(first, last)] = batch.agg(F.min("srch_id"), F.max("srch_id")).collect()
-    nearby = stored.where(F.col("srch_id").between(first, last))
-    return lookup_join(nearby, searches, ["srch_id"], "left_semi", spread_by=stored.columns)
 
-
-def _search_outcomes(rows: DataFrame) -> DataFrame:
-    return (
-        rows.groupBy("srch_id")
+def stream_search_outcomes(
+    spark: SparkSession,
+    input_dir: str,
+    output_dir: str | None = None,
+    files_per_batch: int = FILES_PER_BATCH,
+) -> DataFrame:
+    """Keep each search's outcome and balancing class current as its rows arrive, late or twice."""
+    output = Output(spark, output_dir)
+    log = stream_table(spark, input_dir, "search_log", files_per_batch)
+    rows = log.select("srch_id", "row_id", "date_time", "booking_bool", "click_bool")
+    new_hotels = log.select("srch_id", "prop_id").dropDuplicates()
+    totals = (
+        _stack(rows, new_hotels)
+        .groupBy("srch_id")
         .agg(
             F.min("date_time").alias("search_time"),
-            F.count_distinct("prop_id").alias("hotel_count"),
-            F.count("*").alias("row_count"),
+            F.count("prop_id").alias("hotel_count"),
+            F.count("row_id").alias("row_count"),
             F.count_if(has_outcome("booked")).alias("bookings"),
             F.count_if(has_outcome("clicked")).alias("click_count"),
         )
@@ -51,37 +62,53 @@ def _search_outcomes(rows: DataFrame) -> DataFrame:
             " AS search_class",
         )
     )
+    outcomes = KeyedTable(spark, output.path("search_outcomes"), totals.schema, ["srch_id"])
+    process_available(totals, output, "search_outcomes", outcomes.upsert, large_state=True)
+    return outcomes.read()
 
 
-def stream_search_outcomes(
-    spark: SparkSession,
-    input_dir: str,
-    output_dir: str | None = None,
-    files_per_batch: int = FILES_PER_BATCH,
-) -> DataFrame:
-    """Keep each search's outcome and balancing class current as its rows arrive, late or twice."""
-    output = Output(spark, output_dir)
-    log = stream_table(spark, input_dir, "search_log", files_per_batch)
-    rows = log.select(*ROW_KEYS, "date_time", "booking_bool", "click_bool")
-    history = AppendTable(spark, output.path("search_rows"), rows.schema)
-    schema = _search_outcomes(rows).schema
-    outcomes = KeyedTable(spark, output.path("search_outcomes"), schema, ["srch_id"])
+def _trial_events(log: DataFrame, trial_scores: DataFrame) -> DataFrame:
+    """Log rows, the searches that trials cover, and every match of a row with a prediction.
+
+    ``rows`` is 1 for a log row, and for its first match with each trial.
+    """
+    outcomes = log.select(*ROW_KEYS, relevance_label().alias("label"))
+    finite = trial_scores.where(is_finite("prediction"))
+    newly_scored = finite.select(*TRIAL_SEARCH, "prop_id").dropDuplicates()
+    predictions = _stack(finite, newly_scored.withColumn("rows", F.lit(1)))
+    return _stack(
+        outcomes.withColumn("rows", F.lit(1)),
+        trial_scores.select(*TRIAL_SEARCH),
+        outcomes.join(predictions, ["srch_id", "prop_id"]),
+    )
 
-    def revise(number: int, batch: DataFrame) -> None:
-        history.append(number, batch.sortWithinPartitions("srch_id"))
-        outcomes.upsert(number, _search_outcomes(touched_by(batch, history.read())))
 
-    process_available(rows, output, "search_outcomes", revise)
-    return outcomes.read()
+def _best_per_row(rows: DataFrame) -> DataFrame:
+    return rows.groupBy("trial", *ROW_KEYS, "label").agg(F.max("prediction").alias("prediction"))
+
 
+def _trial_digest(events: DataFrame) -> DataFrame:
+    """A batch's counts, and the only rows of it that can ever matter to a search's NDCG.
 
-def _trial_ndcg(events: DataFrame) -> DataFrame:
-    outcomes = events.where("trial IS NULL").select(*ROW_KEYS, "label")
-    rows = trial_rows(outcomes, events.where("trial IS NOT NULL"))
-    coverage = rows.groupBy(*TRIAL_SEARCH).agg(
-        F.count("*").alias("row_count"), F.count("prediction").alias("scored_rows")
+    Those are each trial's best, the first in the order of unscored rows, and the most relevant.
+    """
+    shown = events.where("trial IS NULL").drop("rows")
+    scored = _best_per_row(events.where("prediction IS NOT NULL"))
+    return _stack(
+        events.groupBy(*TRIAL_SEARCH).agg(F.count("rows").alias("rows")),
+        top_k(scored, TRIAL_SEARCH, best_first(), TOP_K),
+        top_k(shown, ["srch_id"], TIE_BREAK, TOP_K),
+        top_k(shown.where("label > 0"), ["srch_id"], best_first("label"), TOP_K),
     )
-    return coverage.join(ndcg_at_k(rows, best_first(), TRIAL_SEARCH), list(TRIAL_SEARCH))
+
+
+def _trial_ndcg(digests: DataFrame) -> DataFrame:
+    shown, scored = digests.where("trial IS NULL").drop("trial"), digests.where("trial IS NOT NULL")
+    row_counts = shown.groupBy("srch_id").agg(F.sum("rows").alias("row_count"))
+    coverage = scored.groupBy(*TRIAL_SEARCH).agg(F.sum("rows").alias("scored_rows"))
+    contenders = _stack(scored, shown.join(coverage, "srch_id")).where("row_id IS NOT NULL")
+    quality = ndcg_at_k(_best_per_row(contenders), best_first(), TRIAL_SEARCH)
+    return coverage.join(row_counts, "srch_id").join(quality, list(TRIAL_SEARCH))
 
 
 def stream_trial_ndcg(
@@ -96,15 +123,12 @@ def stream_trial_ndcg(
     """
     output = Output(spark, output_dir)
     log = stream_table(spark, input_dir, "search_log", files_per_batch)
-    predictions = stream_table(spark, input_dir, "trial_scores", files_per_batch)
-    outcomes = log.select(*ROW_KEYS, relevance_label().alias("label"))
-    events = outcomes.unionByName(predictions, allowMissingColumns=True)
-    history = AppendTable(spark, output.path("trial_events"), events.schema)
+    events = _trial_events(log, stream_table(spark, input_dir, "trial_scores", files_per_batch))
+    digests = AppendTable(spark, output.path("trial_digests"), _TRIAL_DIGEST)
     quality = KeyedTable(spark, output.path("trial_ndcg"), _TRIAL_NDCG, TRIAL_SEARCH)
 
-    def revise(number: int, batch: DataFrame) -> None:
-        history.append(number, batch.sortWithinPartitions("srch_id"))
-        quality.upsert(number, _trial_ndcg(touched_by(batch, history.read())))
+    def digest(number: int, batch: DataFrame) -> None:
+        digests.append(number, _trial_digest(batch))
 
-    process_available(events, output, "trial_ndcg", revise)
-    return quality.read()
+    process_available(events, output, "trial_digests", digest, "append", large_state=True)
+    return revise_by_search(digests, quality, output, "trial_ndcg", _trial_ndcg)

@@ -13,9 +13,10 @@ from searchrank import streaming
 from searchrank.operators.reshape import small_table
 from searchrank.plans import ingest_sql, merges
 from searchrank.schema import BIGINT, STRING, struct
+from searchrank.session import session_settings
 from searchrank.sources.versioned import AppendTable, KeyedTable
 from tests.stated_results import STATED_RESULTS
-from tests.support import assert_same_rows, run_sql
+from tests.support import as_table, assert_same_rows, run_sql
 
 STOPPED = "stopped on purpose"
 
@@ -54,7 +55,7 @@ def fail_around_write(monkeypatch, batch: int, after_writing: bool) -> None:
 def test_a_stream_survives_stops_around_a_write(spark, odd_dir, tmp_path, monkeypatch, job):
     folder, output = tmp_path / "in", tmp_path / "out"
     tables = inbox(odd_dir, folder, STREAMED_TABLES[job])
-    monkeypatch.setattr(KeyedTable, "SNAPSHOT_EVERY", 2)
+    monkeypatch.setattr(KeyedTable, "FIRST_SNAPSHOT", 2)
 
     def deliver(piece: int) -> None:
         for name, rows in tables.items():
@@ -93,13 +94,51 @@ def test_either_trial_stream_may_run_ahead(spark, odd_dir, tmp_path, as_if_large
     assert_same_rows(results[1], run_sql(odd_dir, STATED_RESULTS[job]))
 
 
+@pytest.mark.parametrize(
+    "job",
+    [streaming.stream_search_outcomes, streaming.stream_top5_ranking, streaming.stream_trial_ndcg],
+)
+def test_late_rows_cost_only_their_own_searches(spark, odd_dir, tmp_path, job):
+    """Each of twenty batches brings ten new searches, and a late row for the very first."""
+    folder, output, names = tmp_path / "in", tmp_path / "out", STREAMED_TABLES[job]
+    inbox(odd_dir, folder, names)
+
+    def deliver(batch: int) -> None:
+        searches = [0, *range(10 * batch + 1, 10 * batch + 11)]
+        shared = {"prop_id": batch, "trial": "a", "prediction": 1.0, "click_bool": 1}
+        rows = [{"row_id": 1000 * batch + no, "srch_id": no, **shared} for no in searches]
+        for name in names:
+            pq.write_table(as_table(name, rows), folder / f"{name}.parquet" / f"{batch}.parquet")
+
+    with session_settings(spark, {"spark.sql.shuffle.partitions": "1"}):
+        for batch in range(19):
+            deliver(batch)
+        job(spark, str(folder), str(output), files_per_batch=1)
+        # With all earlier input and stored batches unreadable, only keyed state is left to use.
+        history = [*output.glob("*/batch=*/*.parquet"), *folder.glob("*.parquet/*.parquet")]
+        contents = {path: path.read_bytes() for path in history}
+        for path in history:
+            path.write_bytes(b"made unreadable for the test")
+        deliver(19)
+        job(spark, str(folder), str(output))
+        for path, content in contents.items():
+            path.write_bytes(content)
+        result = job(spark, str(folder), str(output))
+
+    assert_same_rows(result, run_sql(folder, STATED_RESULTS[job]))
+    revised = spark.read.parquet(max(result.inputFiles()))
+    assert {row.srch_id for row in revised.collect()} == {0, *range(191, 201)}
+
+
 @pytest.mark.parametrize("job", [merges.hotel_rates_merge, merges.log_upsert])
-def test_files_merge_once_in_any_order(spark, odd_dir, tmp_path, monkeypatch, job):
-    monkeypatch.setattr(KeyedTable, "SNAPSHOT_EVERY", 2)
+def test_files_merge_once_in_any_order_and_in_parts(spark, odd_dir, tmp_path, monkeypatch, job):
+    monkeypatch.setattr(KeyedTable, "FIRST_SNAPSHOT", 2)
     folder, output = tmp_path / "in", tmp_path / "out"
     lines = inbox(odd_dir, folder, ["log_lines"])["log_lines"]
-    for piece, names in enumerate((["ü.csv"], ["a.csv", "A.csv"])):
-        part = lines.filter(pc.field("file_name").isin(names))
+    early = (pc.field("file_name") == "ü.csv") | (pc.bit_wise_and(pc.field("line_no"), 8) == 0)
+    assert "a.csv" in {*lines.filter(early)["file_name"].to_pylist()}
+    assert "a.csv" in {*lines.filter(~early)["file_name"].to_pylist()}
+    for piece, part in enumerate((lines.filter(early), lines.filter(~early))):
         pq.write_table(part, folder / "log_lines.parquet" / f"{piece}.parquet")
         job(spark, str(folder), str(output))
 
@@ -109,7 +148,7 @@ def test_files_merge_once_in_any_order(spark, odd_dir, tmp_path, monkeypatch, jo
 
 
 def test_a_keyed_table_stores_changes_and_periodic_snapshots(spark, tmp_path, monkeypatch):
-    monkeypatch.setattr(KeyedTable, "SNAPSHOT_EVERY", 4)
+    monkeypatch.setattr(KeyedTable, "FIRST_SNAPSHOT", 4)
     schema, expected = struct(key=BIGINT, value=STRING), {}
     table = KeyedTable(spark, str(tmp_path), schema, ["key"])
     assert table.read().isEmpty()
