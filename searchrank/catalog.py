@@ -15,6 +15,7 @@ from searchrank.plans import (
     exploration,
     exports,
     features,
+    handover,
     ingest,
     merges,
     regression,
@@ -41,6 +42,7 @@ _MODULES = (
     evaluation,
     experiments,
     submissions,
+    handover,
     streaming,
 )
 
@@ -61,6 +63,13 @@ JOBS: dict[str, Job] = {
     if _is_job(member, module)
 }
 
+# Commands that take the paths of single files in place of a folder of tables.
+FILE_COMMANDS: dict[str, Job] = {
+    "train-files": handover.train_and_rank_files,
+    "score-file": handover.score_ranking_file,
+    "submit-scores": handover.submit_score_file,
+}
+
 
 def summary(job: Job) -> str:
     return inspect.getdoc(job).splitlines()[0]

@@ -1,4 +1,4 @@
-"""The command line: list the jobs, import files as input tables, and run a job."""
+"""The command line: list the jobs, import files as input tables, and run a job on tables or files."""
 
 import argparse
 import ast
@@ -9,7 +9,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
-from searchrank.catalog import JOBS, Job, summary
+from searchrank.catalog import FILE_COMMANDS, JOBS, Job, summary
 from searchrank.files import publishing
 from searchrank.plans.ingest import import_files
 from searchrank.schema import TABLES
@@ -45,9 +45,20 @@ def _parser() -> argparse.ArgumentParser:
     run.add_argument("--output", metavar="DIR", help="folder for what the job stores")
     run.add_argument("--save", metavar="PATH", help="write the result: CSV if *.csv, else Parquet")
     run.add_argument("--set", help="a parameter of the job or of its model", **repeatable)
+
+    for name, job in FILE_COMMANDS.items():
+        command = commands.add_parser(name, parents=[session], help=summary(job))
+        for path in _paths(job):
+            command.add_argument(path)
+        command.add_argument("--output", required=True, metavar="DIR", help="folder for the results")
+        command.add_argument("--set", help="a parameter of the model", **repeatable)
     return parser
 
 
+def _paths(job: Job) -> list[str]:
+    return [name for name in inspect.signature(job).parameters if name.endswith("_path")]
+
+
 def _literal(value: str) -> object:
     try:
         return ast.literal_eval(value.capitalize() if value in ("true", "false") else value)
@@ -64,7 +75,7 @@ def job_arguments(job: Job, output_dir: str | None, assigned: dict[str, str]) ->
             raise ValueError(f"{job.__name__} stores nothing; use --save to keep its result")
         arguments["output_dir"] = output_dir
 
-    known = set(parameters) - {"spark", "input_dir", "settings"}
+    known = set(parameters) - {"spark", "input_dir", "settings", *_paths(job)}
     model = parameters["settings"].default if "settings" in parameters else None
     model_settings = {field.name for field in dataclasses.fields(model)} if model else set()
     if unknown := arguments.keys() - known - model_settings:
@@ -86,6 +97,16 @@ def _deliver(result: DataFrame, path: str | None) -> None:
             result.write.parquet(draft)
 
 
+def _run(
+    parser: argparse.ArgumentParser, options: argparse.Namespace, job: Job, inputs: Sequence[str]
+) -> DataFrame:
+    try:
+        arguments = job_arguments(job, options.output, dict(options.set))
+    except (TypeError, ValueError) as error:
+        parser.error(str(error))
+    return job(build_session(options.master, dict(options.conf)), *inputs, **arguments)
+
+
 def main(argv: Sequence[str] | None = None) -> None:
     parser = _parser()
     options = parser.parse_args(argv)
@@ -99,13 +120,10 @@ def main(argv: Sequence[str] | None = None) -> None:
         spark = build_session(options.master, dict(options.conf))
         table = import_files(spark, options.table, options.source, options.into)
         print(f"imported {table.count()} rows as {options.table}")
-    elif options.job not in JOBS:
-        parser.error(f"there is no job {options.job}; see the list command")
+    elif options.command in FILE_COMMANDS:
+        job = FILE_COMMANDS[options.command]
+        _run(parser, options, job, [getattr(options, name) for name in _paths(job)]).show()
+    elif options.job in JOBS:
+        _deliver(_run(parser, options, JOBS[options.job], [options.input]), options.save)
     else:
-        job = JOBS[options.job]
-        try:
-            arguments = job_arguments(job, options.output, dict(options.set))
-        except (TypeError, ValueError) as error:
-            parser.error(str(error))
-        spark = build_session(options.master, dict(options.conf))
-        _deliver(job(spark, options.input, **arguments), options.save)
+        parser.error(f"there is no job {options.job}; see the list command")

@@ -11,6 +11,7 @@ from searchrank.cluster import materialize, run_together
 from searchrank.functions import features
 from searchrank.functions.labels import relevance_label
 from searchrank.operators.cleaning import (
+    PRICE_LIMIT,
     fill_constant,
     impute_quantile,
     is_price_outlier,
@@ -85,10 +86,10 @@ class LogStatistics(NamedTuple):
         return dict(zip(FILL_QUANTILES, self[: len(FILL_QUANTILES)]))
 
 
-def fit_statistics(log: DataFrame) -> LogStatistics:
+def fit_statistics(log: DataFrame, price_limit: float = PRICE_LIMIT) -> LogStatistics:
     """Fill values from all rows, and maxima from the rows that are not price outliers."""
     crossed = ("srch_booking_window", "srch_children_count")
-    kept = ~is_price_outlier()
+    kept = ~is_price_outlier(price_limit)
     of_kept_rows = (F.when(kept, log[name]).alias(name) for name in crossed)
     measured = log.select(*FILL_QUANTILES, *of_kept_rows)
     wanted = FILL_QUANTILES | dict.fromkeys(crossed, 1.0)
@@ -113,7 +114,7 @@ def _derive(rated: DataFrame, statistics: LogStatistics, columns: Sequence[str])
             "starrating_diff": features.starrating_diff(),
             "usd_diff": features.finite_or(features.usd_diff(), features.UNKNOWN_PRICE_GAP),
             "ad_vs_real": features.ad_vs_real(),
-            "avg_comp_rate": features.competitor_mean(),
+            "avg_comp_rate": F.nanvl(features.competitor_mean(), F.lit(0.0)),
             "roomcount_bookwindow": features.feature_cross(
                 "srch_room_count", "srch_booking_window", statistics.max_booking_window
             ),
@@ -126,7 +127,12 @@ def _derive(rated: DataFrame, statistics: LogStatistics, columns: Sequence[str])
     return replace_non_finite(derived.selectExpr(*columns))
 
 
-def training_table(log: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
+def training_table(
+    log: DataFrame,
+    keep: Sequence[str] = (),
+    booked_grade: int = 5,
+    price_limit: float = PRICE_LIMIT,
+) -> DataFrame:
     """Features and relevance ``score`` for each row of a labelled log, price outliers aside.
 
     Hotel rates come from the same rows and so include each row's own outcome. To measure a model on
@@ -134,10 +140,10 @@ def training_table(log: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     """
     statistics, rated = run_together(
         log.sparkSession,
-        lambda: fit_statistics(log),
-        lambda: item_rate_join(price_outlier_filter(log)),
+        lambda: fit_statistics(log, price_limit),
+        lambda: item_rate_join(price_outlier_filter(log, price_limit)),
     )
-    labelled = rated.withColumn("score", relevance_label())
+    labelled = rated.withColumn("score", relevance_label(booked_grade=booked_grade))
     return _derive(labelled, statistics, (*TRAINING_SCHEMA.names, *keep))
 
 
@@ -169,9 +175,11 @@ def scoring_table(log: DataFrame, lookup: DataFrame) -> DataFrame:
     return _derive(rated, statistics, SCORING_SCHEMA.names)
 
 
-def frozen_scoring_table(log: DataFrame, lookup: DataFrame, statistics: LogStatistics) -> DataFrame:
+def frozen_scoring_table(
+    log: DataFrame, lookup: DataFrame, statistics: LogStatistics, keep: Sequence[str] = ()
+) -> DataFrame:
     """Features of every row from values fixed at training time; no row affects another."""
-    return _derive(rate_lookup_join(log, lookup), statistics, SCORING_SCHEMA.names)
+    return _derive(rate_lookup_join(log, lookup), statistics, (*SCORING_SCHEMA.names, *keep))
 
 
 def with_history_gaps(log: DataFrame) -> DataFrame:

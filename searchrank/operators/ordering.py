@@ -66,9 +66,44 @@ def number_runs(ordered: DataFrame, key: str, name: str) -> DataFrame:
     return _add_offsets(ranged, name, offsets)
 
 
-def _add_offsets(ranged: DataFrame, name: str, offsets: Mapping[int, int]) -> DataFrame:
+def sort_and_rank(rows: DataFrame, key: str, order: Order, name: str = "rank_no") -> DataFrame:
+    """Sort ``rows`` by a non-null ``key`` and then ``order``, and count each key's rows from 1.
+
+    One shuffle gives both the ranks and the order of a file. A key may span many partitions.
+    """
+
+    def count_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        last_key, last_rank = None, 0
+        for batch in filter(len, batches):
+            keys, places = batch.column(key).to_numpy(zero_copy_only=False), np.arange(len(batch))
+            starts = np.r_[keys[0] != last_key, keys[1:] != keys[:-1]]
+            ranks = places + 1 - np.maximum.accumulate(np.where(starts, places, -last_rank))
+            last_key, last_rank = keys[-1], ranks[-1]
+            yield batch.append_column(name, pa.array(ranks))
+
+    schema = rows.withColumn(name, F.lit(None).cast("bigint")).schema
+    local_ranks = rows.orderBy(key, *order).mapInArrow(count_rows, schema)
+    places = {_RANGE: F.spark_partition_id(), _PLACE: F.monotonically_increasing_id()}
+    ranged = materialize(local_ranks.withColumns(places))
+    ends = F.min(_PLACE), F.min(key), F.max(key), F.max_by(name, _PLACE)
+    extents = sorted(ranged.groupBy(_RANGE).agg(*ends).collect())
+    first_places, carried, open_key, open_rows = {}, {}, None, 0
+    for range_no, first_place, first_key, last_key, last_rank in extents:
+        first_places[range_no] = first_place
+        carried[range_no] = open_rows if first_key == open_key else 0
+        open_key, open_rows = last_key, last_rank + (open_rows if last_key == open_key else 0)
+    opens_range = F.col(name) == F.col(_PLACE) - _per_range(first_places) + 1
+    rank = F.col(name) + F.when(opens_range, _per_range(carried)).otherwise(0)
+    return ranged.withColumn(name, rank.cast("int")).drop(_RANGE, _PLACE)
+
+
+def _per_range(offsets: Mapping[int, int]) -> Column:
     listed = ", ".join(f"{offsets.get(no, 0)}L" for no in range(max(offsets, default=0) + 1))
-    return ranged.withColumn(name, F.col(name) + F.expr(f"array({listed})[{_RANGE}]")).drop(_RANGE)
+    return F.expr(f"array({listed})[{_RANGE}]")
+
+
+def _add_offsets(ranged: DataFrame, name: str, offsets: Mapping[int, int]) -> DataFrame:
+    return ranged.withColumn(name, F.col(name) + _per_range(offsets)).drop(_RANGE)
 
 
 def top_k(

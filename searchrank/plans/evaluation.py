@@ -30,6 +30,40 @@ def trial_ndcg(spark: SparkSession, input_dir: str) -> DataFrame:
     return _for_each(scores.select("trial").distinct(), means)
 
 
+def trial_head_to_head(spark: SparkSession, input_dir: str, margin: float = 1e-9) -> DataFrame:
+    """Compare every two earlier models by NDCG@5, search by search, where both scored it.
+
+    Pairing the searches takes their difficulty out of ``mean_diff`` and its ``std_error``. A trial
+    wins a search if it is better there by more than ``margin``.
+    """
+    scores = read_table(spark, input_dir, "trial_scores")
+    rows = trial_rows(inputs.labelled_log(spark, input_dir), scores)
+    quality = materialize(ndcg_at_k(rows, best_first(), TRIAL_SEARCH))
+    first, second = (quality.toDF(f"trial_{side}", "srch_id", f"ndcg_{side}") for side in "ab")
+    difference = F.col("ndcg_a") - F.col("ndcg_b")
+    compared = (
+        first.join(second, "srch_id")
+        .where("trial_a < trial_b")
+        .groupBy("trial_a", "trial_b")
+        .agg(
+            F.count("*").alias("search_count"),
+            F.avg("ndcg_a").alias("ndcg_a"),
+            F.avg("ndcg_b").alias("ndcg_b"),
+            F.avg(difference).alias("mean_diff"),
+            (F.stddev_samp(difference) / F.sqrt(F.count("*"))).alias("std_error"),
+            F.count_if(difference > margin).alias("wins_a"),
+            F.count_if(difference < -margin).alias("wins_b"),
+        )
+    )
+    # There is one name per model run, however large the log is.
+    pairs = (
+        scores.agg(F.collect_set("trial").alias("names"))
+        .selectExpr("names", "explode(names) AS trial_a")
+        .selectExpr("trial_a", "explode(filter(names, name -> name > trial_a)) AS trial_b")
+    )
+    return _for_each(pairs, compared).fillna(0, ["wins_a", "wins_b"])
+
+
 def trial_r2(spark: SparkSession, input_dir: str) -> DataFrame:
     """Score each earlier model by R-squared against the relevance label, on the rows it scored."""
     scores = read_table(spark, input_dir, "trial_scores")

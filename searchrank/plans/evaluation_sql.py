@@ -33,6 +33,20 @@ def _trial_means(label: str) -> str:
 
 TRIAL_NDCG = _trial_means(LABEL)
 
+PAIRED_TRIAL_NDCG = f"""
+WITH labelled AS (SELECT *, {LABEL} AS label FROM ({TRIAL_ROWS})),
+quality AS {search_ndcg("labelled", "trial, srch_id", BEST_FIRST)},
+paired AS (
+    SELECT a.trial AS trial_a, b.trial AS trial_b, a.ndcg AS a, b.ndcg AS b
+    FROM quality a JOIN quality b USING (srch_id))
+SELECT trial_a, trial_b, count(a) AS search_count, avg(a) AS ndcg_a, avg(b) AS ndcg_b,
+    avg(a - b) AS mean_diff, stddev_samp(a - b) / sqrt(count(a)) AS std_error,
+    count(*) FILTER (a - b > 1e-9) AS wins_a, count(*) FILTER (a - b < -1e-9) AS wins_b
+FROM {_TRIALS} x(trial_a) JOIN {_TRIALS} y(trial_b) ON trial_a < trial_b
+LEFT JOIN paired USING (trial_a, trial_b)
+GROUP BY trial_a, trial_b
+"""
+
 NDCG_BY_LABEL_SCHEME = " UNION ALL ".join(
     f"SELECT trial, '{scheme}' AS scheme, search_count, mean_ndcg FROM ({_trial_means(label)})"
     for scheme, label in (

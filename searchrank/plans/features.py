@@ -3,15 +3,15 @@
 from typing import Literal
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import StructType
 
-from searchrank.cluster import run_together, spread
+from searchrank.cluster import materialize, run_together, spread
 from searchrank.operators import feature_tables
+from searchrank.operators.cleaning import PRICE_LIMIT, is_price_outlier
 from searchrank.operators.feature_tables import STATISTICS_SCHEMA, LogStatistics, fit_statistics
 from searchrank.operators.rates import RATES_SCHEMA, item_rates
 from searchrank.operators.reshape import small_table
-from searchrank.operators.sampling import balance_groups
-from searchrank.schema import ROW_KEYS, STRING, struct
+from searchrank.operators.sampling import SEARCHES_PER_CLASS, balance_groups
+from searchrank.schema import ROW_KEYS
 from searchrank.sources.csv_files import csv_scan, csv_sink
 from searchrank.sources.output import Output
 from searchrank.sources.tables import read_table
@@ -24,17 +24,30 @@ def clean_log(spark: SparkSession, input_dir: str) -> DataFrame:
     return feature_tables.cleaned_log(read_table(spark, input_dir, "search_log"))
 
 
+def _stored_statistics(input_dir: str, output: Output, log_name: str) -> DataFrame:
+    """The statistics of a log as stored in ``output``, where they are fitted if absent."""
+
+    def fit() -> DataFrame:
+        statistics = fit_statistics(read_table(output.spark, input_dir, log_name))
+        return small_table(output.spark, [statistics], STATISTICS_SCHEMA)
+
+    return output.stage(f"{log_name}_statistics", fit)
+
+
 def fitted_statistics(
     spark: SparkSession, input_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Store the fill values and maxima that feature building takes from each of the two logs."""
+    """Store the fill values and maxima that feature building takes from each of the two logs.
 
-    def fit(name: str) -> tuple:
-        return name, *fit_statistics(read_table(spark, input_dir, name))
+    Scoring jobs with the same ``output_dir`` apply those of the labelled log.
+    """
+    output = Output(spark, output_dir)
+
+    def named(name: str) -> DataFrame:
+        return _stored_statistics(input_dir, output, name).selectExpr(f"'{name}' AS log_name", "*")
 
-    both = run_together(spark, lambda: fit("search_log"), lambda: fit("scoring_log"))
-    schema = StructType([*struct(log_name=STRING), *STATISTICS_SCHEMA])
-    return Output(spark, output_dir).store("statistics", small_table(spark, both, schema))
+    both = run_together(spark, lambda: named("search_log"), lambda: named("scoring_log"))
+    return DataFrame.unionByName(*both)
 
 
 def hotel_rate_lookup(
@@ -45,7 +58,8 @@ def hotel_rate_lookup(
     return csv_sink(rates, Output(spark, output_dir).path(RATE_LOOKUP))
 
 
-def _stored_rate_lookup(input_dir: str, output: Output) -> DataFrame:
+def stored_rate_lookup(input_dir: str, output: Output) -> DataFrame:
+    """The hotel rates as stored in ``output``, where they are counted if absent."""
     if output.has(RATE_LOOKUP):
         return csv_scan(output.spark, output.path(RATE_LOOKUP), RATES_SCHEMA)
     return hotel_rate_lookup(output.spark, input_dir, output.folder)
@@ -61,7 +75,7 @@ def build_features(
         table = feature_tables.training_table(log)
     elif mode == "scoring":
         log = read_table(spark, input_dir, "scoring_log")
-        table = feature_tables.scoring_table(log, _stored_rate_lookup(input_dir, output))
+        table = feature_tables.scoring_table(log, stored_rate_lookup(input_dir, output))
     else:
         raise ValueError(f"unknown mode {mode!r}; choose train or scoring")
     feature_tables.check_feature_columns(table)
@@ -73,6 +87,27 @@ def train_features(spark: SparkSession, input_dir: str, output_dir: str | None =
     return build_features(spark, input_dir, output_dir, "train")
 
 
+def configured_training_table(
+    spark: SparkSession,
+    input_dir: str,
+    output_dir: str | None = None,
+    sample_size: int | None = SEARCHES_PER_CLASS,
+    booked_grade: int = 10,
+    price_limit: float = PRICE_LIMIT,
+) -> DataFrame:
+    """Build the training table from a balanced sample, with a chosen booked grade and price limit.
+
+    ``sample_size`` is the number of searches per class, and None takes the whole log. The kept rows
+    are written as CSV. The result also lists the keys of those over the limit, marked by ``is_kept``.
+    """
+    log = read_table(spark, input_dir, "search_log")
+    drawn = log if sample_size is None else materialize(balance_groups(log, sample_size))
+    table = feature_tables.training_table(drawn, booked_grade=booked_grade, price_limit=price_limit)
+    kept = csv_sink(table, Output(spark, output_dir).path("train_features.csv"))
+    dropped = drawn.where(is_price_outlier(price_limit)).selectExpr(*ROW_KEYS, "false AS is_kept")
+    return kept.selectExpr("*", "true AS is_kept").unionByName(dropped, allowMissingColumns=True)
+
+
 def scoring_features(
     spark: SparkSession, input_dir: str, output_dir: str | None = None
 ) -> DataFrame:
@@ -85,19 +120,10 @@ def scoring_features(
 
 def training_values(input_dir: str, output: Output) -> tuple[DataFrame, LogStatistics]:
     """The hotel rates and statistics stored in ``output``, fitted on the labelled log if absent."""
-    spark = output.spark
-
-    def fit_rates() -> DataFrame:
-        return item_rates(read_table(spark, input_dir, "search_log"))
-
-    def fit_values() -> DataFrame:
-        statistics = fit_statistics(read_table(spark, input_dir, "search_log"))
-        return small_table(spark, [statistics], STATISTICS_SCHEMA)
-
     rates, [values] = run_together(
-        spark,
-        lambda: output.stage("hotel_rates", fit_rates),
-        lambda: output.stage("training_statistics", fit_values).collect(),
+        output.spark,
+        lambda: stored_rate_lookup(input_dir, output),
+        lambda: _stored_statistics(input_dir, output, "search_log").collect(),
     )
     return rates, LogStatistics(**values.asDict())
 
@@ -107,8 +133,8 @@ def scoring_features_frozen(
 ) -> DataFrame:
     """Build features for every unlabelled row from values stored at training time.
 
-    No row is dropped, so no hotel goes unranked. A later run with the same ``output_dir`` applies
-    the same stored values and does not need the labelled log.
+    No row is dropped, so no hotel goes unranked. Values that an earlier run, or ``fitted_statistics``
+    and ``hotel_rate_lookup``, left in ``output_dir`` are applied without the labelled log.
     """
     rates, statistics = training_values(input_dir, Output(spark, output_dir))
     log = read_table(spark, input_dir, "scoring_log")
@@ -121,12 +147,15 @@ def holdout_features(spark: SparkSession, input_dir: str) -> DataFrame:
 
 
 def balanced_features(
-    spark: SparkSession, input_dir: str, output_dir: str | None = None
+    spark: SparkSession,
+    input_dir: str,
+    output_dir: str | None = None,
+    sample_size: int = SEARCHES_PER_CLASS,
 ) -> DataFrame:
     """Build a small training table from equally many booked and unbooked searches."""
     output = Output(spark, output_dir)
     log = read_table(spark, input_dir, "search_log")
-    balanced = spread(balance_groups(log), log)
+    balanced = spread(balance_groups(log, sample_size), log)
     filled = csv_sink(
         feature_tables.constant_filled_log(balanced), output.path("balanced_filled_log.csv")
     )

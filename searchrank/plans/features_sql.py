@@ -64,7 +64,7 @@ def _feature_table(log: str, fitted_on: str, rates: str, rows: str = _KEPT) -> s
         {finite("prop_starrating - prop_review_score")} AS ad_vs_real,
         coalesce(booked_percentage, 1.92) AS booked_percentage,
         coalesce(clicked_percentage, 2.74) AS clicked_percentage,
-        {finite(COMPETITOR_MEAN)} AS avg_comp_rate,
+        if(isnan({COMPETITOR_MEAN}), 0, {finite(COMPETITOR_MEAN)}) AS avg_comp_rate,
         srch_room_count::BIGINT * (SELECT max_booking_window FROM fitted) + srch_booking_window
             AS roomcount_bookwindow,
         srch_adults_count::BIGINT * (SELECT max_children_count FROM fitted) + srch_children_count

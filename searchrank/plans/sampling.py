@@ -5,6 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from searchrank.cluster import spread
 from searchrank.operators.cleaning import price_outlier_filter
 from searchrank.operators.sampling import (
+    SEARCHES_PER_CLASS,
     balance_groups,
     downsample_majority,
     random_row_side,
@@ -17,10 +18,15 @@ from searchrank.sources.output import Output
 from searchrank.sources.tables import read_table
 
 
-def balanced_log(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
+def balanced_log(
+    spark: SparkSession,
+    input_dir: str,
+    output_dir: str | None = None,
+    sample_size: int = SEARCHES_PER_CLASS,
+) -> DataFrame:
     """Save a smaller log of whole searches, half with exactly one booking and half with none."""
     log = read_table(spark, input_dir, "search_log")
-    balanced = spread(balance_groups(log), log)
+    balanced = spread(balance_groups(log, sample_size), log)
     return csv_sink(balanced, Output(spark, output_dir).path("balanced_log.csv"))
 
 

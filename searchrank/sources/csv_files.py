@@ -5,8 +5,14 @@ from pyspark.sql.types import StringType, StructField, StructType
 
 from searchrank.files import publishing
 
-_READ_OPTIONS = {
+_WRITE_OPTIONS = {
     "header": "true",
+    "escape": '"',
+    "ignoreLeadingWhiteSpace": "false",
+    "ignoreTrailingWhiteSpace": "false",
+}
+_READ_OPTIONS = {
+    **_WRITE_OPTIONS,
     "enforceSchema": "false",
     "mode": "FAILFAST",
     "nullValue": "NULL",
@@ -34,10 +40,14 @@ def csv_sink(rows: DataFrame, path: str) -> DataFrame:
     times = [name for name, kind in rows.dtypes if kind == "timestamp_ntz"]
     spelled = rows.withColumns({name: rows[name].cast("string") for name in times})
     with publishing(rows.sparkSession, path) as draft:
-        spelled.write.csv(draft, header=True)
-    return rows.sparkSession.read.options(**_READ_OPTIONS).csv(path, schema=rows.schema)
+        spelled.write.options(**_WRITE_OPTIONS).csv(draft)
+    reader = rows.sparkSession.read.options(**_READ_OPTIONS)
+    if any(kind == "string" for _, kind in rows.dtypes):
+        # Strings may hold line ends or spell NULL. Only a field with nothing in it is then null.
+        reader = reader.options(multiLine="true", lineSep="\n", nullValue="\0")
+    return reader.csv(path, schema=rows.schema)
 
 
-def submission_export(ranked: DataFrame, path: str) -> None:
-    """Write ``srch_id,prop_id`` with searches in rising order and each one's best hotel first."""
-    csv_sink(ranked.orderBy("srch_id", "rank_no").select("srch_id", "prop_id"), path)
+def submission_export(ordered: DataFrame, path: str) -> None:
+    """Write ``srch_id,prop_id`` of rows that are sorted by search, each one's best hotel first."""
+    csv_sink(ordered.select("srch_id", "prop_id"), path)

@@ -7,7 +7,7 @@ from searchrank.cluster import run_together
 from searchrank.functions.fragments import finite_or_null, once, text
 from searchrank.operators.ordering import number_rows
 from searchrank.sources.spelling import DECIMAL, INFINITE, whole
-from searchrank.sources.text_files import read_lines, scan_lines, write_lines
+from searchrank.sources.text_files import read_lines, write_lines
 
 
 def read_scores(lines: DataFrame) -> DataFrame:
@@ -35,22 +35,25 @@ def score_line(prediction: str = "prediction") -> Column:
 
 
 def predictions_sink(rows: DataFrame, path: str) -> None:
-    """Write each ``prediction`` in the order of ``rows``, and fail unless every row got a line."""
-    write_lines(rows.select(score_line().alias("line_text")), path)
-    spark = rows.sparkSession
-    written, expected = run_together(spark, scan_lines(spark, path).count, rows.count)
-    if written != expected:
-        raise ValueError(f"{path} has {written} lines for {expected} rows")
+    """Write each ``prediction`` in the order of ``rows``; publish it only if every row has one."""
+
+    def check(lines: DataFrame) -> None:
+        scores = lines.where("line_text != ''")
+        written, expected = run_together(rows.sparkSession, scores.count, rows.count)
+        if written != expected:
+            raise ValueError(f"{path} has {written} scores for {expected} rows")
+
+    write_lines(rows.select(score_line().alias("line_text")), path, check)
 
 
 def attach_predictions(rows: DataFrame, scores: DataFrame) -> DataFrame:
-    """Give the n-th row by ``row_id`` the n-th score by ``line_no``.
+    """Give the n-th row by ``row_id`` the n-th score by ``line_no``, and n as its ``score_no``.
 
     Rows beyond the last score get null, and surplus scores go unused.
     """
     numbered_rows, numbered_scores = run_together(
         rows.sparkSession,
-        lambda: number_rows(rows, ["row_id"], "place"),
-        lambda: number_rows(scores, ["line_no"], "place").select("place", "prediction"),
+        lambda: number_rows(rows, ["row_id"], "score_no"),
+        lambda: number_rows(scores, ["line_no"], "score_no").select("score_no", "prediction"),
     )
-    return numbered_rows.join(numbered_scores, "place", "left").drop("place")
+    return numbered_rows.join(numbered_scores, "score_no", "left")

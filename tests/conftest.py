@@ -6,9 +6,8 @@ from pathlib import Path
 import pytest
 
 from searchrank.operators import skew
-from searchrank.session import build_session
+from searchrank.session import build_session, session_settings
 from tests.odd_tables import write_odd_tables
-from tests.support import session_settings
 
 
 @pytest.fixture(scope="session")

@@ -97,12 +97,16 @@ def physical_plan(rows: DataFrame) -> str:
 
 
 @contextmanager
-def session_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
-    before = {key: spark.conf.get(key) for key in settings}
-    try:
-        for key, value in settings.items():
-            spark.conf.set(key, value)
-        yield
-    finally:
-        for key, value in before.items():
-            spark.conf.set(key, value)
+def executed_plans(spark: SparkSession) -> Iterator[list[str]]:
+    """Fills the list with the plan of every query that runs in the block, checkpoints included."""
+    history, plans = spark._jsparkSession.sharedState().statusStore(), []
+
+    def latest() -> int:
+        spark.sparkContext._jsc.sc().listenerBus().waitUntilEmpty()
+        count = history.executionsCount()
+        return history.executionsList(count - 1, 1).head().executionId() if count else -1
+
+    before = latest()
+    yield plans
+    found = map(history.execution, range(before + 1, latest() + 1))
+    plans += [entry.get().physicalPlanDescription() for entry in found if entry.isDefined()]

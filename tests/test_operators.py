@@ -19,13 +19,15 @@ from searchrank.operators.ordering import (
     number_rows,
     number_runs,
     rank_within_group,
+    sort_and_rank,
     top_k,
 )
 from searchrank.operators.quantiles import quantiles
 from searchrank.operators.reshape import small_table
 from searchrank.operators.skew import find_hot_keys, fits_broadcast, lookup_join
+from searchrank.session import session_settings
 from tests import brute_force
-from tests.support import assert_same_rows, physical_plan, session_settings
+from tests.support import assert_same_rows, physical_plan
 
 PROBABILITIES = [0.0, 0.1, 0.25, 0.5, 0.75, 0.999, 1.0]
 ANY_VALUE = st.none() | st.floats(width=32) | st.sampled_from([0.0, -0.0, 1.0, 1.0001])
@@ -61,6 +63,21 @@ def test_a_salted_join_spreads_the_hot_key(spark, skewed, as_if_large):
     assert largest_partition_share(lookup_join(skewed, lookup, ["srch_id"])) < 0.25
 
 
+def test_lookup_rows_are_copied_in_proportion_to_their_key(spark, as_if_large):
+    rows = spark.range(8000).selectExpr("if(id < 3000, 0, id DIV 1000) AS key")
+    hot = find_hot_keys(rows, ["key"])
+    salts = dict(spark.range(9).toDF("key").select("key", hot.salts(64)).collect())
+    assert salts == {0: 24, 1: 1, 2: 1, 3: 8, 4: 8, 5: 8, 6: 8, 7: 8, 8: 1}
+
+
+def test_one_sort_ranks_groups_that_span_partitions(skewed, as_if_large):
+    window = Window.partitionBy("srch_id").orderBy(*best_first())
+    expected = skewed.withColumn("rank_no", F.row_number().over(window))
+    ranked = sort_and_rank(skewed, "srch_id", best_first())
+    assert ranked.collect() == expected.orderBy("srch_id", "rank_no").collect()
+    assert largest_partition_share(ranked) < 0.25
+
+
 def test_only_a_lookup_of_measured_small_size_is_broadcast(spark, skewed):
     with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "10KB"}):
         assert fits_broadcast(spark.range(100))

@@ -13,9 +13,10 @@ from searchrank.plans.common_sql import FEATURE_LIST, POSITION_GRADE
 from searchrank.plans.features_sql import SCORING_TABLE, TRAINING_TABLE
 from searchrank.plans.ingest_sql import HANDOVER_COUNTS, REJECTED_LOG_LINES
 from searchrank.schema import BIGINT, DOUBLE, TABLES, struct
+from searchrank.session import session_settings
 from searchrank.sources import log_text, ranking_text
 from searchrank.sources.csv_files import csv_scan, csv_sink
-from searchrank.sources.score_text import score_line
+from searchrank.sources.score_text import predictions_sink, score_line
 from searchrank.sources.tables import read_table
 from searchrank.sources.text_files import read_lines
 from tests.odd_tables import csv_line
@@ -24,7 +25,6 @@ from tests.support import (
     assert_same_rows,
     numbered,
     run_sql,
-    session_settings,
     written_lines,
 )
 
@@ -219,3 +219,24 @@ def test_csv_files_import_as_input_tables(spark, odd_dir, tmp_path, as_if_large,
     renumbered = "REPLACE (row_number() OVER (ORDER BY row_id) AS row_id)" if "log" in table else ""
     expected = run_sql(odd_dir, f"SELECT * {renumbered} FROM {table}")
     assert_same_rows(read_table(spark, str(tmp_path), table), expected)
+
+
+def test_strings_survive_csv(spark, tmp_path):
+    texts = [" a ", "end\r", "two\r\nlines\n", 'a "b", c\\', "\t", "", None, "NULL", "#é"]
+    rows = small_table(spark, enumerate(texts), "line_no bigint, line_text string")
+    assert_same_rows(csv_sink(rows, str(tmp_path / "lines.csv")), rows)
+
+
+def test_a_failed_export_publishes_nothing_and_can_be_redone(spark, tmp_path):
+    records, scores = str(tmp_path / "records.txt"), str(tmp_path / "scores.txt")
+    rows = spark.range(3).selectExpr("array(1D) AS features", "'1 qid:1' AS line_text")
+    with pytest.raises(ValueError, match="3 broken lines"):
+        ranking_text.letor_export(rows.selectExpr("features", "'1 qid' AS line_text"), records)
+    with pytest.raises(ValueError, match="0 scores for 3 rows"):
+        predictions_sink(rows.selectExpr("double(NULL) AS prediction"), scores)
+    assert not list(tmp_path.glob("*.txt"))
+
+    ranking_text.letor_export(rows, records)
+    predictions_sink(rows.selectExpr("1D AS prediction"), scores)
+    assert written_lines(tmp_path / "records.txt") == ["1 qid:1"] * 3
+    assert written_lines(tmp_path / "scores.txt") == ["1.000000"] * 3
