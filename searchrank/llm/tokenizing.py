@@ -1,8 +1,10 @@
 """Token ids for batches of texts, from a tokenizer of the ``tokenizers`` library."""
 
 import os
+import re
 from array import array
 from itertools import batched
+from string import ascii_letters
 
 import numpy as np
 import pyarrow as pa
@@ -13,16 +15,25 @@ from searchrank.llm.text import Ragged
 
 _MEMO_PIECES = 1_000_000
 _MEMO_ID_BYTES = 48
-_ENCODED_AT_ONCE = 2048
+_ENCODED_AT_ONCE = 32
 
+_PUNCTUATION = ",.;:!?"
+_IS_PUNCTUATION = np.isin(np.arange(256), list(_PUNCTUATION.encode()))
+_IS_LETTER = np.isin(np.arange(256), list(ascii_letters.encode()))
+_IS_BLANK = np.isin(np.arange(256), list(b" \n"))
 # The bytes with which a white-space character can end in UTF-8.
 _MAY_END_SPACE = np.isin(
     np.arange(256), [chr(code).encode()[-1] for code in range(0x3001) if chr(code).isspace()]
 )
+# A word in the Latin, Greek or Cyrillic alphabet, which a byte-level tokenizer does not split.
+_PLAIN_WORD = re.compile(f" ?[{''.join(filter(str.isalpha, map(chr, range(0x530))))}]+")
+# A byte-level vocabulary spells the invisible bytes with the characters from U+0100 on.
+_INVISIBLE_BYTES = [byte for byte in range(256) if byte == ord(" ") or not chr(byte).isprintable()]
+_BYTE_SPELLING = {byte: 0x100 + place for place, byte in enumerate(_INVISIBLE_BYTES)}
 
 
-def _respects_spaces(tokenizer: Tokenizer) -> bool:
-    """Whether no token can depend on both sides of the cut between a word and a following space."""
+def _splits_words(tokenizer: Tokenizer) -> bool:
+    """Whether ``tokenizer`` always starts a new token where :func:`_piece_starts` cuts."""
     splitter = tokenizer.pre_tokenizer
     added = tokenizer.get_added_tokens_decoder().values()
     return (
@@ -31,22 +42,36 @@ def _respects_spaces(tokenizer: Tokenizer) -> bool:
         and splitter.use_regex
         and not splitter.add_prefix_space
         and not getattr(tokenizer.model, "dropout", None)
-        and not any(" " in token.content or token.rstrip for token in added)
+        and not any(token.lstrip or token.rstrip or token.single_word for token in added)
+        and not any(set(token.content) & set(f" \n{_PUNCTUATION}") for token in added)
     )
 
 
+def _piece_starts(content: Ragged) -> np.ndarray:
+    """Where texts are cut: before the blank or punctuation after a word, and after a lone newline."""
+    data = content.values
+    marks = np.flatnonzero((_IS_BLANK | _IS_PUNCTUATION).take(data[1:-1])) + 1
+    before = data[marks - 1]
+    marks = marks[np.where(_IS_BLANK[data[marks]], ~_MAY_END_SPACE[before], _IS_LETTER[before])]
+    line_starts = marks[data[marks] == ord("\n")] + 1
+    cuts = np.zeros(len(data) + 1, bool)
+    for places in (marks, line_starts[_IS_LETTER[data[line_starts]]], content.offsets):
+        cuts[places] = True
+    return np.flatnonzero(cuts)
+
+
 class Encoder:
     """Encodes whole texts, without special tokens, exactly as the tokenizer in ``path`` does.
 
-    With a byte-level tokenizer, texts are cut before the spaces that follow words, and each distinct
-    piece goes to the library once. That is several times faster, since most words recur.
+    With a byte-level tokenizer, texts are cut at places where it would split them anyway, and each
+    distinct piece goes to the library once. That is several times faster, since most words recur.
     """
 
     def __init__(self, path: str):
         self._tokenizer = Tokenizer.from_file(path)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
-        self._by_piece = _respects_spaces(self._tokenizer)
+        self._by_piece = _splits_words(self._tokenizer)
         self._remembered: dict[str, bytes] = {}
         self.greatest_id = max(self._tokenizer.get_vocab().values())
 
@@ -54,10 +79,7 @@ class Encoder:
         if not self._by_piece:
             return _joined(self._library_ids(texts.to_pylist()))
         content = Ragged.from_binary(texts)
-        cuts = np.zeros(len(content.values) + 1, bool)
-        cuts[1:-1] = (content.values[1:] == ord(" ")) & ~_MAY_END_SPACE[content.values[:-1]]
-        cuts[content.offsets] = True
-        starts = np.flatnonzero(cuts)
+        starts = _piece_starts(content)
         pieces = Ragged(content.values, starts).to_binary().dictionary_encode()
         distinct = pieces.dictionary.cast(pa.string()).to_numpy(zero_copy_only=False)
         ids = _joined(self._piece_ids(distinct)).take(pieces.indices.to_numpy())
@@ -65,11 +87,19 @@ class Encoder:
 
     def _piece_ids(self, pieces: np.ndarray) -> list[bytes]:
         ids = list(map(self._remembered.get, pieces))
-        missing = [place for place, known in enumerate(ids) if known is None]
-        for place, found in zip(missing, self._library_ids(pieces[missing].tolist())):
+        missing, unsplit = [place for place, known in enumerate(ids) if known is None], []
+        merge = self._tokenizer.model.tokenize
+        for place in missing:
+            if _PLAIN_WORD.fullmatch(pieces[place]):
+                spelled = pieces[place].encode().decode("latin-1").translate(_BYTE_SPELLING)
+                ids[place] = array("I", [token.id for token in merge(spelled)]).tobytes()
+            else:
+                unsplit.append(place)
+        for place, found in zip(unsplit, self._library_ids(pieces[unsplit].tolist())):
             ids[place] = found
-            if len(self._remembered) < _MEMO_PIECES and len(found) <= _MEMO_ID_BYTES:
-                self._remembered[pieces[place]] = found
+        for place in missing[: _MEMO_PIECES - len(self._remembered)]:
+            if len(ids[place]) <= _MEMO_ID_BYTES:
+                self._remembered[pieces[place]] = ids[place]
         return ids
 
     def _library_ids(self, texts: list[str]) -> list[bytes]:
