@@ -14,6 +14,7 @@ from searchrank.cluster import settle_worker, ship_package
 from searchrank.functions.fragments import quoted
 from searchrank.llm.text import CHUNK_BYTES, chunks
 from searchrank.operators.skew import lookup_join
+from searchrank.session import session_settings
 from searchrank.sources.output import Output
 
 Batches = Iterator[pa.RecordBatch]
@@ -104,13 +105,8 @@ def store(rows: DataFrame) -> DataFrame:
 
     Spark is told to free the shuffle files behind the table at once, as nothing reads them again.
     """
-    settings = rows.sparkSession.conf
-    before = settings.get(_FREE_SHUFFLE_FILES)
-    settings.set(_FREE_SHUFFLE_FILES, "true")
-    try:
+    with session_settings(rows.sparkSession, {_FREE_SHUFFLE_FILES: "true"}):
         return Output(rows.sparkSession).store("rows", rows)
-    finally:
-        settings.set(_FREE_SHUFFLE_FILES, before)
 
 
 def attach(

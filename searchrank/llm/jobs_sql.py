@@ -3,8 +3,8 @@
 ARCHIVED_RECORDS = """
 WITH payloads AS (SELECT page_id, coalesce(html, '') AS payload FROM pages),
 originals AS (
-    SELECT *, if(strlen(payload) >= 1000, max(page_id) OVER (PARTITION BY payload), page_id) AS original
-    FROM payloads
+    SELECT *, if(strlen(payload) >= 1000, max(page_id) OVER alike, page_id) AS original
+    FROM payloads WINDOW alike AS (PARTITION BY payload)
 )
 SELECT page_id, strlen(payload) AS payload_bytes, sha1(payload) AS payload_digest,
     if(original = page_id, 'response', 'revisit') AS record_type,
@@ -19,10 +19,11 @@ WITH RECURSIVE split AS (
         '[^\x20\x09-\x0D]+') AS words
     FROM documents
 ),
+placed AS (SELECT doc_id, unnest(words) AS word, generate_subscripts(words, 1) AS place FROM split),
 shingles AS (
-    SELECT DISTINCT doc_id, array_to_string(words[place:place + 2], ' ') AS shingle
-    FROM (SELECT *, unnest(range(1, greatest(len(words) - 1, 2))) AS place FROM split)
-    WHERE len(words) > 0
+    SELECT DISTINCT doc_id, concat_ws(' ', word, lead(word) OVER w, lead(word, 2) OVER w) AS shingle
+    FROM placed WINDOW w AS (PARTITION BY doc_id ORDER BY place)
+    QUALIFY place = 1 OR lead(word, 2) OVER w IS NOT NULL
 ),
 sizes AS (
     SELECT doc_id, count(shingle) AS n_shingles
