@@ -2,6 +2,7 @@
 
 from collections import defaultdict
 from collections.abc import Callable, Iterator, Mapping, Sequence
+from contextvars import ContextVar
 
 import numpy as np
 import pyarrow as pa
@@ -10,6 +11,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from searchrank import files
 from searchrank.cluster import settle_worker, ship_package
 from searchrank.functions.fragments import quoted
 from searchrank.llm.text import CHUNK_BYTES, chunks
@@ -25,6 +27,8 @@ BROADCAST_BYTES = 32 << 20
 
 _FREE_SHUFFLE_FILES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
+_working_folders: ContextVar[list[str]] = ContextVar("working_folders")
+
 
 def whole_text(name: str = "text") -> Column:
     """A text column in which null is empty and bytes that are no UTF-8 are U+FFFD."""
@@ -105,8 +109,25 @@ def store(rows: DataFrame) -> DataFrame:
 
     Spark is told to free the shuffle files behind the table at once, as nothing reads them again.
     """
-    with session_settings(rows.sparkSession, {_FREE_SHUFFLE_FILES: "true"}):
-        return Output(rows.sparkSession).store("rows", rows)
+    output = Output(rows.sparkSession)
+    _working_folders.get([]).append(output.folder)
+    with session_settings(output.spark, {_FREE_SHUFFLE_FILES: "true"}):
+        return output.store("rows", rows)
+
+
+def store_only(build: Callable[[], DataFrame]) -> DataFrame:
+    """Store what ``build`` returns, and delete the tables that it has stored on the way there."""
+    made: list[str] = []
+    outer = _working_folders.set(made)
+    try:
+        rows = build()
+    finally:
+        _working_folders.reset(outer)
+    result = store(rows)
+    for folder in made:
+        file_system, location = files.locate(rows.sparkSession, folder)
+        file_system.delete(location, True)
+    return result
 
 
 def attach(

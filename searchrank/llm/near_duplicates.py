@@ -4,8 +4,10 @@
 2. Half-keys that several texts share are paired into table keys, which form the buckets.
 3. Each text is tried against those that follow the same bucket leader. That joins most of a group
    of copies with linear work, however large the group is.
-4. A bucket that still spans several classes is cut into tiles, in which every pair from different
-   classes is decided, so no candidate is lost.
+4. Where a bucket is still crowded with classes, as under a common passage, the texts that have too
+   many shingles of their own to be linked within it leave it.
+5. A bucket that spans several classes is cut into tiles, in which every pair from different classes
+   is decided, so no candidate is lost.
 
 Tiles are bounded, and return only the links that join two classes. No step lists the pairs of a
 bucket, and only the texts that may be linked are shuffled with a tile.
@@ -28,6 +30,7 @@ from searchrank.llm.frames import (
     map_batches,
     measure_texts,
     store,
+    store_only,
     whole_text,
 )
 from searchrank.llm.shingles import PARITY_WORDS, Resemblance, parities
@@ -37,9 +40,9 @@ from searchrank.llm.text import Ragged
 _SHINGLES_PER_PLACE = 1000
 
 
-def _sketches(docs: DataFrame, rule: Resemblance) -> DataFrame:
-    def sketch(texts: pa.Array) -> Measures:
-        sets = rule.sets(texts)
+def _sketches(texts: DataFrame, rule: Resemblance) -> DataFrame:
+    def sketch(chunk: pa.Array) -> Measures:
+        sets = rule.sets(chunk)
         halves = rule.halves(sets)
         return {
             "n_shingles": sets.lengths,
@@ -48,7 +51,6 @@ def _sketches(docs: DataFrame, rule: Resemblance) -> DataFrame:
             "parity": [row.tobytes() for row in parities(sets)],
         }
 
-    texts = docs.select(F.col("doc_id").cast("long"), "text")
     schema = "n_shingles long, fingerprint binary, halves array<long>, parity binary"
     return store(measure_texts(texts, sketch, schema).drop("text"))
 
@@ -100,14 +102,9 @@ def _leader_tiles(members: DataFrame, block_places: int) -> DataFrame:
     return tiled.selectExpr("xxhash64(leader, block) AS tile", "doc_id", "doc_id AS component")
 
 
-def _mixed_tiles(members: DataFrame, classes: DataFrame, block_places: int) -> DataFrame:
-    """Tiles that hold every pair of a bucket's texts from different classes.
-
-    A tile is two blocks. The blocks of the bucket's largest class need not meet each other.
-    """
-    classed = attach(members, classes.withColumnRenamed("node", "doc_id"), ["doc_id"], "left")
-    classed = classed.withColumn("component", F.coalesce("component", "doc_id"))
-    mixed = (
+def _mixed_buckets(classed: DataFrame, block_places: int) -> DataFrame:
+    """The buckets with several classes: their largest one, and the blocks for it and the others."""
+    return store(
         classed.groupBy("bucket", "component")
         .agg(F.sum("places").alias("places"))
         .groupBy("bucket")
@@ -118,12 +115,41 @@ def _mixed_tiles(members: DataFrame, classes: DataFrame, block_places: int) -> D
         )
         .where("other_blocks > 0")
     )
+
+
+def _loners(crowd: DataFrame, texts: DataFrame, rule: Resemblance) -> DataFrame:
+    """The ids in ``crowd`` that share too few shingles with all the rest of it to be linked."""
+
+    def listed(chunk: pa.Array) -> Measures:
+        sets = rule.sets(chunk)
+        return {"shingles": pa.ListArray.from_arrays(sets.offsets, sets.values.view(np.int64))}
+
+    sizes = F.sum("n_shingles").alias("total"), F.min("n_shingles").alias("least")
+    crowd = store(crowd.groupBy("doc_id").agg(*sizes))
+    own = (
+        measure_texts(attach(texts, crowd, ["doc_id"], "left_semi"), listed, "shingles array<long>")
+        .select("doc_id", F.explode("shingles").alias("shingle"))
+        .groupBy("shingle")
+        .agg(F.count("*").alias("holders"), F.min("doc_id").alias("doc_id"))
+        .where("holders = 1")
+        .groupBy("doc_id")
+        .agg(F.count("*").alias("own"))
+    )
+    alone = 100 * (F.col("total") - F.col("own")) < rule.min_percent * F.col("least")
+    return store(crowd.join(own, "doc_id").where(alone).select("doc_id"))
+
+
+def _mixed_tiles(classed: DataFrame, mixed: DataFrame) -> DataFrame:
+    """Tiles that hold every pair of a bucket's texts from different classes.
+
+    A tile is two blocks. The blocks of the bucket's largest class need not meet each other.
+    """
     in_main, others = F.col("component") == F.col("main"), F.col("other_blocks")
     block = F.when(in_main, others + _block("main_blocks")).otherwise(_block("other_blocks"))
     reach = F.when(in_main, others).otherwise(others + F.col("main_blocks"))
     tile = F.xxhash64("bucket", F.least("block", "partner"), F.greatest("block", "partner"))
     return (
-        attach(classed, store(mixed), ["bucket"])
+        attach(classed, mixed, ["bucket"])
         .withColumn("block", block)
         .withColumn("partner", F.explode(F.array_remove(F.sequence(F.lit(0), reach - 1), block)))
         .select(tile.alias("tile"), "doc_id", "component", "table_no")
@@ -183,7 +209,7 @@ def _suspects(tiles: DataFrame, distinct: DataFrame, rule: Resemblance) -> DataF
     return map_batches(_by_tile(sketched), screen, "tile long, doc_id long, component long")
 
 
-def _confirmed_links(tiles: DataFrame, docs: DataFrame, rule: Resemblance) -> DataFrame:
+def _confirmed_links(tiles: DataFrame, texts: DataFrame, rule: Resemblance) -> DataFrame:
     """Links, confirmed on full sets, that connect the classes of each tile as all its links do."""
 
     def confirm(batches: Batches) -> Iterator[Measures]:
@@ -199,11 +225,41 @@ def _confirmed_links(tiles: DataFrame, docs: DataFrame, rule: Resemblance) -> Da
             linked = rows["component"].to_numpy()[links]
             yield {"node": linked[::2], "component": linked[1::2]}
 
-    texts = docs.select(F.col("doc_id").cast("long"), "text")
     filled = attach(texts, store(tiles), ["doc_id"]).select("tile", "component", whole_text())
     return map_batches(_by_tile(filled), confirm, "node long, component long")
 
 
+def _with_components(rows: DataFrame, classes: DataFrame) -> DataFrame:
+    classed = attach(rows, classes.withColumnRenamed("node", "doc_id"), ["doc_id"], "left")
+    return classed.withColumn("component", F.coalesce("component", "doc_id"))
+
+
+def _classify(texts: DataFrame, rule: Resemblance, block_places: int) -> DataFrame:
+    sketches = _sketches(texts, rule)
+    linkable = sketches.where("n_shingles > 0 AND doc_id IS NOT NULL")
+    alike = linkable.groupBy("fingerprint", "n_shingles", "halves", "parity")
+    distinct = store(alike.agg(F.min("doc_id").alias("doc_id")))
+    members = _bucket_members(distinct, rule)
+    led = connected_components(_confirmed_links(_leader_tiles(members, block_places), texts, rule))
+
+    classed = _with_components(members, led)
+    mixed = _mixed_buckets(classed, block_places)
+    if not (crowded := mixed.where("other_blocks > 1").select("bucket")).isEmpty():
+        inside = attach(members, crowded, ["bucket"], "left_semi")
+        loners = _loners(distinct.join(inside, "doc_id", "left_semi"), texts, rule)
+        classed = classed.join(inside.join(loners, "doc_id"), ["bucket", "doc_id"], "left_anti")
+        classed = store(classed)
+        mixed = _mixed_buckets(classed, block_places)
+    suspects = _suspects(_mixed_tiles(classed, mixed), distinct, rule)
+
+    originals = distinct.select("fingerprint", F.col("doc_id").alias("original"))
+    copies = attach(linkable, originals, ["fingerprint"]).select("doc_id", "original")
+    classes = connected_components(led.union(_confirmed_links(suspects, texts, rule)).union(copies))
+    return _with_components(sketches, classes).selectExpr(
+        "doc_id", "n_shingles", "component AS component_id", "doc_id <=> component AS kept"
+    )
+
+
 def near_duplicate_classes(
     docs: DataFrame, rule: Resemblance = Resemblance(), block_places: int = 500
 ) -> DataFrame:
@@ -215,27 +271,5 @@ def near_duplicate_classes(
     a ``doc_id`` are one document with the links of all of them, and a row without one is alone.
     A task compares blocks of about ``block_places`` texts; that does not affect the result.
     """
-    sketches = _sketches(docs, rule)
-    linkable = (F.col("n_shingles") > 0) & F.col("doc_id").isNotNull()
-    distinct = store(
-        sketches.where(linkable)
-        .groupBy("fingerprint", "n_shingles", "halves", "parity")
-        .agg(F.min("doc_id").alias("doc_id"))
-    )
-    members = _bucket_members(distinct, rule)
-
-    led = _confirmed_links(_leader_tiles(members, block_places), docs, rule)
-    classes = connected_components(led)
-    suspects = _suspects(_mixed_tiles(members, classes, block_places), distinct, rule)
-    originals = distinct.select("fingerprint", F.col("doc_id").alias("component"))
-    copies = attach(sketches.where(linkable), originals, ["fingerprint"])
-    links = classes.union(_confirmed_links(suspects, docs, rule))
-    classes = connected_components(links.union(copies.select("doc_id", "component")))
-
-    classed = attach(sketches, classes.withColumnRenamed("node", "doc_id"), ["doc_id"], "left")
-    return classed.select(
-        "doc_id",
-        "n_shingles",
-        F.coalesce("component", "doc_id").alias("component_id"),
-        F.col("component").isNull().alias("kept"),
-    )
+    texts = docs.select(F.col("doc_id").cast("long"), "text")
+    return store_only(lambda: _classify(texts, rule, block_places))

@@ -44,11 +44,13 @@ class PositionalIndex:
 
     @classmethod
     def build(cls, docs: DataFrame, folder: str | None = None) -> Self:
-        """Index every ``text`` into ``folder``, by default a new one in the shared folder."""
+        """Index every ``text`` into ``folder``, or else into a working table."""
         closed = F.array_append(terms("text"), F.lit(None).cast("string"))
         tokens = docs.select("doc_id", F.posexplode(closed).alias("position", "term"))
         term_id = F.when(F.col("term").isNotNull(), F.xxhash64("term")).alias("term_id")
         segments = tokens.select(term_id, "doc_id", "position").sortWithinPartitions("term_id")
+        if folder is None:
+            return cls(store(segments))
         return cls(Output(docs.sparkSession, folder).store("postings", segments))
 
     @classmethod

@@ -4,8 +4,12 @@ import random
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 
+from searchrank import files
+from searchrank.cluster import shared_folder
+from searchrank.llm import near_duplicates
 from searchrank.llm.components import connected_components
 from searchrank.llm.jobs import duplicate_classes, read_corpus_table
 from searchrank.llm.jobs_sql import DUPLICATE_CLASSES
@@ -28,6 +32,27 @@ def test_buckets_cut_into_many_tiles_lose_no_link(spark, corpus_dir, as_if_large
     assert_same_rows(classes, run_sql(corpus_dir, DUPLICATE_CLASSES))
 
 
+def test_a_common_passage_fills_no_tiles(spark, tmp_path, monkeypatch):
+    rng = random.Random(2)
+    passage = prose(rng, 70)
+    texts = [f"{passage} {prose(rng, 20)}" for _ in range(150)]
+    texts += [f"{text} and more" for text in texts[:5]]
+    pq.write_table(pa.table({"doc_id": range(155), "text": texts}), tmp_path / "documents.parquet")
+    suspects, tiled = near_duplicates._suspects, set()
+
+    def watched(tiles, *others):
+        tiled.update(row.doc_id for row in tiles.collect())
+        return suspects(tiles, *others)
+
+    monkeypatch.setattr(near_duplicates, "_suspects", watched)
+    before = files.children(spark, shared_folder(spark))
+    classes = near_duplicate_classes(read_corpus_table(spark, tmp_path, "documents"), RULE, 4)
+    assert_same_rows(classes, run_sql(tmp_path, DUPLICATE_CLASSES))
+    assert len(tiled) < 30
+    left_behind = set(files.children(spark, shared_folder(spark))).difference(before)
+    assert len([name for name in left_behind if not name.endswith(".zip")]) == 1
+
+
 def test_rows_that_share_or_lack_an_id_are_kept(unruly_docs):
     classes = near_duplicate_classes(unruly_docs).collect()
     assert sorted(row.n_shingles for row in classes) == [0, 1, 1, 1, 2, 2]
