@@ -26,6 +26,8 @@ UNDETERMINED = "und"
 _HASH_BITS = 21
 # Presence matrices are multiplied in blocks of at most this many cells.
 _BLOCK_CELLS = 1 << 22
+# The values of a text in a learnt language add up to about 1. A lower sum than this lowers its score.
+_FULL_SUPPORT = 0.5
 
 
 def spectrum(texts: pa.Array, longest: int) -> Ragged:
@@ -105,7 +107,7 @@ class LanguageIdentifier:
     def predict(self, texts: pa.Array) -> Measures:
         scores = self.landmarks.product(spectrum(texts, self.longest), self.weights)
         support = np.maximum(scores, 0)
-        shares = support.max(axis=1) / np.maximum(support.sum(axis=1), 1e-12)
+        shares = support.max(axis=1) / np.maximum(support.sum(axis=1), _FULL_SUPPORT)
         lettered = pc.match_substring_regex(texts, r"\pL").to_numpy(zero_copy_only=False)
         best = np.array(self.languages, object)[scores.argmax(axis=1)]
         return {
@@ -177,9 +179,10 @@ def fit_language_identifier(
 def identify_languages(docs: DataFrame, model: LanguageIdentifier) -> DataFrame:
     """Add ``lang_pred``, the language with the highest regression value, and its ``score``.
 
-    The score is that language's share of all positive values, from 0 to 1. Ties go to the first
-    language in code point order. A text that is null or has no letter is ``und`` with the score 0.
-    Only ``text`` is read, every row is judged by itself, and nothing is shuffled.
+    The score is that language's share of all positive values, from 0 to 1, and is near 0 for a text
+    unlike any example, such as one in another script. Ties go to the first language in code point
+    order. A text that is null or has no letter is ``und`` with the score 0. Only ``text`` is read,
+    every row is judged by itself, and nothing is shuffled.
     """
     shared = docs.sparkSession.sparkContext.broadcast(model)
     schema = "lang_pred string, score double"

@@ -61,6 +61,11 @@ def test_every_row_is_answered_whatever_its_id(unruly_docs):
     assert (answers["a b c d e f"], answers["j k l m"], answers[None]) == ("en", "de", "und")
 
 
+def test_a_text_in_another_script_has_no_support(unruly_docs):
+    foreign = unruly_docs.selectExpr("'ελληνικό κείμενο χωρίς παράδειγμα' AS text")
+    assert identify_languages(foreign, fit_language_identifier(unruly_docs)).first().score < 0.1
+
+
 def test_without_examples_every_language_is_undetermined(unruly_docs, no_docs):
     model = fit_language_identifier(no_docs)
     predicted = identify_languages(unruly_docs, model).collect()
