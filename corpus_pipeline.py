@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from searchrank.functions.fragments import quoted
 from searchrank.llm.decontamination import contamination
-from searchrank.llm.frames import attach, store
+from searchrank.llm.frames import attach, store_only
 from searchrank.llm.jobs import pack_tokens, plan_standard_mix, read_corpus_table
 from searchrank.llm.language_id import UNDETERMINED, fit_language_identifier, identify_languages
 from searchrank.llm.mixing import apply_mix
@@ -19,16 +19,16 @@ from searchrank.llm.near_duplicates import near_duplicate_classes
 from searchrank.llm.positional_index import PositionalIndex
 from searchrank.sources.output import Output
 
-MIN_LANGUAGE_SCORE = 0.35
+MIN_LANGUAGE_SCORE = 0.25
 
 
 def _without(docs: DataFrame, rejected: DataFrame) -> DataFrame:
-    kept = attach(docs, store(rejected.select("doc_id")), ["doc_id"], "left_anti")
+    kept = attach(docs, rejected.select("doc_id"), ["doc_id"], "left_anti")
     return kept.select(*map(quoted, docs.columns))
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the texts without a letter, and those in which no learnt language prevails.
+    """Drop the texts without a letter, and those that resemble no learnt language.
 
     The languages are learnt from ``lang``; if no document has one, none is kept.
     """
@@ -43,7 +43,7 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
     Of rows that share a ``doc_id``, one stays.
     """
-    classes = store(near_duplicate_classes(docs))
+    classes = near_duplicate_classes(docs)
     kept = _without(docs, classes.where("NOT kept"))
     repeated_ids = classes.groupBy("doc_id").count().where("count > 1 AND doc_id IS NOT NULL")
     if repeated_ids.isEmpty():
@@ -55,7 +55,7 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents that hold ten consecutive words of a benchmark item."""
     benchmark = read_corpus_table(spark, sf_dir, "benchmark")
-    found = contamination(PositionalIndex.build(docs), benchmark, slop=0)
+    found = store_only(lambda: contamination(PositionalIndex.build(docs), benchmark, slop=0))
     return _without(docs, found.where("contaminated"))
 
 
