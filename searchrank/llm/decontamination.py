@@ -30,9 +30,9 @@ def contamination(
     """How much of the benchmark each indexed document holds.
 
     Per ``doc_id``: ``n_words``; ``n_hit``, the words inside any exact occurrence of a window;
-    ``items``, the sorted ids of the items with such a window; and ``contaminated``, whether there is
-    one. ``n_near`` and ``near_items`` are the same for proximity matches, whose words may be up to
-    ``slop`` places off; they include the exact ones, and also show passages with small edits.
+    ``items``, the sorted ids of the items with such a window; and ``contaminated``, whether there
+    is one. ``n_near`` and ``near_items`` are the same for proximity matches, whose words may be up
+    to ``slop`` places off; they include the exact ones, and passages with words put in or swapped.
 
     A null text has no words. Rows that share a ``doc_id`` are laid over each other as one document,
     so repeated rows count once. A null ``doc_id`` is never matched, and a null ``item_id`` marks

@@ -61,9 +61,8 @@ def _extract_page(source: str, winners: Sequence[int] | None) -> tuple[str, str,
     outline = Outline(source)
     own = outline.best()
     # Every page has a body, so finding that path says nothing about the page's template.
-    agreed = [
-        found for found in map(outline.best, winners or ()) if found is own or found and found.parent
-    ]
+    present = filter(None, map(outline.best, winners or ()))
+    agreed = [found for found in present if found.parent or found is own]
     article = max(agreed, key=lambda found: found.score > 0, default=own)
     return outline.text_of(article) if article.score else "", article.path(), bool(agreed)
 

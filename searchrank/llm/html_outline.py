@@ -34,7 +34,7 @@ _SILENT_TAGS = frozenset("audio button canvas iframe label object select svg vid
 _UNTRACKED_TAGS = frozenset(
     "area base body col embed head html img input link meta param source track wbr".split()
 )
-# The open elements that a start tag ends, besides a paragraph or heading.
+# The open elements that a start tag ends, besides a paragraph.
 _IMPLIED_ENDS = {
     "li": {"li"},
     "dd": {"dd", "dt"},
@@ -92,7 +92,7 @@ def _kind(tag: str, attributes: str) -> Kind:
 
 @dataclass(slots=True, eq=False)
 class Container:
-    """A block-level element. Its counts cover all that it holds, and ``path_id`` hashes its path."""
+    """A block-level element. Its counts cover all that it holds; ``path_id`` hashes its path."""
 
     kind: Kind
     parent: "Container | None" = None

@@ -48,7 +48,8 @@ def document_quality(spark: SparkSession, input_dir: str) -> DataFrame:
     docs = read_corpus_table(spark, input_dir, "documents").select("doc_id", "text")
     model = fit_quality_model(docs, read_corpus_table(spark, input_dir, "labels"))
     counts = "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"
-    return judge_quality(docs, model).select("doc_id", *counts, "base_failed", "kept", "probability")
+    verdicts = "base_failed", "kept", "probability"
+    return judge_quality(docs, model).select("doc_id", *counts, *verdicts)
 
 
 def page_texts(spark: SparkSession, input_dir: str) -> DataFrame:

@@ -2,8 +2,8 @@
 
 The blended-spectrum presence kernel counts the character n-grams, of every length up to a limit,
 that two texts share, and divides by the geometric mean of their own counts (Ionescu, Popescu and
-Cahill, 2014). The Nyström method confines the solution to the kernel values of a few landmark texts,
-so that training needs only two small matrices, which are summed over the cluster.
+Cahill, 2014). The Nyström method confines the solution to the kernel values of a few landmark
+texts, so that training needs only two small matrices, which are summed over the cluster.
 """
 
 from collections.abc import Iterator
@@ -26,7 +26,7 @@ UNDETERMINED = "und"
 _HASH_BITS = 21
 # Presence matrices are multiplied in blocks of at most this many cells.
 _BLOCK_CELLS = 1 << 22
-# The values of a text in a learnt language add up to about 1. A lower sum than this lowers its score.
+# The values of a text in a learnt language add up to about 1. A sum below this lowers its score.
 _FULL_SUPPORT = 0.5
 
 
@@ -142,9 +142,9 @@ def fit_language_identifier(
 ) -> LanguageIdentifier:
     """Learn to predict ``lang`` from ``text``, with n-grams of up to ``longest`` characters.
 
-    It learns from the whole texts of at most ``max_examples`` documents. They are drawn by a hash of
-    ``doc_id``, about equally many from each language, and the first ``max_landmarks`` of them are
-    the landmarks. Rows without a language or a letter are ignored, and repeated rows count once.
+    It learns from the whole texts of at most ``max_examples`` documents. They are drawn by a hash
+    of ``doc_id``, about equally many from each language, and the first ``max_landmarks`` are the
+    landmarks. Rows without a language or a letter are ignored, and repeated rows count once.
     If none is left, the model answers ``und`` to everything.
     """
     sample = _balanced_sample(docs, max_examples, max_landmarks, seed)

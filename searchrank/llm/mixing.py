@@ -22,7 +22,8 @@ _SAMPLE_SIZES = """
         classes,
         named_struct('wanted', remainder, 'offered', source_size, 'drawn', array_repeat(0L, 0)),
         (state, class) -> transform(
-            array(bigint(round(class.n_docs * least(greatest(state.wanted / state.offered, 0), 1)))),
+            array(bigint(round(
+                class.n_docs * least(greatest(state.wanted / state.offered, 0), 1)))),
             n -> named_struct(
                 'wanted', state.wanted - least(n * class.drawn_size, class.words),
                 'offered', state.offered - class.words,
@@ -43,7 +44,7 @@ def document_sizes(docs: DataFrame) -> DataFrame:
 
 
 def cyclic_weights(sizes: DataFrame, cycle: Sequence[float]) -> DataFrame:
-    """A ``weight`` for each ``source``: ``cycle``, repeating, in code point order with null last."""
+    """A ``weight`` for each ``source``: ``cycle``, repeating, in code point order, null last."""
     placed = number_rows(sizes.select("source").distinct(), [F.asc_nulls_last("source")], "place")
     turn = ((F.col("place") - 1) % len(cycle)).cast("int")
     return placed.select("source", F.lit([float(weight) for weight in cycle])[turn].alias("weight"))

@@ -56,18 +56,18 @@ def _sketches(texts: DataFrame, rule: Resemblance) -> DataFrame:
 
 
 def _bucket_members(distinct: DataFrame, rule: Resemblance) -> DataFrame:
-    """``bucket``, ``table_no``, ``doc_id``, ``places`` and ``leader`` of all buckets of two or more."""
+    """``bucket``, ``table_no``, ``doc_id``, ``places`` and ``leader`` in the shared buckets."""
     # A half-key that one text has to itself can be part of no shared table key.
     private = (
         distinct.select("doc_id", F.posexplode("halves").alias("place", "half"))
         .groupBy("half")
-        .agg(F.count("*").alias("n"), F.min("doc_id").alias("doc_id"), F.min("place").alias("place"))
+        .agg(F.count("*").alias("n"), *(F.min(name).alias(name) for name in ("doc_id", "place")))
         .where("n = 1")
         .groupBy("doc_id")
         .agg(F.expr("bit_or(shiftleft(1L, place))").alias("private"))
     )
     size = rule.half_keys
-    shared = "filter(sequence({0}, {0} + {1} - 1), place -> getbit(coalesce(private, 0L), place) = 0)"
+    shared = "filter(sequence({0}, {0} + {1} - 1), at -> getbit(coalesce(private, 0L), at) = 0)"
     entries = store(
         distinct.join(private, "doc_id", "left")
         .selectExpr("*", f"explode({shared.format(0, size)}) AS first")
@@ -88,7 +88,7 @@ def _block(blocks: str) -> Column:
 
 
 def _leader_tiles(members: DataFrame, block_places: int) -> DataFrame:
-    """Each text once, in a block of those that most often have the same leader, with that leader."""
+    """Each text once, in a block with its most frequent leader and others who follow it."""
     followers = store(
         members.where("leader != doc_id")
         .groupBy("doc_id", "places")

@@ -27,7 +27,7 @@ def bits_for(greatest_id: int) -> int:
 
 
 def pack(ids: np.ndarray, bits: int) -> bytes:
-    """Eight ids fill exactly ``bits`` bytes, so each of the eight places is one vector operation."""
+    """Eight ids fill exactly ``bits`` bytes, so each of their places is one vector operation."""
     if not 1 <= bits <= 32 or int(ids.max(initial=0)) >> bits:
         raise ValueError(f"the ids do not fit into {bits} bits")
     groups = np.pad(ids, (0, -len(ids) % 8)).reshape(-1, 8)

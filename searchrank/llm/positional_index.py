@@ -109,7 +109,7 @@ class PositionalIndex:
         return store(ranked.select("phrase_id", "length", "rarity", "term.offset", "term.term_id"))
 
     def _intersect(self, starts: DataFrame, wanted: DataFrame, slop: int) -> DataFrame:
-        """The ``starts`` near which any ``wanted`` term lies, and how many of them are ``found``."""
+        """The ``starts`` near which any ``wanted`` term lies, and how many are ``found``."""
         wanted = wanted.select("phrase_id", "offset", "term_id")
         documents = starts.select("doc_id").distinct()
         postings = self._postings_of(wanted)

@@ -82,7 +82,7 @@ def common_words(docs: DataFrame, size: int = 4000) -> tuple[str, ...]:
 
 
 def _any_word(words: Sequence[str]) -> str:
-    """A pattern for the longest of ``words``, nested by their beginnings so that it matches fast."""
+    """A pattern for the longest of ``words``, nested by their beginnings to match fast."""
     branches = [
         re.escape(first) + _any_word([word[1:] for word in alike])
         for first, alike in groupby(sorted(filter(None, words)), itemgetter(0))

@@ -62,7 +62,7 @@ class Resemblance:
     def halves(self, sets: Ragged) -> np.ndarray:
         """One row per set: the half-keys of the first collection, then those of the second."""
         shape = (self.half_rows, 2 * self.half_keys)
-        multipliers = np.random.default_rng(self.seed).integers(1 << 32, size=shape, dtype=np.uint32)
+        multipliers = np.random.default_rng(self.seed).integers(0, 1 << 32, shape, np.uint32)
         filled = sets.lengths > 0
         shingles, starts = text.buckets(sets.values, 32), sets.offsets[:-1][filled]
         keys = np.tile(np.arange(shape[1], dtype=np.uint64) << 32, (len(sets), 1))

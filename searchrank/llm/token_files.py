@@ -1,8 +1,8 @@
 """A tokenized corpus as bit-packed files, in order of ``doc_id``.
 
-The folder holds ``tokens/*.bits`` and ``manifest.parquet``. Tasks write the files, and Spark commits
-the manifest last. Only the files that it names belong to the corpus, so whatever a lost executor
-left behind is never read. :mod:`searchrank.llm.packed_ids` describes a file.
+The folder holds ``tokens/*.bits`` and ``manifest.parquet``. Tasks write the files, and Spark
+commits the manifest last. Only the files that it names belong to the corpus, so whatever a lost
+executor left behind is never read. :mod:`searchrank.llm.packed_ids` describes a file.
 """
 
 import zlib
@@ -110,5 +110,6 @@ def read_token_files(spark: SparkSession, folder: str, with_ids: bool = True) ->
                 yield from read_file(PackedReader(file), entry["start"])
 
     manifest = spark.read.parquet(table_path(folder, "manifest"))
-    schema = "doc_id long, start long, n_tokens long, ids_crc32 long" + ", ids array<int>" * with_ids
+    schema = "doc_id long, start long, n_tokens long, ids_crc32 long"
+    schema += ", ids array<int>" if with_ids else ""
     return map_batches(manifest.repartition(max(manifest.count(), 1)), read, schema)

@@ -48,7 +48,7 @@ def _splits_words(tokenizer: Tokenizer) -> bool:
 
 
 def _piece_starts(content: Ragged) -> np.ndarray:
-    """Where texts are cut: before the blank or punctuation after a word, and after a lone newline."""
+    """Texts are cut before the blank or punctuation after a word, and after a lone newline."""
     data = content.values
     marks = np.flatnonzero((_IS_BLANK | _IS_PUNCTUATION).take(data[1:-1])) + 1
     before = data[marks - 1]

@@ -194,8 +194,8 @@ def read_index(spark: SparkSession, folder: str) -> DataFrame:
 def read_archive(spark: SparkSession, folder: str, payloads: bool = True) -> DataFrame:
     """Every page record in an archive, read from the bundles and checked against its digest.
 
-    ``payload_bytes`` and ``payload_digest``, a SHA-1 in hex, describe the full payload. A revisit has
-    a null ``payload``, and names its response in ``refers_to`` and ``refers_to_record``.
+    ``payload_bytes`` and ``payload_digest``, a SHA-1 in hex, describe the full payload. A revisit
+    has a null ``payload``, and names its response in ``refers_to`` and ``refers_to_record``.
     """
     bundles = f"{qualified(spark, folder)}/bundles"
 

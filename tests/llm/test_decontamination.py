@@ -57,7 +57,8 @@ def test_proximity_matches_report_their_distance(spark, tmp_path):
 
 
 def test_rows_that_share_an_id_are_one_document(spark, unruly_docs):
-    benchmark = small_table(spark, [(7, "b c"), (7, "b c"), (None, "e")], "item_id long, text string")
+    items = [(7, "b c"), (7, "b c"), (None, "e")]
+    benchmark = small_table(spark, items, "item_id long, text string")
     found = by_id(contamination(PositionalIndex.build(unruly_docs), benchmark))
     summary = {key: (row["n_words"], row["n_hit"], row["items"]) for key, row in found.items()}
     assert summary == {1: (6, 3, [7]), 2: (4, 0, []), None: (3, 0, [])}

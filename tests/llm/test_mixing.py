@@ -25,7 +25,8 @@ def targets_of(sizes: Counter) -> dict:
 
 
 def test_a_skewed_corpus_meets_its_capped_targets(spark, corpus_dir, documents, as_if_large):
-    plan, sizes, taken, longest = by_id(source_mix(spark, corpus_dir)), Counter(), Counter(), Counter()
+    plan = by_id(source_mix(spark, corpus_dir))
+    sizes, taken, longest = Counter(), Counter(), Counter()
     for document in documents:
         row, source = plan[document["doc_id"]], document["source"]
         assert row["size"] == len(words_of(document["text"]))

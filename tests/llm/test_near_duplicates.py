@@ -72,19 +72,16 @@ def test_half_keys_agree_as_often_as_theory_says_and_bounds_keep_every_link():
     rng = random.Random(3)
     originals = [prose(rng, 80) for _ in range(500)]
     sets = RULE.sets(pa.array(originals + [edited(rng, text, 2) for text in originals]))
-    similarity = np.array(
-        [
-            len(np.intersect1d(sets[no], sets[no + 500])) / len(np.union1d(sets[no], sets[no + 500]))
-            for no in range(500)
-        ]
-    )
+    pairs = [(set(sets[no]), set(sets[no + 500])) for no in range(500)]
+    similarity = np.array([len(one & other) / len(one | other) for one, other in pairs])
     halves = RULE.halves(sets)
     agree = (halves[:500] == halves[500:]).reshape(500, 2, RULE.half_keys)
     assert agree.mean() == pytest.approx((similarity**RULE.half_rows).mean(), abs=0.02)
     assert agree.any(axis=2).all()
 
     firsts = np.r_[500:1000, np.zeros(500, int)]
-    [(possible, _)] = RULE.possible_pairs(sets.lengths, parities(sets), firsts, firsts + (firsts > 0))
+    ends = firsts + (firsts > 0)
+    [(possible, _)] = RULE.possible_pairs(sets.lengths, parities(sets), firsts, ends)
     assert set(possible) >= set(np.flatnonzero(similarity >= 0.85))
 
 
