@@ -1,7 +1,7 @@
 """From raw documents to a tokenized training mix, in five stages.
 
-Every stage takes ``(spark, docs, sf_dir)``, where ``sf_dir`` is the folder of input tables, and works
-on all that the stage before it kept. All but the last return the columns of ``docs``.
+Every stage takes ``(spark, docs, sf_dir)``, where ``sf_dir`` is the folder of input tables, and
+works on all that the stage before it kept. All but the last return the columns of ``docs``.
 """
 
 from functools import partial
@@ -67,7 +67,7 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 def write_tokens(
     spark: SparkSession, docs: DataFrame, sf_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Write every row as bit-packed token ids; return each one's place and checksum in the files."""
+    """Write every row as bit-packed token ids; return each one's place and checksum."""
     return pack_tokens(docs, output_dir)
 
 
