@@ -1,4 +1,4 @@
-"""The command line: list the jobs, import files as input tables, and run a job on tables or files."""
+"""The command line: list the jobs, import input tables, and run a job on tables or files."""
 
 import argparse
 import ast
@@ -50,7 +50,7 @@ def _parser() -> argparse.ArgumentParser:
         command = commands.add_parser(name, parents=[session], help=summary(job))
         for path in _paths(job):
             command.add_argument(path)
-        command.add_argument("--output", required=True, metavar="DIR", help="folder for the results")
+        command.add_argument("--output", required=True, metavar="DIR", help="folder for results")
         command.add_argument("--set", help="a parameter of the model", **repeatable)
     return parser
 

@@ -98,7 +98,7 @@ def configured_training_table(
     """Build the training table from a balanced sample, with a chosen booked grade and price limit.
 
     ``sample_size`` is the number of searches per class, and None takes the whole log. The kept rows
-    are written as CSV. The result also lists the keys of those over the limit, marked by ``is_kept``.
+    are written as CSV. The result adds the keys of those over the limit, and ``is_kept``.
     """
     log = read_table(spark, input_dir, "search_log")
     drawn = log if sample_size is None else materialize(balance_groups(log, sample_size))
@@ -133,8 +133,9 @@ def scoring_features_frozen(
 ) -> DataFrame:
     """Build features for every unlabelled row from values stored at training time.
 
-    No row is dropped, so no hotel goes unranked. Values that an earlier run, or ``fitted_statistics``
-    and ``hotel_rate_lookup``, left in ``output_dir`` are applied without the labelled log.
+    No row is dropped, so no hotel goes unranked. Values that an earlier run, or the two jobs
+    ``fitted_statistics`` and ``hotel_rate_lookup``, left in ``output_dir`` are applied without the
+    labelled log.
     """
     rates, statistics = training_values(input_dir, Output(spark, output_dir))
     log = read_table(spark, input_dir, "scoring_log")

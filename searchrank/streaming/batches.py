@@ -65,7 +65,7 @@ def revise_by_search(
 ) -> DataFrame:
     """Revise ``results`` for the searches that have new ``digests``, and return them all.
 
-    A digest is the few rows that one batch contributes to a search, however many it brought. Spark's
+    A digest is the few rows that one batch contributes to a search, however many it brought. The
     state store keeps them by search, and ``combine`` gets all those of just the touched searches.
     """
     remembered = digests.stream().groupBy("srch_id").agg(F.collect_list(F.struct("*")).alias("all"))
