@@ -52,6 +52,8 @@ _FURNITURE_WORDS = frozenset(
     sponsor sponsored subscribe toolbar topbar widget""".split()
 )
 _ARTICLE_WORDS = frozenset("article body content entry main post story text".split())
+# Elements that are named after their topic, or "header", without being furniture.
+_TOPICAL_TAGS = _HEADING_TAGS | {"th", "thead", "tr"}
 
 _NESTING_DECAY = 0.5
 _ARTICLE_BONUS = 1.5
@@ -79,7 +81,8 @@ def _named_kind(tag: str, classes: str, identifier: str, role: str, hidden: bool
     # Later classes mostly describe the single page, and so do numbers.
     name = (classes.split() or [identifier])[0]
     step = f"{tag}.{re.sub(r'(?<=[-_])[0-9]+|[0-9]{3,}', '*', name)}" if name else tag
-    furniture = tag in _FURNITURE_TAGS or not words.isdisjoint(_FURNITURE_WORDS)
+    announced = tag not in _TOPICAL_TAGS and not words.isdisjoint(_FURNITURE_WORDS)
+    furniture = tag in _FURNITURE_TAGS or announced
     favoured = tag in ("article", "main") or not words.isdisjoint(_ARTICLE_WORDS)
     return Kind(tag, classes, step, furniture, hidden, favoured)
 
@@ -190,7 +193,9 @@ class _Reader:
                 self._in_link = True
                 container.links += 1
             kind = _kind(tag, attributes)
-            if silent or tag in _SILENT_TAGS or kind.furniture or kind.hidden:
+            # Highlighted code calls its parts "comment" and the like.
+            furniture = kind.furniture and not self._open_tags["pre"]
+            if silent or tag in _SILENT_TAGS or furniture or kind.hidden:
                 self._push(tag, container, True)
 
     def _push(self, tag: str, container: Container, silent: bool) -> None:
@@ -213,7 +218,7 @@ def _decode(raw: str) -> str:
         return html.unescape(raw)
     except ValueError:
         # Python refuses to convert a reference of thousands of digits, which names no character.
-        return html.unescape(re.sub(r"&#[0-9]{100,};?", "�", raw))
+        return html.unescape(re.sub(r"&#[0-9]{100,};?", "\N{REPLACEMENT CHARACTER}", raw))
 
 
 class Outline:
