@@ -56,12 +56,16 @@ def _is_job(member: object, module: ModuleType) -> bool:
     return member.__module__.startswith(module.__name__) and required == ["spark", "input_dir"]
 
 
-JOBS: dict[str, Job] = {
-    name: member
-    for module in _MODULES
-    for name, member in vars(module).items()
-    if _is_job(member, module)
-}
+def jobs_in(*modules: ModuleType) -> dict[str, Job]:
+    return {
+        name: member
+        for module in modules
+        for name, member in vars(module).items()
+        if _is_job(member, module)
+    }
+
+
+JOBS = jobs_in(*_MODULES)
 
 # Commands that take the paths of single files in place of a folder of tables.
 FILE_COMMANDS: dict[str, Job] = {

@@ -5,7 +5,7 @@ import ast
 import dataclasses
 import inspect
 import logging
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame
 
@@ -107,14 +107,14 @@ def _run(
     return job(build_session(options.master, dict(options.conf)), *inputs, **arguments)
 
 
-def main(argv: Sequence[str] | None = None) -> None:
+def main(argv: Sequence[str] | None = None, jobs: Mapping[str, Job] = JOBS) -> None:
     parser = _parser()
     options = parser.parse_args(argv)
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("searchrank").setLevel(logging.INFO)
 
     if options.command == "list":
-        for name, job in JOBS.items():
+        for name, job in jobs.items():
             print(f"{name:30}{summary(job)}")
     elif options.command == "import":
         spark = build_session(options.master, dict(options.conf))
@@ -123,7 +123,7 @@ def main(argv: Sequence[str] | None = None) -> None:
     elif options.command in FILE_COMMANDS:
         job = FILE_COMMANDS[options.command]
         _run(parser, options, job, [getattr(options, name) for name in _paths(job)]).show()
-    elif options.job in JOBS:
-        _deliver(_run(parser, options, JOBS[options.job], [options.input]), options.save)
+    elif options.job in jobs:
+        _deliver(_run(parser, options, jobs[options.job], [options.input]), options.save)
     else:
         parser.error(f"there is no job {options.job}; see the list command")
