@@ -1,7 +1,8 @@
 """The corpus operators applied to the Parquet tables in a folder.
 
 The tables are ``documents`` (doc_id, text, lang, source), ``labels`` (doc_id, quality),
-``benchmark`` (item_id, text) and ``pages`` (page_id, url, html).
+``benchmark`` (item_id, text), ``pages`` (page_id, url, html) and ``findings`` (value, path, before,
+after, is_secret). A job reads only those that it needs.
 """
 
 import os
@@ -19,6 +20,12 @@ from searchrank.llm.near_duplicates import near_duplicate_classes
 from searchrank.llm.ngram_counts import count_ngrams
 from searchrank.llm.positional_index import PositionalIndex
 from searchrank.llm.quality import fit_quality_model, judge_quality
+from searchrank.llm.secret_scan import (
+    common_words,
+    find_candidates,
+    fit_secret_filter,
+    scan_secrets,
+)
 from searchrank.llm.shingles import Resemblance
 from searchrank.llm.token_files import read_token_files, write_token_files
 from searchrank.llm.warc import read_archive, write_archive
@@ -43,6 +50,18 @@ def default_tokenizer() -> str:
     return os.path.join(os.environ["TOKENIZER_DIR"], TOKENIZER_FILE)
 
 
+def secret_candidates(spark: SparkSession, input_dir: str) -> DataFrame:
+    """List everything that might be a credential, for people to label as ``findings``."""
+    return find_candidates(read_corpus_table(spark, input_dir, "documents"))
+
+
+def document_secrets(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Locate the credentials in all documents, with a forest trained on the labelled findings."""
+    docs = read_corpus_table(spark, input_dir, "documents")
+    model = fit_secret_filter(read_corpus_table(spark, input_dir, "findings"), common_words(docs))
+    return scan_secrets(docs, model)
+
+
 def document_quality(spark: SparkSession, input_dir: str) -> DataFrame:
     """Judge every document by the length and repetition rules and by the learnt classifier."""
     docs = read_corpus_table(spark, input_dir, "documents").select("doc_id", "text")

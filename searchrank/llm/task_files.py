@@ -15,10 +15,11 @@ from searchrank import files
 
 
 def qualified(spark: SparkSession, folder: str) -> str:
-    """``folder`` as a URI that means the same in every task."""
+    """``folder`` as a URI that Arrow's file systems take to mean the same in every task."""
     file_system, location = files.locate(spark, folder)
     uri = urlsplit(file_system.makeQualified(location).toUri().toASCIIString())
-    return f"{uri.scheme}://{uri.netloc}{uri.path}"
+    scheme = "s3" if uri.scheme == "s3a" else uri.scheme
+    return f"{scheme}://{uri.netloc}{uri.path}"
 
 
 def open_file(folder: str, name: str) -> pa.NativeFile:

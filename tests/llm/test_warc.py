@@ -8,12 +8,14 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 import zstandard
+from pyspark import TaskContext
 
 from searchrank.llm.jobs import archive_pages, read_corpus_table
 from searchrank.llm.jobs_sql import ARCHIVED_RECORDS
 from searchrank.llm.seekable import FrameReader
 from searchrank.llm.warc import fetch_records, read_archive, write_archive
 from searchrank.operators.reshape import small_table
+from searchrank.session import session_settings
 from tests.llm.corpus import by_id, prose
 from tests.support import assert_same_rows, run_sql
 
@@ -73,6 +75,19 @@ def test_repeated_rows_null_ids_and_empty_tables(spark, tmp_path):
     assert read_archive(spark, str(tmp_path / "empty")).isEmpty()
 
 
+def test_a_task_that_dies_in_mid_bundle_leaves_a_whole_archive(spark, pages_dir, tmp_path):
+    def unreliable(batches):
+        yield from batches
+        if TaskContext.get().attemptNumber() == 0:
+            raise OSError("failed on purpose")
+
+    pages = read_corpus_table(spark, pages_dir, "pages")
+    with session_settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": "5"}):
+        write_archive(pages.mapInArrow(unreliable, pages.schema), str(tmp_path), frame_bytes=6000)
+    expected = run_sql(pages_dir, ARCHIVED_RECORDS)
+    assert_same_rows(read_archive(spark, str(tmp_path)).select(expected.column_names), expected)
+
+
 def test_a_file_without_a_seek_table_is_refused():
     with pytest.raises(ValueError, match="seek table"):
         FrameReader(pa.BufferReader(zstandard.compress(b"a single plain frame")))
