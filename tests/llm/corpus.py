@@ -49,10 +49,11 @@ def odd_documents() -> list[dict]:
     texts += [(copied, "en")] * 6 + [(copied.upper(), "en")]
     texts += [(edited(rng, copied, rng.randint(1, 4)), "en") for _ in range(40)]
     degenerate = [None, None, "", " \t\r\n\v\f", "one", "ONE", "two words", "12 34 !?"]
-    degenerate += ["É é É ß \x00 \x1c 😀", "x\n\nx\n \n \nx\r\nx", "<|endoftext|> #*$%&|<>", "a a " * 60]
+    degenerate += ["É é\xa0É\u2003ß \x00 \x1c 😀", "x\n\nx\n \n \nx\r\nx"]
+    degenerate += ["<|endoftext|> #*$%&|<>", "a a " * 60]
     texts += [(text, None) for text in degenerate]
     texts += [(prose(rng, 100_000), "en"), ("z" * 70_000, None)]
-    sources = ["hot"] * 4 + ["a", "B", "é", "😀", "￿", "", None, "rare"]
+    sources = ["hot"] * 4 + ["a", "B", "é", "😀", "\uffff", "", None, "rare"]
     return [
         {"doc_id": 7 * no - 300, "text": text, "lang": lang, "source": rng.choice(sources)}
         for no, (text, lang) in enumerate(rng.sample(texts, len(texts)))
