@@ -25,7 +25,12 @@ Measures = Mapping[str, np.ndarray | pa.Array | Sequence]
 # A lookup of up to this size is worth broadcasting if that spares a corpus its shuffle.
 BROADCAST_BYTES = 32 << 20
 
-_FREE_SHUFFLE_FILES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+_STORING_SETTINGS = {
+    # Nothing reads the shuffle files behind a stored table again.
+    "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
+    # Tasks work on smaller chunks anyway, and every batch is held several times on its way to them.
+    "spark.sql.execution.arrow.maxBytesPerBatch": "4000000",
+}
 
 _working_folders: ContextVar[list[str]] = ContextVar("working_folders")
 
@@ -105,13 +110,10 @@ def map_rows(
 
 
 def store(rows: DataFrame) -> DataFrame:
-    """Compute ``rows`` once into a table in the shared folder, where it outlives any executor.
-
-    Spark is told to free the shuffle files behind the table at once, as nothing reads them again.
-    """
+    """Compute ``rows`` once into a table in the shared folder, where it outlives any executor."""
     output = Output(rows.sparkSession)
     _working_folders.get([]).append(output.folder)
-    with session_settings(output.spark, {_FREE_SHUFFLE_FILES: "true"}):
+    with session_settings(output.spark, _STORING_SETTINGS):
         return output.store("rows", rows)
 
 

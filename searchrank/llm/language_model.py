@@ -152,7 +152,10 @@ def _score_in_place(
             for rows in text.chunks(batch["text"]):
                 yield scorer.score(batch[rows], lambda no, *asked: slabs[no].value.answer(*asked))
 
-    return map_batches(docs, score, schema)
+    scores = store(map_batches(docs, score, schema))
+    for slab in slabs:
+        slab.destroy()
+    return scores
 
 
 def _score_by_routing(
