@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 
 from searchrank.schema import TABLES
+from searchrank.session import session_settings
 
 
 def run_sql(folder: str | Path, sql: str) -> pa.Table:
@@ -107,6 +108,8 @@ def executed_plans(spark: SparkSession) -> Iterator[list[str]]:
         return history.executionsList(count - 1, 1).head().executionId() if count else -1
 
     before = latest()
-    yield plans
+    # Adaptive plans list their steps twice and out of order.
+    with session_settings(spark, {"spark.sql.adaptive.enabled": "false"}):
+        yield plans
     found = map(history.execution, range(before + 1, latest() + 1))
     plans += [entry.get().physicalPlanDescription() for entry in found if entry.isDefined()]
