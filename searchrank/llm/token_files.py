@@ -32,7 +32,7 @@ from searchrank.llm.tokenizing import Encoder
 from searchrank.sources.output import Output
 from searchrank.sources.tables import table_path
 
-_ENCODING_BYTES = 2 << 20
+_ENCODING_BYTES = 4 << 20
 _READING_IDS = 1 << 18
 
 
