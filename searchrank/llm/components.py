@@ -30,9 +30,9 @@ def _contract(batches: Batches) -> Iterator[Measures]:
 def connected_components(links: DataFrame, links_per_task: int = 1_000_000) -> DataFrame:
     """Each ``node`` with its ``component``, the least node that it reaches, if that is another.
 
-    ``links`` has two integer columns. In each round, tasks of about ``links_per_task`` links
+    ``links`` has two integer columns. In each pass, tasks of about ``links_per_task`` links
     contract what they hold, and every link then skips ahead to its target's own least target. The
-    rounds grow with the logarithm of the longest path. A component may be of any size: links are
+    passes grow with the logarithm of the longest path. A component may be of any size: links are
     dealt by their greater end, so those of a star's centre are spread over all tasks.
     """
     ends = [F.col(name).cast("long") for name in links.columns]

@@ -65,7 +65,7 @@ def source_targets(
     weighed = totals.select("*", key).join(weights, "key", "left")
     sources = store(weighed.withColumn("weight", F.greatest(F.col("weight"), F.lit(0.0))))
 
-    # Each round raises the words per unit of weight, until no further source reaches its limit.
+    # Each pass raises the words per unit of weight, until no further source reaches its limit.
     limit, level, limited_before = F.col("source_size") * float(max_copies), 0.0, -1
     while True:
         full = limit <= F.col("weight") * level

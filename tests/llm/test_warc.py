@@ -22,6 +22,7 @@ from tests.support import assert_same_rows, run_sql
 
 @pytest.fixture(scope="module")
 def pages_dir(tmp_path_factory) -> str:
+    """Pages made up for the test, some of which try to break out of their record."""
     rng, folder = random.Random(1), tmp_path_factory.mktemp("pages")
     payloads = [None, "", "é" * 500, "é" * 500, "x" * 999, "x" * 999, "\r\n\r\nWARC/1.1\r\n"]
     payloads += [prose(rng, 300)] * 30 + [prose(rng, 400) for _ in range(40)] + ["long " * 300_000]
