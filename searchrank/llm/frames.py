@@ -46,6 +46,12 @@ def other_columns(rows: DataFrame, names: Sequence[str]) -> list[str]:
     return [quoted(name) for name in rows.columns if name.lower() not in taken]
 
 
+def _return_memory() -> None:
+    """Workers outlive their tasks, and would keep freed memory from the stages that follow."""
+    for pool in (pa.default_memory_pool(), pa.system_memory_pool()):
+        pool.release_unused()
+
+
 def measure_texts(
     docs: DataFrame, measure: Callable[[pa.Array], Measures], schema: str | StructType
 ) -> DataFrame:
@@ -53,12 +59,16 @@ def measure_texts(
     fields = StructType.fromDDL(schema) if isinstance(schema, str) else schema
     arrow_schema = to_arrow_schema(fields)
 
-    @F.arrow_udf(fields)
-    def measured(texts: pa.Array) -> pa.Array:
-        settle_worker()
+    def measure_batch(texts: pa.Array) -> pa.Array:
         parts = [pa.record_batch(measure(texts[rows]), arrow_schema) for rows in chunks(texts)]
         return pa.concat_batches(parts).to_struct_array()
 
+    @F.arrow_udf(fields)
+    def measured(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        settle_worker()
+        yield from map(measure_batch, batches)
+        _return_memory()
+
     ship_package(docs.sparkSession)
     # As a generator, the function is not copied into the filters that use its columns.
     added = F.inline(F.array(measured(whole_text())))
@@ -76,6 +86,7 @@ def map_batches(
         settle_worker()
         for columns in transform(filter(len, batches)):
             yield pa.record_batch(columns, arrow_schema)
+        _return_memory()
 
     ship_package(rows.sparkSession)
     return rows.mapInArrow(mapped, fields)
