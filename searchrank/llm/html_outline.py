@@ -294,7 +294,7 @@ class Outline:
             container.score *= _HEADLINE_BONUS if container in headed else 1
 
     def best(self, path_id: int | None = None) -> Container | None:
-        """The container with the highest score, of all or of those on one path."""
+        """The first container with the highest score, of all or of those on one path."""
         candidates = (
             container
             for container in self.containers

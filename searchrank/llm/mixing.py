@@ -86,8 +86,9 @@ def pareto_sample(units: DataFrame, stratum: Sequence[str], seed: int) -> DataFr
     """Mark as ``drawn`` exactly ``sample_size`` of each stratum's units (Rosén, 1997).
 
     Units are ranked by their random odds divided by the odds of their ``inclusion`` probability,
-    and the lowest are drawn. A probability of 1 or more is certain. The ranking is a sort across
-    the cluster, so a stratum may be of any size. The stratum columns must not be null.
+    and the lowest are drawn, with ties going to the least ``doc_id``. A probability of 1 or more is
+    certain. The ranking is a sort across the cluster, so a stratum may be of any size. The stratum
+    columns must not be null.
     """
     draw, inclusion = uniform("doc_id", seed=seed), F.least(F.col("inclusion"), F.lit(1.0))
     odds_ratio = F.try_divide(draw / (1 - draw) * (1 - inclusion), inclusion)
@@ -161,5 +162,5 @@ def apply_mix(docs: DataFrame, plan: DataFrame) -> DataFrame:
     key = _never_null("doc_id").alias("key")
     wanted = plan.groupBy(key).agg(F.round(F.avg("copies")).cast("int").alias("copies"))
     rows = docs.select(key, F.struct("*").alias("row"))
-    taken = attach(rows, store(wanted.where("copies > 0")), ["key"], spread_by=["key"])
+    taken = attach(rows, store(wanted.where("copies > 0")), ["key"], spread_by=["row.text"])
     return taken.select("row", F.explode(F.sequence(F.lit(1), "copies"))).select("row.*")

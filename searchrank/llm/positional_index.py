@@ -72,7 +72,8 @@ class PositionalIndex:
         in an exact occurrence.
 
         The rarest term's postings propose the starts, the second rarest discards most of them, and
-        the long lists of common terms are only consulted in the documents that remain.
+        the long lists of common terms are only consulted in the documents that remain. Of equally
+        rare terms the earlier comes first, and phrases without terms match nothing.
         """
         ranked = self._rank_terms(phrases)
         anchors = ranked.where("rarity = 0").select("phrase_id", "length", "term_id", "offset")
