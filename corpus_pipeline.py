@@ -1,7 +1,8 @@
 """From raw documents to a tokenized training mix, in five stages.
 
 Every stage takes ``(spark, docs, sf_dir)``, where ``sf_dir`` is the folder of input tables, and
-works on all that the stage before it kept. All but the last return the columns of ``docs``.
+works on all that the stage before it kept. All but the last return the columns of ``docs``,
+whatever their names. A null text counts as empty, and an empty table stays empty.
 """
 
 from functools import partial
@@ -23,8 +24,8 @@ MIN_LANGUAGE_SCORE = 0.25
 
 
 def _without(docs: DataFrame, rejected: DataFrame) -> DataFrame:
-    kept = attach(docs, rejected.select("doc_id"), ["doc_id"], "left_anti")
-    return kept.select(*map(quoted, docs.columns))
+    ids = rejected.select(F.col("doc_id").cast(docs.schema["doc_id"].dataType))
+    return attach(docs, ids, ["doc_id"], "left_anti").select(*map(quoted, docs.columns))
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
