@@ -4,7 +4,7 @@ import os
 import re
 from array import array
 from itertools import batched
-from string import ascii_letters
+from string import ascii_letters, punctuation
 
 import numpy as np
 import pyarrow as pa
@@ -17,9 +17,14 @@ _MEMO_PIECES = 1_000_000
 _MEMO_ID_BYTES = 48
 _ENCODED_AT_ONCE = 32
 
-_PUNCTUATION = ",.;:!?"
+# ASCII punctuation, but for that which special tokens are spelled with.
+_PUNCTUATION = "".join(mark for mark in punctuation if mark not in "<|>[]_/")
 _IS_PUNCTUATION = np.isin(np.arange(256), list(_PUNCTUATION.encode()))
 _IS_LETTER = np.isin(np.arange(256), list(ascii_letters.encode()))
+# The second bytes of the accented letters, whose first byte is 0xC3.
+_ENDS_ACCENTED = np.isin(
+    np.arange(256), [chr(code).encode()[1] for code in range(0xC0, 0x100) if chr(code).isalpha()]
+)
 _IS_BLANK = np.isin(np.arange(256), list(b" \n"))
 # The bytes with which a white-space character can end in UTF-8.
 _MAY_END_SPACE = np.isin(
@@ -50,9 +55,10 @@ def _splits_words(tokenizer: Tokenizer) -> bool:
 def _piece_starts(content: Ragged) -> np.ndarray:
     """Texts are cut before the blank or punctuation after a word, and after a lone newline."""
     data = content.values
-    marks = np.flatnonzero((_IS_BLANK | _IS_PUNCTUATION).take(data[1:-1])) + 1
+    marks = np.flatnonzero((_IS_BLANK | _IS_PUNCTUATION).take(data[2:-1])) + 2
     before = data[marks - 1]
-    marks = marks[np.where(_IS_BLANK[data[marks]], ~_MAY_END_SPACE[before], _IS_LETTER[before])]
+    after_letter = _IS_LETTER[before] | _ENDS_ACCENTED[before] & (data[marks - 2] == 0xC3)
+    marks = marks[after_letter | _IS_BLANK[data[marks]] & ~_MAY_END_SPACE[before]]
     line_starts = marks[data[marks] == ord("\n")] + 1
     cuts = np.zeros(len(data) + 1, bool)
     for places in (marks, line_starts[_IS_LETTER[data[line_starts]]], content.offsets):

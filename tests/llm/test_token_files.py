@@ -17,7 +17,7 @@ from searchrank.llm.token_files import read_token_files, write_token_files
 from searchrank.llm.tokenizing import Encoder
 from tests.llm.corpus import by_id
 
-FRAGMENTS = [*"ab1.,!' \n\t\r\x1c\x85\xa0\u2003éí\xadж😀", "  ", "'s", " the", "<|endoftext|>"]
+FRAGMENTS = [*"ab1.,$' \n\t\r\x1c\x85\xa0\u2003é×í\xadж😀", "  ", "'s", " the", "<|endoftext|>"]
 TEXTS = st.lists(st.lists(st.sampled_from(FRAGMENTS), max_size=12).map("".join), min_size=1)
 
 
