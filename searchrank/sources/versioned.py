@@ -64,7 +64,7 @@ class KeyedTable:
 
     A batch stores only the rows that it changes. Batches count from 0 without gaps. To keep reads
     short, batch ``FIRST_SNAPSHOT`` and every doubling of that number store the whole table, and a
-    read starts there. All snapshots together hold at most twice as many rows as the changes.
+    read starts there. For steady batches, snapshots thus cost at most twice what the changes do.
     """
 
     FIRST_SNAPSHOT = 32
