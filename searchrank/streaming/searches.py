@@ -74,8 +74,10 @@ def _trial_events(log: DataFrame, trial_scores: DataFrame) -> DataFrame:
     """
     outcomes = log.select(*ROW_KEYS, relevance_label().alias("label"))
     finite = trial_scores.where(is_finite("prediction"))
-    newly_scored = finite.select(*TRIAL_SEARCH, "prop_id").dropDuplicates()
-    predictions = _stack(finite, newly_scored.withColumn("rows", F.lit(1)))
+    newly_scored = finite.dropDuplicates([*TRIAL_SEARCH, "prop_id"])
+    # In a batch without predictions, Spark would put a literal in place of the stored values.
+    one = F.when(~F.isnan("prediction"), 1)
+    predictions = _stack(finite, newly_scored.withColumn("rows", one))
     return _stack(
         outcomes.withColumn("rows", F.lit(1)),
         trial_scores.select(*TRIAL_SEARCH),
