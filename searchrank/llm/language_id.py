@@ -129,7 +129,8 @@ def _balanced_sample(docs: DataFrame, size: int, max_languages: int, seed: int)
     turns = labelled.select("turn").distinct().orderBy("turn").limit(size)
     [(last,)] = turns.agg(F.max("turn")).collect()
     drawn = labelled.where(F.col("turn") <= F.lit(last)).where(F.col("text").rlike(r"\p{L}"))
-    return store(drawn.select("turn", "lang", whole_text()).distinct())
+    examples = drawn.groupBy("turn", "lang").agg(F.min("text").alias("text"))
+    return store(examples.withColumn("text", whole_text()))
 
 
 def fit_language_identifier(
@@ -144,8 +145,9 @@ def fit_language_identifier(
 
     It learns from the whole texts of at most ``max_examples`` documents. They are drawn by a hash
     of ``doc_id``, about equally many from each language, and the first ``max_landmarks`` are the
-    landmarks. Rows without a language or a letter are ignored, and repeated rows count once.
-    If none is left, the model answers ``und`` to everything.
+    landmarks. Of a language's rows that share a ``doc_id``, or have none, only the first text in
+    code point order counts. Rows without a language or a letter are ignored; if none is left, the
+    model answers ``und`` to everything.
     """
     sample = _balanced_sample(docs, max_examples, max_landmarks, seed)
     chosen = measure_texts(

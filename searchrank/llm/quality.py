@@ -119,8 +119,9 @@ def fit_quality_model(
     It learns from the whole texts of at most ``max_examples`` labelled documents, drawn by a hash
     of their ids, and from fewer if these have more than ``max_entries`` non-zero features. One task
     fits that bounded sample. A ``calibration_share`` of it is held out for Platt scaling; copies of
-    a text fall on the same side. Null and contradictory labels are ignored. Without examples of
-    both classes nothing can be learnt, and every text gets the probability 0.5.
+    a text fall on the same side. Null and contradictory labels are ignored, and of rows that share
+    a ``doc_id`` only the first text in code point order counts. Without examples of both classes
+    nothing can be learnt, and every text gets the probability 0.5.
     """
     known = (
         labels.where(F.col("quality").cast("double").isin(0.0, 1.0))
@@ -131,6 +132,7 @@ def fit_quality_model(
     )
     drawn = known.withColumn("turn", uniform("doc_id", seed=seed)).orderBy("turn")
     sample = docs.select("doc_id", "text").join(F.broadcast(drawn.limit(max_examples)), "doc_id")
+    sample = sample.groupBy("turn", "label").agg(F.min("text").alias("text"))
     sample = sample.withColumn("held_out", uniform("text", seed=seed) < calibration_share)
 
     def vectorise(texts: pa.Array) -> Measures:
@@ -139,7 +141,7 @@ def fit_quality_model(
         return {"buckets": buckets.to_binary(), "values": values.to_binary()}
 
     examples = measure_texts(sample, vectorise, "buckets binary, values binary").drop("text")
-    gathered = examples.distinct().repartition(1).sortWithinPartitions("turn", "buckets")
+    gathered = examples.repartition(1).sortWithinPartitions("turn", "label")
     fit = partial(_fit_task, features, max_entries, penalty)
     fitted = map_batches(gathered, fit, "weights binary, intercept double").collect()
     if not fitted:

@@ -63,3 +63,12 @@ def test_without_both_classes_every_row_is_even_odds(unruly_docs, no_docs):
     ] * 6
     nothing = fit_quality_model(no_docs, no_docs.selectExpr("doc_id", "1 AS quality"))
     assert judge_quality(no_docs, nothing).isEmpty()
+
+
+def test_a_much_repeated_id_gives_one_example(spark):
+    docs = spark.range(40).selectExpr("id AS doc_id", "if(id < 20, 'fine ', '#$% ') || id AS text")
+    labels = docs.selectExpr("doc_id", "int(doc_id < 20) AS quality")
+    versions = spark.range(500).selectExpr("7L AS doc_id", "'version ' || id AS text")
+    plain, swamped = (fit_quality_model(rows, labels) for rows in (docs, docs.union(versions)))
+    assert plain.weights.any()
+    np.testing.assert_array_equal(plain.weights, swamped.weights)
