@@ -42,7 +42,7 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Of documents that share 80% of their five-word shingles, keep the one with the least id.
 
-    Of rows that share a ``doc_id``, one stays.
+    Of rows that share a ``doc_id``, one with the first text in code point order stays.
     """
     classes = near_duplicate_classes(docs)
     kept = _without(docs, classes.where("NOT kept"))
@@ -50,7 +50,9 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
     if repeated_ids.isEmpty():
         return kept
     identified = F.col("doc_id").isNotNull()
-    return kept.where(identified).dropDuplicates(["doc_id"]).union(kept.where(~identified))
+    first = F.min_by(F.struct("*"), F.coalesce("text", F.lit(""))).alias("document")
+    single = kept.where(identified).groupBy("doc_id").agg(first).select("document.*")
+    return single.union(kept.where(~identified))
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
