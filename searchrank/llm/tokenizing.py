@@ -8,13 +8,13 @@ from string import ascii_letters, punctuation
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from tokenizers import Tokenizer
 from tokenizers.pre_tokenizers import ByteLevel
 
 from searchrank.llm.text import Ragged
 
-_MEMO_PIECES = 1_000_000
-_MEMO_ID_BYTES = 48
+_MEMO = pa.schema({"piece": pa.binary(), "ids": pa.binary()})
 _ENCODED_AT_ONCE = 32
 
 # ASCII punctuation, but for that which special tokens are spelled with.
@@ -71,14 +71,15 @@ class Encoder:
 
     With a byte-level tokenizer, texts are cut at places where it would split them anyway, and each
     distinct piece goes to the library once. That is several times faster, since most words recur.
+    Up to ``memo_bytes`` of pieces and their ids are remembered from one batch to the next.
     """
 
-    def __init__(self, path: str):
+    def __init__(self, path: str, memo_bytes: int = 32 << 20):
         self._tokenizer = Tokenizer.from_file(path)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
         self._by_piece = _splits_words(self._tokenizer)
-        self._remembered: dict[str, bytes] = {}
+        self._memo, self._memo_room = _MEMO.empty_table(), memo_bytes
         self.greatest_id = max(self._tokenizer.get_vocab().values())
 
     def encode(self, texts: pa.Array) -> Ragged:
@@ -87,25 +88,33 @@ class Encoder:
         content = Ragged.from_binary(texts)
         starts = _piece_starts(content)
         pieces = Ragged(content.values, starts).to_binary().dictionary_encode()
-        distinct = pieces.dictionary.cast(pa.string()).to_numpy(zero_copy_only=False)
-        ids = _joined(self._piece_ids(distinct)).take(pieces.indices.to_numpy())
+        ids = Ragged.from_binary(self._piece_ids(pieces.dictionary).take(pieces.indices), np.uint32)
         return Ragged(ids.values, ids.offsets[np.searchsorted(starts, content.offsets)])
 
-    def _piece_ids(self, pieces: np.ndarray) -> list[bytes]:
-        ids = list(map(self._remembered.get, pieces))
-        missing, unsplit = [place for place, known in enumerate(ids) if known is None], []
-        merge = self._tokenizer.model.tokenize
-        for place in missing:
-            if _PLAIN_WORD.fullmatch(pieces[place]):
-                spelled = pieces[place].encode().decode("latin-1").translate(_BYTE_SPELLING)
+    def _piece_ids(self, pieces: pa.Array) -> pa.Array:
+        """The ids of distinct pieces, from the memo as far as it has them."""
+        places = pc.index_in(self._memo["piece"], pieces)
+        known, known_places = self._memo["ids"].filter(places.is_valid()), places.drop_null()
+        new_places = np.delete(np.arange(len(pieces)), known_places.to_numpy())
+        new = pieces.take(new_places)
+        fresh = pa.array(self._new_ids(new.cast(pa.string())), pa.binary())
+        if len(new) and (size := new.nbytes + fresh.nbytes) <= self._memo_room:
+            self._memo = pa.concat_tables([self._memo, pa.table([new, fresh], schema=_MEMO)])
+            self._memo_room -= size
+        order = np.argsort(np.r_[known_places.to_numpy(), new_places])
+        return pa.concat_arrays([*known.chunks, fresh]).take(order)
+
+    def _new_ids(self, new: pa.Array) -> list[bytes]:
+        pieces, merge = new.to_numpy(zero_copy_only=False), self._tokenizer.model.tokenize
+        ids, unsplit = [b""] * len(pieces), []
+        for place, piece in enumerate(pieces):
+            if _PLAIN_WORD.fullmatch(piece):
+                spelled = piece.encode().decode("latin-1").translate(_BYTE_SPELLING)
                 ids[place] = array("I", [token.id for token in merge(spelled)]).tobytes()
             else:
                 unsplit.append(place)
         for place, found in zip(unsplit, self._library_ids(pieces[unsplit].tolist())):
             ids[place] = found
-        for place in missing[: _MEMO_PIECES - len(self._remembered)]:
-            if len(ids[place]) <= _MEMO_ID_BYTES:
-                self._remembered[pieces[place]] = ids[place]
         return ids
 
     def _library_ids(self, texts: list[str]) -> list[bytes]:
