@@ -15,18 +15,31 @@ from searchrank.llm.frames import attach, store
 from searchrank.sources.output import Output
 from searchrank.sources.tables import table_path
 
-# A term is a run of digits, small letters and characters beyond ASCII.
-TERM_PATTERN = r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+"
 MAX_PHRASE_TERMS = 63
 
+# All of ASCII but letters and digits. Java tests listed characters faster than ranges of them.
+_SEPARATORS = "".join(rf"\x{code:02X}" for code in range(128) if not chr(code).isalnum())
+
 # Positions are joined by cells of this width, so a term that fills a document meets few others.
 _CELL_WIDTH = 16
 
 
+def _words(text: Column | str) -> Column:
+    return F.array_remove(F.split(F.coalesce(text, F.lit("")), f"[{_SEPARATORS}]+"), "")
+
+
+def _term(word: Column) -> Column:
+    # Only beyond ASCII does ``lower`` change more than A to Z, and ``translate`` is far slower.
+    translated = F.translate(word, ascii_uppercase, ascii_lowercase)
+    return F.when(F.octet_length(word) == F.length(word), F.lower(word)).otherwise(translated)
+
+
 def terms(text: Column | str) -> Column:
-    """The terms of a text in order, with A to Z in lower case; none for null."""
-    lowered = F.translate(F.coalesce(text, F.lit("")), ascii_uppercase, ascii_lowercase)
-    return F.regexp_extract_all(lowered, F.lit(TERM_PATTERN), 0)
+    """The terms of a text in order; none for null.
+
+    A term is a run of digits, letters and characters beyond ASCII, with A to Z in lower case.
+    """
+    return F.transform(_words(text), _term)
 
 
 def _cell(position: Column) -> Column:
@@ -45,9 +58,10 @@ class PositionalIndex:
     @classmethod
     def build(cls, docs: DataFrame, folder: str | None = None) -> Self:
         """Index every ``text`` into ``folder``, or else into a working table."""
-        closed = F.array_append(terms("text"), F.lit(None).cast("string"))
-        tokens = docs.select("doc_id", F.posexplode(closed).alias("position", "term"))
-        term_id = F.when(F.col("term").isNotNull(), F.xxhash64("term")).alias("term_id")
+        closed = F.array_append(_words("text"), F.lit(None).cast("string"))
+        tokens = docs.select("doc_id", F.posexplode(closed).alias("position", "word"))
+        word = F.col("word")
+        term_id = F.when(word.isNotNull(), F.xxhash64(_term(word))).alias("term_id")
         segments = tokens.select(term_id, "doc_id", "position").sortWithinPartitions("term_id")
         if folder is None:
             return cls(store(segments))

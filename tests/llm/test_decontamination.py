@@ -4,9 +4,11 @@ import hashlib
 import re
 from collections import defaultdict
 
+from pyspark.sql import functions as F
+
 from searchrank.llm.decontamination import contamination
 from searchrank.llm.jobs import benchmark_overlap
-from searchrank.llm.positional_index import PositionalIndex
+from searchrank.llm.positional_index import PositionalIndex, terms
 from searchrank.operators.reshape import small_table
 from tests.llm.corpus import by_id, lower
 
@@ -46,6 +48,20 @@ def test_overlap_matches_a_scan(spark, corpus_dir, documents, items, as_if_large
     assert max(row["n_items"] for row in found.values()) == 3
 
 
+def test_only_ascii_separates_terms_and_changes_case(spark):
+    texts = [None, "", "?!", " ÄRGER Über, ПРИВЕТ-İSTANBUL. ", "\N{KELVIN SIGN}K A\U0001f600B"]
+    texts += ["Q".join(map(chr, range(0x250)))]
+    docs = small_table(spark, [*enumerate(texts)], "doc_id long, text string")
+    listed = docs.select("doc_id", terms("text").alias("terms"))
+    assert {no: tuple(found) for no, found in listed.collect()} == {
+        no: terms_of(text) for no, text in enumerate(texts)
+    }
+    placed = listed.select("doc_id", F.posexplode("terms").alias("position", "term"))
+    expected = placed.select(F.xxhash64("term"), "doc_id", "position")
+    postings = PositionalIndex.build(docs).postings.dropna(subset="term_id")
+    assert sorted(postings.collect()) == sorted(expected.collect())
+
+
 def test_proximity_matches_report_their_distance(spark, tmp_path):
     texts = ["rare b c d", "x rare b x c d", "rare b x c x d", "rare b c x x x d", "b c d b c d"]
     docs = small_table(spark, [*enumerate(texts), (0, texts[0])], "doc_id long, text string")
