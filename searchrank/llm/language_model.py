@@ -7,9 +7,10 @@ slabs and gets their answers back. Both ways probe the same filters and give the
 
 from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
+from functools import reduce
 from itertools import groupby
 from operator import itemgetter
-from typing import Self
+from typing import NamedTuple, Self
 
 import numpy as np
 import pyarrow as pa
@@ -20,12 +21,15 @@ from pyspark.sql.types import StructType
 
 from searchrank.llm import bloom, text
 from searchrank.llm.frames import (
+    BROADCAST_BYTES,
     Batches,
     Measures,
     each_row,
     map_batches,
     map_rows,
     store,
+    store_bulky,
+    store_only,
     whole_text,
 )
 from searchrank.llm.ngram_counts import NgramCounts, Tokens, filter_key, shard_of
@@ -34,10 +38,30 @@ from searchrank.llm.text import Ragged
 SHARDS_PER_SLAB = 16
 
 _SCORES = "n_tokens long, n_known long, base_score double, score double"
-_ROUTED_CHUNK_BYTES = 4 << 20
+_ROUTED_CHUNK_BYTES = 2 << 20
 
-# Given a slab's number, tokens and n-grams: the tokens' exact counts and the n-grams' levels.
-Lookup = Callable[[int, np.ndarray, np.ndarray], tuple[np.ndarray, np.ndarray]]
+# Chunks are routed in this many waves, so that only one wave's shuffle files exist at a time.
+_WAVES = 4
+
+
+class _Question(NamedTuple):
+    """What a chunk asks of a slab: hashed tokens, and the keys of longer n-grams by shard."""
+
+    words: np.ndarray
+    keys: np.ndarray
+    keys_per_shard: np.ndarray
+
+    def to_row(self) -> dict[str, bytes]:
+        return {name: values.tobytes() for name, values in self._asdict().items()}
+
+    @classmethod
+    def from_row(cls, row: dict) -> Self:
+        kinds = np.uint64, np.uint32, np.int32
+        return cls(*(np.frombuffer(row[name], kind) for name, kind in zip(cls._fields, kinds)))
+
+
+# Given a slab's number and a question: the tokens' exact counts, and the levels of all it asks for.
+Lookup = Callable[[int, _Question], tuple[np.ndarray, np.ndarray]]
 
 
 @dataclass(frozen=True)
@@ -76,11 +100,16 @@ class _Slab:
             counts.astype(np.min_scalar_type(counts.max())),
         )
 
-    def answer(self, tokens: np.ndarray, grams: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    def answer(self, question: _Question) -> tuple[np.ndarray, np.ndarray]:
+        tokens = question.words
         places = np.searchsorted(self.tokens, tokens)
         counts = np.where(self.tokens[places] == tokens, self.counts[places], 0).astype(np.int64)
-        filter_nos = shard_of(grams, self.shards) % SHARDS_PER_SLAB
-        return counts, bloom.read_levels(self.filters, filter_nos, filter_key(grams))
+        filter_nos = np.r_[
+            shard_of(tokens, self.shards) % SHARDS_PER_SLAB,
+            np.arange(SHARDS_PER_SLAB).repeat(question.keys_per_shard),
+        ]
+        keys = np.r_[filter_key(tokens), question.keys]
+        return counts, bloom.read_levels(self.filters, filter_nos, keys)
 
 
 @dataclass(frozen=True)
@@ -90,18 +119,32 @@ class _Scorer:
     add_one_total: int
     smoothing: Smoothing
 
-    def questions(self, tokens: Tokens) -> Iterator[tuple[int, np.ndarray, np.ndarray, np.ndarray]]:
-        """Per slab: its number, the tokens and n-grams to ask for, and the n-grams' places.
+    @property
+    def slab_count(self) -> int:
+        return -(-self.shards // SHARDS_PER_SLAB)
+
+    def _by_shard(self, hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The places of ``hashes`` in order of shard, and the bounds of each shard among them."""
+        shard_nos = shard_of(hashes, self.shards)
+        order = np.argsort(shard_nos.astype(np.min_scalar_type(self.shards)), kind="stable")
+        sizes = np.bincount(shard_nos, minlength=self.slab_count * SHARDS_PER_SLAB)
+        return order, np.r_[0, sizes.cumsum()]
+
+    def questions(self, tokens: Tokens) -> Iterator[tuple[int, _Question, np.ndarray]]:
+        """Per slab: its number, what to ask of it, and the places of those n-grams.
 
         The n-grams are the distinct tokens, followed by the longer ones in order of width.
         """
-        grams = np.r_[tokens.vocabulary, tokens.longer_ngrams(self.order)]
-        slabs = shard_of(grams, self.shards) // SHARDS_PER_SLAB
-        order = np.argsort(slabs.astype(np.min_scalar_type(self.shards)), kind="stable")
-        for places in np.split(order, text.run_starts(slabs[order])[1:]):
-            asked = grams[places]
-            single = np.searchsorted(places, len(tokens.vocabulary))
-            yield int(slabs[places[0]]), asked[:single], asked, places
+        words, grams = tokens.vocabulary, tokens.longer_ngrams(self.order)
+        (word_order, word_bounds), (gram_order, gram_bounds) = map(self._by_shard, (words, grams))
+        keys = filter_key(grams)
+        for slab_no in np.flatnonzero(np.diff((word_bounds + gram_bounds)[::SHARDS_PER_SLAB])):
+            first, end = slab_no * SHARDS_PER_SLAB, (slab_no + 1) * SHARDS_PER_SLAB
+            single = word_order[word_bounds[first] : word_bounds[end]]
+            longer = gram_order[gram_bounds[first] : gram_bounds[end]]
+            keys_per_shard = np.diff(gram_bounds[first : end + 1]).astype(np.int32)
+            question = _Question(words[single], keys[longer], keys_per_shard)
+            yield int(slab_no), question, np.r_[single, longer + len(words)]
 
     def score(self, docs: pa.RecordBatch, look_up: Lookup) -> Measures:
         tokens = Tokens.of(docs["text"])
@@ -109,8 +152,8 @@ class _Scorer:
         all_ends = [tokens.ends_of(width) for width in range(2, self.order + 1)]
         exact = np.zeros(first, np.int64)
         levels = np.zeros(first + sum(map(len, all_ends)), np.uint8)
-        for slab_no, words, grams, places in self.questions(tokens):
-            exact[places[: len(words)]], levels[places] = look_up(slab_no, words, grams)
+        for slab_no, question, places in self.questions(tokens):
+            exact[places[: len(question.words)]], levels[places] = look_up(slab_no, question)
 
         # Each array has an entry for the n-gram that ends at every place of the sequences.
         shorter = np.minimum(levels[:first], bloom.quantise(exact))[sequences.values]
@@ -143,14 +186,14 @@ def _score_in_place(
     docs: DataFrame, shards: DataFrame, scorer: _Scorer, schema: StructType
 ) -> DataFrame:
     context, slabs = docs.sparkSession.sparkContext, []
-    for slab_no in range(-(-scorer.shards // SHARDS_PER_SLAB)):
+    for slab_no in range(scorer.slab_count):
         rows = shards.where(F.col("slab") == slab_no).toArrow().to_pylist()
         slabs.append(context.broadcast(_Slab.of(rows, scorer.shards)))
 
     def score(batches: Batches) -> Iterator[Measures]:
         for batch in batches:
             for rows in text.chunks(batch["text"]):
-                yield scorer.score(batch[rows], lambda no, *asked: slabs[no].value.answer(*asked))
+                yield scorer.score(batch[rows], lambda no, asked: slabs[no].value.answer(asked))
 
     scores = store(map_batches(docs, score, schema))
     for slab in slabs:
@@ -174,9 +217,8 @@ def _score_by_routing(
 
     def ask(batches: Batches) -> Iterator[dict]:
         for row in each_row(batches):
-            for slab_no, words, grams, _ in scorer.questions(Tokens.of(unpack(row)["text"])):
-                asked = {"words": words.tobytes(), "grams": grams.tobytes()}
-                yield {"chunk": row["chunk"], "slab": slab_no, **asked}
+            for slab_no, question, _ in scorer.questions(Tokens.of(unpack(row)["text"])):
+                yield {"chunk": row["chunk"], "slab": slab_no, **question.to_row()}
 
     def answer(batches: Batches) -> Iterator[dict]:
         for slab_no, rows in groupby(each_row(batches), itemgetter("slab")):
@@ -186,8 +228,8 @@ def _score_by_routing(
                     slab = _Slab.of(run, scorer.shards)
                     continue
                 for row in run:
-                    asked = (np.frombuffer(row[name], np.uint64) for name in ("words", "grams"))
-                    exact, levels = (part.tobytes() for part in slab.answer(*asked))
+                    asked = _Question.from_row(row)
+                    exact, levels = (part.tobytes() for part in slab.answer(asked))
                     yield {"chunk": row["chunk"], "slab": slab_no, "exact": exact, "levels": levels}
 
     def score(batches: Batches) -> Iterator[Measures]:
@@ -198,35 +240,47 @@ def _score_by_routing(
                     exact = np.frombuffer(row["exact"], np.int64)
                     answers[row["slab"]] = exact, np.frombuffer(row["levels"], np.uint8)
                 else:
-                    yield scorer.score(unpack(row), lambda no, *_, known=answers: known[no])
+                    yield scorer.score(unpack(row), lambda no, _, known=answers: known[no])
 
-    def meet(first: DataFrame, second: DataFrame, key: str) -> DataFrame:
-        """Both tables by ``key``, with the rows of the first ahead of those of the second."""
-        both = first.withColumn("turn", F.lit(1)).unionByName(
+    def meet(first: DataFrame, second: DataFrame) -> DataFrame:
+        """Both tables, with a ``turn`` that sorts the rows of the first ahead of the others."""
+        return first.withColumn("turn", F.lit(1)).unionByName(
             second.withColumn("turn", F.lit(2)), allowMissingColumns=True
         )
-        return both.repartition(key).sortWithinPartitions(key, "turn")
 
-    # Storing the chunks fixes their boundaries, which a retried task might draw differently.
-    packed = store(map_rows(docs, pack, "chunk binary, docs binary"))
-    questions = map_rows(packed, ask, "chunk binary, slab long, words binary, grams binary")
-    answered = "chunk binary, slab long, exact binary, levels binary"
-    answers = map_rows(meet(shards, questions, "slab"), answer, answered)
-    return map_batches(meet(answers, packed, "chunk"), score, schema)
+    def score_wave(packed: DataFrame) -> DataFrame:
+        asked = "chunk binary, slab long, words binary, keys binary, keys_per_shard binary"
+        answered = "chunk binary, slab long, exact binary, levels binary"
+        questions = meet(shards, map_rows(packed, ask, asked))
+        # A task for each slab: hashing so few keys would give some tasks several.
+        by_slab = questions.repartitionById(scorer.slab_count, F.col("slab").cast("int"))
+        answers = map_rows(by_slab.sortWithinPartitions("slab", "turn"), answer, answered)
+        by_chunk = meet(answers, packed).repartition("chunk")
+        return store(map_batches(by_chunk.sortWithinPartitions("chunk", "turn"), score, schema))
+
+    def score_in_waves() -> DataFrame:
+        # Storing the chunks fixes their boundaries, which a retried task might draw differently.
+        packed = store_bulky(map_rows(docs, pack, "chunk binary, docs binary"))
+        wave = F.pmod(F.xxhash64("chunk"), F.lit(_WAVES))
+        waves = (packed.where(wave == no) for no in range(_WAVES))
+        return reduce(DataFrame.union, map(score_wave, waves))
+
+    return store_only(score_in_waves)
 
 
 def score_texts(
     docs: DataFrame,
     counts: NgramCounts,
     smoothing: Smoothing = Smoothing(),
-    max_broadcast_bytes: int = 256 << 20,
+    max_broadcast_bytes: int = BROADCAST_BYTES,
 ) -> DataFrame:
     """For every row of ``docs``: ``doc_id``, ``n_tokens``, ``n_known``, ``base_score``, ``score``.
 
     ``score`` is the smoothed model's log10 probability of the text, end token included.
     ``base_score`` is that under exact add-one counts of single tokens, and ``n_known`` counts the
     tokens that were seen in training. A null or empty text has just its end token. Under a model
-    without any counts, every token has the probability 1.
+    without any counts, every token has the probability 1. Every Python worker holds its own copy
+    of a model of up to ``max_broadcast_bytes``, and of a larger one a slab at a time.
     """
     add_one_total = counts.total_tokens + counts.distinct_tokens + 1
     scorer = _Scorer(counts.order, counts.shards, add_one_total, smoothing)

@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from searchrank.llm import bloom, text
-from searchrank.llm.frames import Batches, Measures, map_batches, store, whole_text
+from searchrank.llm.frames import Batches, Measures, map_batches, store_bulky, whole_text
 from searchrank.llm.text import Ragged
 
 _COUNTING_BYTES = 4 << 20
@@ -154,7 +154,7 @@ def count_ngrams(
         " repeat_counts binary",
     )
     schema = "shard long, filter binary, tokens binary, counts binary, total long"
-    table = store(partial_counts.groupBy("shard").applyInArrow(build, schema))
+    table = store_bulky(partial_counts.groupBy("shard").applyInArrow(build, schema))
     sizes = table.agg(
         F.sum("total"),
         F.sum(F.expr("length(tokens) DIV 8")),
