@@ -10,8 +10,9 @@ import pytest
 
 from searchrank.models.lambdamart import LambdaMART, boosting, dataset, growth, progress
 from searchrank.models.lambdamart.binning import Binning
+from searchrank.models.lambdamart.block import Block, Ranking
 from searchrank.models.lambdamart.stopping import best_so_far, stopping_point
-from searchrank.models.trees import TreeEnsemble
+from searchrank.models.trees import Node, Tree, TreeEnsemble
 from searchrank.operators import skew
 from searchrank.operators.reshape import small_table
 from searchrank.plans import saved_ranker, training
@@ -190,6 +191,47 @@ def test_each_tree_draws_its_own_searches_and_each_split_its_features(rows, monk
     assert np.mean(sizes) == pytest.approx(ordinary.where("side = 'train'").count() / 2, rel=0.1)
 
 
+def sparse_block(widths: list[int], size: int = 40_000) -> Block:
+    """Training searches of ten rows, of which every fourth has one row with gain."""
+    rng, places = np.random.default_rng(5), np.arange(size)
+    return Block(
+        validates=np.zeros(size, bool),
+        search=places // 10,
+        ties=np.stack([places, places]),
+        bins=np.stack([rng.integers(width, size=size, dtype=np.uint8) for width in widths]),
+        gain=(places % 40 == 3).astype(float),
+        score=rng.normal(size=size),
+        is_split=np.zeros(size, bool),
+        is_owned=np.ones(size, bool),
+    )
+
+
+def test_only_drawn_searches_with_gain_are_sorted(monkeypatch):
+    block, argsort, sorted_rows = sparse_block([4]), np.argsort, []
+
+    def watched(keys, **options):
+        sorted_rows.append(len(keys))
+        return argsort(keys, **options)
+
+    monkeypatch.setattr(np, "argsort", watched)
+    growth.draw_sample(1, 0.5, Ranking(block, 5))
+    assert sum(sorted_rows) == pytest.approx(len(block.search) / 8, rel=0.2)
+
+
+def test_features_counted_together_give_their_own_histograms():
+    widths = [64, 2, 64, 1, 7, 33, 3]
+    block = sparse_block(widths)
+    tree = Tree((Node(1, 4, 1), Node(), Node()))
+    probe = growth.Probe(tree, [1, 2], np.array([[6, 0, 3, 1, 4], [2, 5, 0, 1, 4]]))
+    _, sums = growth.measure(probe, widths, growth.draw_sample(1, 1.0, Ranking(block, 5)))
+
+    terms = np.stack([block.is_owned, *Ranking(block, 5).lambda_gradients(step=2.0**-30)])
+    for leaf, inside in enumerate([block.bins[0] <= 4, block.bins[0] > 4]):
+        for choice, feature in enumerate(probe.features[leaf]):
+            plain = [np.bincount(block.bins[feature], values * inside, 64) for values in terms]
+            assert np.array_equal(sums[leaf, :, choice], plain)
+
+
 def test_splitting_hot_searches_does_not_change_the_model(rows, fitted, as_if_large, monkeypatch):
     monkeypatch.setattr(dataset, "ROWS_PER_PARTITION", 150)
     monkeypatch.setattr(dataset, "ROWS_PER_BLOCK", 25)
