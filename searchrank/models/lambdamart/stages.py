@@ -8,15 +8,17 @@ from pyspark.sql import functions as F
 
 from searchrank.functions.relevance import TOP_K
 from searchrank.models.lambdamart.binning import Binning
-from searchrank.models.lambdamart.block import Block, Ranking
-from searchrank.models.lambdamart.dataset import add_up, search_blocks
+from searchrank.models.lambdamart.block import Ranking
+from searchrank.models.lambdamart.dataset import Scored, add_up, search_blocks
 from searchrank.models.trees import Tree, TreeEnsemble
 from searchrank.operators import metrics
 from searchrank.operators.ordering import best_first
 
 
-def _whole_search_sums(trees: list[Tree], k: int, block: Block) -> list:
+def _whole_search_sums(trees: list[Tree], k: int, stored: Scored) -> list:
     """The summed NDCG of a block's whole searches after each tree, and their number."""
+    packed, score = stored
+    block = packed.scored(score)
     block, sums = block.take(np.flatnonzero(~block.is_split)), []
     for tree in trees:
         block = block._replace(score=block.score + tree.predict(block.bins))

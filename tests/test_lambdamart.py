@@ -1,5 +1,6 @@
 """The boosted ranker against brute force, and its independence of layout, stops and lost caches."""
 
+import pickle
 import random
 import shutil
 from collections import Counter, defaultdict
@@ -232,6 +233,11 @@ def test_features_counted_together_give_their_own_histograms():
             assert np.array_equal(sums[leaf, :, choice], plain)
 
 
+def test_stored_blocks_take_few_bytes_beyond_bins_and_scores(rows):
+    blocks, _ = dataset.search_blocks(TreeEnsemble().transform(rows), Binning(([0.5],) * 4), 5)
+    assert len(pickle.dumps(blocks.collect())) < 24 * rows.count()
+
+
 def test_splitting_hot_searches_does_not_change_the_model(rows, fitted, as_if_large, monkeypatch):
     monkeypatch.setattr(dataset, "ROWS_PER_PARTITION", 150)
     monkeypatch.setattr(dataset, "ROWS_PER_BLOCK", 25)
