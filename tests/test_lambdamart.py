@@ -8,6 +8,7 @@ from dataclasses import replace
 
 import numpy as np
 import pytest
+from pyspark import RDD
 
 from searchrank.models.lambdamart import LambdaMART, boosting, dataset, growth, progress
 from searchrank.models.lambdamart.binning import Binning
@@ -238,6 +239,22 @@ def test_stored_blocks_take_few_bytes_beyond_bins_and_scores(rows):
     assert len(pickle.dumps(blocks.collect())) < 24 * rows.count()
 
 
+@pytest.mark.parametrize("partitions", [12, 40])
+def test_few_and_small_histograms_leave_the_executors(spark, monkeypatch, partitions):
+    collect, received = RDD.collect, []
+
+    def watched(parts):
+        received.extend(results := collect(parts))
+        return results
+
+    monkeypatch.setattr(RDD, "collect", watched)
+    counts = np.random.default_rng(2).integers(200, size=10_000).astype(float)
+    parts = spark.sparkContext.range(partitions, numSlices=partitions).map(lambda _: [counts])
+    [total] = dataset.add_up(parts)
+    assert np.array_equal(total, partitions * counts)
+    assert len(received) <= 16 and len(pickle.dumps(received)) < 4 * counts.nbytes
+
+
 def test_splitting_hot_searches_does_not_change_the_model(rows, fitted, as_if_large, monkeypatch):
     monkeypatch.setattr(dataset, "ROWS_PER_PARTITION", 150)
     monkeypatch.setattr(dataset, "ROWS_PER_BLOCK", 25)
