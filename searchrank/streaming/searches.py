@@ -6,7 +6,7 @@ a batch therefore follows the searches that it touches, however late its rows an
 
 from functools import partial, reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from searchrank.functions.fragments import is_finite
@@ -104,6 +104,10 @@ def _trial_digest(events: DataFrame) -> DataFrame:
     )
 
 
+def _is_from_a_trial(digest: Column) -> Column:
+    return digest["trial"].isNotNull()
+
+
 def _trial_ndcg(digests: DataFrame) -> DataFrame:
     shown, scored = digests.where("trial IS NULL").drop("trial"), digests.where("trial IS NOT NULL")
     row_counts = shown.groupBy("srch_id").agg(F.sum("rows").alias("row_count"))
@@ -133,4 +137,4 @@ def stream_trial_ndcg(
         digests.append(number, _trial_digest(batch))
 
     process_available(events, output, "trial_digests", digest, "append", large_state=True)
-    return revise_by_search(digests, quality, output, "trial_ndcg", _trial_ndcg)
+    return revise_by_search(digests, quality, output, "trial_ndcg", _trial_ndcg, _is_from_a_trial)

@@ -15,6 +15,7 @@ from searchrank.plans import ingest_sql, merges
 from searchrank.schema import BIGINT, STRING, struct
 from searchrank.session import session_settings
 from searchrank.sources.versioned import AppendTable, KeyedTable
+from searchrank.streaming import searches as search_streams
 from tests.stated_results import STATED_RESULTS
 from tests.support import as_table, assert_same_rows, run_sql
 
@@ -94,6 +95,25 @@ def test_either_trial_stream_may_run_ahead(spark, odd_dir, tmp_path, as_if_large
     assert_same_rows(results[1], run_sql(odd_dir, STATED_RESULTS[job]))
 
 
+def test_searches_without_predictions_are_not_ranked(spark, odd_dir, tmp_path, monkeypatch):
+    folder, job = tmp_path / "in", streaming.stream_trial_ndcg
+    inbox(odd_dir, folder, STREAMED_TABLES[job])
+    shared = {"prop_id": 1, "trial": "a", "prediction": 1.0, "click_bool": 1}
+    rows = [{"row_id": no, "srch_id": no, **shared} for no in range(10)]
+    for name, part in (("search_log", rows), ("trial_scores", rows[:2])):
+        pq.write_table(as_table(name, part), folder / f"{name}.parquet" / "0.parquet")
+    combine, ranked = search_streams._trial_ndcg, set()
+
+    def watched(digests):
+        ranked.update(row.srch_id for row in digests.collect())
+        return combine(digests)
+
+    monkeypatch.setattr(search_streams, "_trial_ndcg", watched)
+    with session_settings(spark, {"spark.sql.shuffle.partitions": "1"}):
+        assert_same_rows(job(spark, str(folder)), run_sql(folder, STATED_RESULTS[job]))
+    assert ranked == {0, 1}
+
+
 @pytest.mark.parametrize(
     "job",
     [streaming.stream_search_outcomes, streaming.stream_top5_ranking, streaming.stream_trial_ndcg],
