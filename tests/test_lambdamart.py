@@ -255,6 +255,19 @@ def test_few_and_small_histograms_leave_the_executors(spark, monkeypatch, partit
     assert len(received) <= 16 and len(pickle.dumps(received)) < 4 * counts.nbytes
 
 
+def test_no_pass_has_to_expand_a_compressed_cache(rows, monkeypatch):
+    persist, levels = RDD.persist, []
+
+    def watched(parts, level):
+        levels.append(level)
+        return persist(parts, level)
+
+    monkeypatch.setattr(RDD, "persist", watched)
+    monkeypatch.setattr(dataset, "ROWS_PER_PARTITION", 1000)
+    replace(SMALL, max_trees=1).fit(rows)
+    assert levels and all(level.deserialized and level.useDisk for level in levels)
+
+
 def test_splitting_hot_searches_does_not_change_the_model(rows, fitted, as_if_large, monkeypatch):
     monkeypatch.setattr(dataset, "ROWS_PER_PARTITION", 150)
     monkeypatch.setattr(dataset, "ROWS_PER_BLOCK", 25)
