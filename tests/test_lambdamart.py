@@ -12,7 +12,7 @@ from pyspark import RDD
 
 from searchrank.models.lambdamart import LambdaMART, boosting, dataset, growth, progress
 from searchrank.models.lambdamart.binning import Binning
-from searchrank.models.lambdamart.block import Block, Ranking
+from searchrank.models.lambdamart.block import Block, Ranking, row_ranges
 from searchrank.models.lambdamart.stopping import best_so_far, stopping_point
 from searchrank.models.trees import Node, Tree, TreeEnsemble
 from searchrank.operators import skew
@@ -282,6 +282,19 @@ def test_gradients_and_weights_take_no_counting_pass_each(monkeypatch):
     assert np.array_equal(sums, expected) and passes == [sample.owned_rows]
 
 
+def test_rows_with_the_least_gain_of_their_search_seek_no_worse_ones(monkeypatch):
+    sparse, tried = sparse_block([4]), []
+    graded = sparse._replace(gain=sparse.gain + 1)
+
+    def watched(starts, sizes):
+        tried.append(sizes.sum())
+        return row_ranges(starts, sizes)
+
+    monkeypatch.setattr("searchrank.models.lambdamart.block.row_ranges", watched)
+    assert np.array_equal(*(Ranking(block, 5).lambda_gradients() for block in (sparse, graded)))
+    assert tried[0] == tried[1]
+
+
 def test_splitting_hot_searches_does_not_change_the_model(rows, fitted, as_if_large, monkeypatch):
     monkeypatch.setattr(dataset, "ROWS_PER_PARTITION", 150)
     monkeypatch.setattr(dataset, "ROWS_PER_BLOCK", 25)
