@@ -295,6 +295,26 @@ def test_rows_with_the_least_gain_of_their_search_seek_no_worse_ones(monkeypatch
     assert tried[0] == tried[1]
 
 
+@pytest.fixture
+def results_per_pass(monkeypatch) -> list[int]:
+    """Spreads small tables over several partitions, and notes how many results each job returns."""
+    collect, counts = RDD.collect, []
+
+    def watched(parts):
+        results = collect(parts)
+        counts.append(sum(isinstance(result, tuple) for result in results))
+        return results
+
+    monkeypatch.setattr(RDD, "collect", watched)
+    monkeypatch.setattr(dataset, "ROWS_WORTH_A_CORE", 100)
+    return counts
+
+
+def test_fitting_collects_one_total_per_pass(spark, tiny_dir, results_per_pass):
+    training.ranker_fit(spark, tiny_dir, settings=replace(SMALL, max_trees=1))
+    assert max(results_per_pass) == 1
+
+
 def test_splitting_hot_searches_does_not_change_the_model(rows, fitted, as_if_large, monkeypatch):
     monkeypatch.setattr(dataset, "ROWS_PER_PARTITION", 150)
     monkeypatch.setattr(dataset, "ROWS_PER_BLOCK", 25)
