@@ -17,7 +17,7 @@ from searchrank.models.lambdamart.stopping import best_so_far, stopping_point
 from searchrank.models.trees import Node, Tree, TreeEnsemble
 from searchrank.operators import skew
 from searchrank.operators.reshape import small_table
-from searchrank.plans import saved_ranker, training
+from searchrank.plans import experiments, saved_ranker, training
 from searchrank.plans.common_sql import search_sides
 from searchrank.plans.ingest_sql import RANKING_RECORDS
 from searchrank.plans.saved_ranker_sql import FEATURE_IMPORTANCES
@@ -315,6 +315,11 @@ def test_fitting_collects_one_total_per_pass(spark, tiny_dir, results_per_pass):
     assert max(results_per_pass) == 1
 
 
+def test_a_balanced_sample_collects_one_total_per_pass(spark, tiny_dir, results_per_pass):
+    experiments.ranker_on_balanced_searches(spark, tiny_dir, replace(SMALL, max_trees=1))
+    assert max(results_per_pass) == 1
+
+
 def test_splitting_hot_searches_does_not_change_the_model(rows, fitted, as_if_large, monkeypatch):
     monkeypatch.setattr(dataset, "ROWS_PER_PARTITION", 150)
     monkeypatch.setattr(dataset, "ROWS_PER_BLOCK", 25)
