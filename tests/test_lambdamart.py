@@ -320,6 +320,12 @@ def test_a_balanced_sample_collects_one_total_per_pass(spark, tiny_dir, results_
     assert max(results_per_pass) == 1
 
 
+def test_resuming_collects_one_total_per_pass(rows, fitted, results_per_pass):
+    start = TreeEnsemble(fitted.ensemble.trees[:-1])
+    assert SMALL.fit(rows, start).ensemble == fitted.ensemble
+    assert max(results_per_pass) == 1
+
+
 def test_splitting_hot_searches_does_not_change_the_model(rows, fitted, as_if_large, monkeypatch):
     monkeypatch.setattr(dataset, "ROWS_PER_PARTITION", 150)
     monkeypatch.setattr(dataset, "ROWS_PER_BLOCK", 25)
