@@ -3,7 +3,7 @@
 See Burges (2010), "From RankNet to LambdaRank to LambdaMART: An Overview". MLlib's boosted trees
 have no ranking loss, so this follows their plan with another gradient: Spark partitions the rows by
 search and keeps them binned in its cache, every pass over them yields gradient histograms, and only
-those fixed-size histograms ever leave the executors.
+the sums on both sides of each leaf's best split ever leave the executors.
 """
 
 from searchrank.models.lambdamart.boosting import (

@@ -22,7 +22,7 @@ from searchrank.plans.common_sql import search_sides
 from searchrank.plans.ingest_sql import RANKING_RECORDS
 from searchrank.plans.saved_ranker_sql import FEATURE_IMPORTANCES
 from tests import brute_force
-from tests.support import assert_same_rows, run_sql, written_report
+from tests.support import assert_same_rows, run_sql, write_table, written_report
 
 ROW_SCHEMA = (
     "row_id bigint, srch_id bigint, prop_id bigint, side string, label int, features array<double>"
@@ -326,6 +326,47 @@ def test_resuming_collects_one_total_per_pass(rows, fitted, results_per_pass):
     assert max(results_per_pass) == 1
 
 
+@pytest.fixture
+def bytes_per_pass(monkeypatch) -> list[int]:
+    """Spreads small tables over several partitions, and notes how many bytes each job returns."""
+    collect, sizes = RDD.collect, []
+
+    def watched(parts):
+        sizes.append(len(pickle.dumps(results := collect(parts))))
+        return results
+
+    monkeypatch.setattr(RDD, "collect", watched)
+    monkeypatch.setattr(dataset, "ROWS_PER_PARTITION", 400)
+    return sizes
+
+
+@pytest.mark.parametrize("widths", [[64, 2, 64, 7], [1, 1, 1, 1]])
+@pytest.mark.parametrize("min_rows", [1, 1500, 40_000])
+def test_condensed_histograms_give_the_same_splits(widths, min_rows):
+    tree = Tree((Node(1, 4, 1), Node(), Node()))
+    probe = growth.Probe(tree, [1, 2], np.array([[3, 0, 1], [1, 2, 2]]))
+    sample = growth.draw_sample(1, 1.0, Ranking(sparse_block(widths), 5))
+    total = growth.measure(probe, widths, sample)
+    validation, pooled = growth.Grower(Binning(()), 15, min_rows, 0.1).condense(total)
+    assert np.array_equal(validation, total[0])
+    for features, *both in zip(probe.features, total[1], pooled):
+        expected, found = (growth.best_split(sums, features, min_rows) for sums in both)
+        assert all(map(np.array_equal, expected, found))
+
+
+def test_a_balanced_sample_collects_only_the_best_splits(spark, tmp_path, bytes_per_pass):
+    rng, varied = random.Random(4), ("price_usd", "prop_location_score1", "prop_location_score2")
+    log = (
+        {"row_id": no, "srch_id": no // 10, "prop_id": rng.randrange(90), "position": no % 10 + 1}
+        | dict.fromkeys(("click_bool", "booking_bool"), int(no % 20 == 0))
+        | {name: rng.random() for name in varied}
+        for no in range(3000)
+    )
+    write_table(tmp_path, "search_log", log)
+    experiments.ranker_on_balanced_searches(spark, str(tmp_path), replace(SMALL, max_trees=2))
+    assert max(bytes_per_pass) < 900
+
+
 def test_splitting_hot_searches_does_not_change_the_model(rows, fitted, as_if_large, monkeypatch):
     monkeypatch.setattr(dataset, "ROWS_PER_PARTITION", 150)
     monkeypatch.setattr(dataset, "ROWS_PER_BLOCK", 25)
