@@ -367,6 +367,12 @@ def test_a_balanced_sample_collects_only_the_best_splits(spark, tmp_path, bytes_
     assert max(bytes_per_pass) < 900
 
 
+def test_resuming_collects_only_the_best_splits(rows, fitted, bytes_per_pass):
+    start = TreeEnsemble(fitted.ensemble.trees[:-2])
+    assert SMALL.fit(rows, start).ensemble == fitted.ensemble
+    assert max(bytes_per_pass) < 900
+
+
 def test_splitting_hot_searches_does_not_change_the_model(rows, fitted, as_if_large, monkeypatch):
     monkeypatch.setattr(dataset, "ROWS_PER_PARTITION", 150)
     monkeypatch.setattr(dataset, "ROWS_PER_BLOCK", 25)
