@@ -6,7 +6,7 @@ a batch therefore follows the searches that it touches, however late its rows an
 
 from functools import partial, reduce
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from searchrank.functions.fragments import is_finite
@@ -85,8 +85,9 @@ def _trial_events(log: DataFrame, trial_scores: DataFrame) -> DataFrame:
     )
 
 
-def _best_per_row(rows: DataFrame) -> DataFrame:
-    return rows.groupBy("trial", *ROW_KEYS, "label").agg(F.max("prediction").alias("prediction"))
+def _best_per_row(rows: DataFrame, *keep: str) -> DataFrame:
+    best = F.max("prediction").alias("prediction")
+    return rows.groupBy("trial", *ROW_KEYS, "label", *keep).agg(best)
 
 
 def _trial_digest(events: DataFrame) -> DataFrame:
@@ -109,12 +110,28 @@ def _is_from_a_trial(digest: Column) -> Column:
 
 
 def _trial_ndcg(digests: DataFrame) -> DataFrame:
-    shown, scored = digests.where("trial IS NULL").drop("trial"), digests.where("trial IS NOT NULL")
-    row_counts = shown.groupBy("srch_id").agg(F.sum("rows").alias("row_count"))
-    coverage = scored.groupBy(*TRIAL_SEARCH).agg(F.sum("rows").alias("scored_rows"))
-    contenders = _stack(scored, shown.join(coverage, "srch_id")).where("row_id IS NOT NULL")
-    quality = ndcg_at_k(_best_per_row(contenders), best_first(), TRIAL_SEARCH)
-    return coverage.join(row_counts, "srch_id").join(quality, list(TRIAL_SEARCH))
+    """Each trial's counts and NDCG, from all digests of some searches.
+
+    Even a hot search has few digests, so they are brought together once and counted by windows.
+    """
+    search, trial_search = Window.partitionBy("srch_id"), Window.partitionBy(*TRIAL_SEARCH)
+    searches = digests.where("srch_id IS NOT NULL").withColumns(
+        {
+            "row_count": F.expr("sum(if(trial IS NULL, rows, NULL))").over(search),
+            "trials": F.collect_set("trial").over(search),
+            "scored_rows": F.expr("if(trial IS NULL, NULL, rows)"),
+        }
+    )
+    # The log's own rows contend in every trial that covers their search.
+    trials = F.expr("explode(if(trial IS NULL, trials, array(trial)))")
+    contenders = (
+        searches.where("row_count IS NOT NULL")
+        .withColumn("trial", trials)
+        .withColumn("scored_rows", F.sum("scored_rows").over(trial_search))
+        .where("row_id IS NOT NULL")
+    )
+    counts = "row_count", "scored_rows"
+    return ndcg_at_k(_best_per_row(contenders, *counts), best_first(), [*TRIAL_SEARCH, *counts])
 
 
 def stream_trial_ndcg(

@@ -1,5 +1,6 @@
 """Streams and merges end with the same table however their input is cut up, repeated or stopped."""
 
+import math
 import shutil
 from pathlib import Path
 
@@ -17,7 +18,7 @@ from searchrank.session import session_settings
 from searchrank.sources.versioned import AppendTable, KeyedTable
 from searchrank.streaming import searches as search_streams
 from tests.stated_results import STATED_RESULTS
-from tests.support import as_table, assert_same_rows, run_sql
+from tests.support import as_table, assert_same_rows, physical_plan, run_sql, write_table
 
 STOPPED = "stopped on purpose"
 
@@ -114,6 +115,41 @@ def test_searches_without_predictions_are_not_ranked(spark, odd_dir, tmp_path, m
     assert ranked == {0, 1}
 
 
+def test_digests_are_read_once_for_each_order_of_a_search(spark, odd_dir, monkeypatch):
+    job, combine, plans = streaming.stream_trial_ndcg, search_streams._trial_ndcg, []
+
+    def watched(digests):
+        plans.append(physical_plan(quality := combine(digests)))
+        return quality
+
+    monkeypatch.setattr(search_streams, "_trial_ndcg", watched)
+    with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        assert_same_rows(job(spark, odd_dir), run_sql(odd_dir, STATED_RESULTS[job]))
+    [plan] = plans
+    assert plan.count("InMemoryTableScan") <= 2
+    shuffles = [line for line in plan.splitlines() if "Exchange hashpartitioning" in line]
+    assert not any("row_id" in line for line in shuffles)
+
+
+def test_trials_with_null_keys_repeated_rows_and_no_match(spark, tmp_path):
+    shown = [(1, 1, 1, 0), (2, 1, 2, 1), (2, 1, 2, 1), (3, 1, None, 0), (4, None, 1, 1)]
+    shown += [(None, 2, 1, 1), (5, 3, 1, 0)]
+    scores = [("a", 1, 2, 0.1), ("a", 1, 2, 0.9), ("a", 1, 1, 0.5), ("b", 1, 2, math.nan)]
+    scores += [("a", None, 1, 1.0), ("a", 2, 1, 1.0), ("a", 3, None, 1.0), ("a", 4, 1, 1.0)]
+    for name, columns, rows in (
+        ("search_log", ("row_id", "srch_id", "prop_id", "click_bool"), shown),
+        ("trial_scores", ("trial", "srch_id", "prop_id", "prediction"), [*scores, (None, 1, 9, 1)]),
+    ):
+        write_table(tmp_path, name, (dict(zip(columns, row)) for row in rows))
+    with session_settings(spark, {"spark.sql.shuffle.partitions": "2"}):
+        result = streaming.stream_trial_ndcg(spark, str(tmp_path))
+    assert sorted(map(tuple, result.collect())) == [
+        ("a", 1, 4, 3, pytest.approx(1.0)),
+        ("a", 3, 1, 0, 0.0),
+        ("b", 1, 4, 0, pytest.approx(0.5)),
+    ]
+
+
 @pytest.mark.parametrize(
     "job",
     [streaming.stream_search_outcomes, streaming.stream_top5_ranking, streaming.stream_trial_ndcg],
