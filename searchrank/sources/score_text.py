Score files: read the table once and sort the scores once

Symptom: outside_scores_submission parsed the whole stored scoring table three times for three key columns, and sorted scores that were already in file order.
Evidence: At ten times sf0.1, three stages each read the 124 MB CSV (count, sort sample, sort), and three more went over the scores to count, sample and shuffle them.
Fix: Checkpoint the three keys after one read, number the scores where they lie, and take both counts for the mismatch report from the last numbered row.
Effect: at 1 GB of input CPU 694 -> 713 s, shuffle 1.11 -> 1.02 GB, spill 0.00 -> 0.00 GB, read 4.67 -> 2.04 GB, longest task 11 -> 13 s, peak JVM execution memory of a task 185 -> 185 MB; at 6 GB of input CPU 2411 -> 2544 s, shuffle 10.85 -> 10.33 GB, spill 0.63 -> 0.63 GB, read 28.95 -> 12.93 GB, longest task 10 -> 14 s, peak JVM execution memory of a task 1040 -> 1040 MB; with hot keys, at 1 GB of input CPU 680 -> 839 s, shuffle 1.09 -> 1.01 GB, spill 0.00 -> 0.00 GB, read 4.67 -> 2.04 GB, longest task 10 -> 14 s, peak JVM execution memory of a task 185 -> 185 MB.

@@ -1,11 +1,13 @@
 """Scores without keys: one per line, the n-th of them meant for the n-th row of a table."""
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from searchrank.cluster import run_together
 from searchrank.functions.fragments import finite_or_null, once, text
-from searchrank.operators.ordering import number_rows
+from searchrank.operators.ordering import number_rows, number_runs
 from searchrank.sources.spelling import DECIMAL, INFINITE, whole
 from searchrank.sources.text_files import read_lines, write_lines
 
@@ -25,7 +27,7 @@ def read_scores(lines: DataFrame) -> DataFrame:
 
 
 def predictions_scan(spark: SparkSession, path: str) -> DataFrame:
-    """The scores in the text files at ``path``, numbered in file order."""
+    """The scores in the text files at ``path``, numbered and sorted in file order."""
     return read_scores(read_lines(spark, path))
 
 
@@ -46,14 +48,31 @@ def predictions_sink(rows: DataFrame, path: str) -> None:
     write_lines(rows.select(score_line().alias("line_text")), path, check)
 
 
-def attach_predictions(rows: DataFrame, scores: DataFrame) -> DataFrame:
+def _last_score_no(numbered: DataFrame) -> int:
+    """The number of rows that are in order of ``score_no``, read from their last partition."""
+    return max((row.score_no for row in numbered.select("score_no").tail(1)), default=0)
+
+
+def attach_predictions(
+    rows: DataFrame,
+    scores: DataFrame,
+    in_file_order: bool = False,
+    compare: Callable[[int, int], None] | None = None,
+) -> DataFrame:
     """Give the n-th row by ``row_id`` the n-th score by ``line_no``, and n as its ``score_no``.
 
-    Rows beyond the last score get null, and surplus scores go unused.
+    Rows beyond the last score get null, and surplus scores go unused. ``compare`` gets the numbers
+    of rows and of scores. Scores ``in_file_order``, as from ``predictions_scan``, need no sort.
     """
+
+    def number_scores() -> DataFrame:
+        if in_file_order:
+            return number_runs(scores, "line_no", "score_no")
+        return number_rows(scores, ["line_no"], "score_no")
+
     numbered_rows, numbered_scores = run_together(
-        rows.sparkSession,
-        lambda: number_rows(rows, ["row_id"], "score_no"),
-        lambda: number_rows(scores, ["line_no"], "score_no").select("score_no", "prediction"),
+        rows.sparkSession, lambda: number_rows(rows, ["row_id"], "score_no"), number_scores
     )
-    return numbered_rows.join(numbered_scores, "score_no", "left")
+    if compare:
+        compare(_last_score_no(numbered_rows), _last_score_no(numbered_scores))
+    return numbered_rows.join(numbered_scores.select("score_no", "prediction"), "score_no", "left")
