@@ -9,7 +9,8 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
+from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 
 from searchrank.cluster import ship_package
@@ -24,6 +25,14 @@ _KEYS_PER_RANGE = 400
 _PACKS = "range_no int, size bigint, content binary"
 
 
+def draw_keys(keys: DataFrame, rows_per_range: int) -> tuple[pa.Table, int]:
+    """Enough ``keys`` to cut ranges of ``rows_per_range``, and the number of all, from one scan."""
+    tally = Observation()
+    counted = keys.observe(tally, F.count("*").alias("rows"))
+    drawn = counted.sample(min(1.0, _KEYS_PER_RANGE / rows_per_range), seed=0).toArrow()
+    return drawn, tally.get["rows"]
+
+
 def even_cuts(keys: DataFrame, row_count: int, ranges: int) -> pa.Table:
     """The rising keys that cut the ``row_count`` rows of ``keys`` into about equal ``ranges``."""
     share = min(1.0, _KEYS_PER_RANGE * ranges / max(row_count, 1))
